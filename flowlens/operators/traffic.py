@@ -72,7 +72,14 @@ def endpoint_stats(pkts: DataFrame) -> DataFrame:
 
 
 def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int, rank: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each ``keys`` group in ``order``, numbered from 1."""
+    """The first ``k`` rows of each ``keys`` group in ``order``, numbered from 1.
+
+    Without keys this is a distributed take-ordered of ``k`` rows; with keys
+    Spark limits each group per partition before the shuffle.
+    """
+    if not keys:
+        w = Window.orderBy(*order)
+        return df.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(w).cast("int"))
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w).cast("int")).filter(F.col(rank) <= k)
 
