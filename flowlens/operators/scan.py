@@ -90,3 +90,56 @@ def ordered_scan(
     out = out.withColumns(final)
     drop = [c for c in out.columns if c.startswith("_scan_")]
     return out.drop(*drop)
+
+
+def unwrap_scan(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    bucket: Column,
+    value: str,
+    modulus: int,
+    out: str,
+) -> DataFrame:
+    """Unwrap a counter that wraps at ``modulus`` within ``keys`` in ``order``.
+
+    Each non-null value adds its signed step ``pmod(x - prev + M/2, M) - M/2``
+    to the previous unwrapped value, starting from the first raw value.  The
+    unwrapped value is ``x + M * wraps`` where ``wraps`` is a running sum, so
+    the same two-level plan as :func:`ordered_scan` applies: wraps inside a
+    bucket are counted locally and the wraps of earlier buckets, including the
+    step across each bucket boundary, are carried in from a per-bucket summary.
+    Rows whose value is null get null and do not affect others.
+    """
+    m, half = modulus, modulus // 2
+    x = F.col(value)
+
+    def wrap(prev: Column, cur: Column) -> Column:
+        step = F.pmod(cur - prev + F.lit(half), F.lit(m)) - F.lit(half)
+        return F.when(cur.isNotNull() & prev.isNotNull(), F.floor((prev + step - cur) / F.lit(m))).otherwise(0)
+
+    d = df.withColumns({_K: F.struct(*[F.col(k) for k in keys]), _B: bucket})
+    local = Window.partitionBy(_K, _B).orderBy(*order)
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumns({_RN: F.row_number().over(local), "_uw_prev": F.last(x, ignorenulls=True).over(before)})
+    d = d.withColumn("_uw_w", wrap(F.col("_uw_prev"), x).cast("long"))
+    d = d.withColumn("_uw_cum", F.sum("_uw_w").over(upto))
+    rn_if = F.when(x.isNotNull(), F.col(_RN))
+    summary = d.groupBy(_K, _B).agg(
+        F.min_by(x, rn_if).alias("_uw_first"),
+        F.max_by(x, rn_if).alias("_uw_last"),
+        F.sum("_uw_w").alias("_uw_tot"),
+    )
+    over_keys = Window.partitionBy(_K).orderBy(_B)
+    preceding = over_keys.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_uw_pl", F.last("_uw_last", ignorenulls=True).over(preceding))
+    summary = summary.withColumn("_uw_bw", wrap(F.col("_uw_pl"), F.col("_uw_first")).cast("long"))
+    summary = summary.withColumn(
+        "_uw_off",
+        F.coalesce(F.sum(F.col("_uw_tot") + F.col("_uw_bw")).over(preceding), F.lit(0)) + F.col("_uw_bw"),
+    ).select(_K, _B, "_uw_off")
+    joined = d.join(summary, [_K, _B], "inner")
+    result = F.when(x.isNotNull(), x + F.lit(m) * (F.col("_uw_off") + F.col("_uw_cum")))
+    joined = joined.withColumn(out, result.cast("long"))
+    return joined.drop(*[c for c in joined.columns if c.startswith("_uw_") or c.startswith("_scan_")])
