@@ -12,7 +12,8 @@ a large share of a capture), so scans over packets are split in two levels:
    ``(key, bucket)`` to turn local results into global ones.
 
 The result equals the single-window answer for any bucket width; the width
-only trades summary size against the size of one bucket.
+only trades summary size against the size of one bucket.  Keys and buckets
+travel as structs, so null key fields and null buckets join like values.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def ordered_scan(
     """
     sums = sums or {}
     prev_last = prev_last or {}
-    d = df.withColumns({_K: F.struct(*[F.col(k) for k in keys]), _B: bucket})
+    d = df.withColumns({_K: F.struct(*[F.col(k) for k in keys]), _B: F.struct(bucket.alias("b"))})
     local = Window.partitionBy(_K, _B).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
@@ -118,7 +119,7 @@ def unwrap_scan(
         step = F.pmod(cur - prev + F.lit(half), F.lit(m)) - F.lit(half)
         return F.when(cur.isNotNull() & prev.isNotNull(), F.floor((prev + step - cur) / F.lit(m))).otherwise(0)
 
-    d = df.withColumns({_K: F.struct(*[F.col(k) for k in keys]), _B: bucket})
+    d = df.withColumns({_K: F.struct(*[F.col(k) for k in keys]), _B: F.struct(bucket.alias("b"))})
     local = Window.partitionBy(_K, _B).orderBy(*order)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
