@@ -14,10 +14,16 @@ a large share of a capture), so scans over packets are split in two levels:
 The result equals the single-window answer for any bucket width; the width
 only trades summary size against the size of one bucket.  Keys and buckets
 travel as structs, so null key fields and null buckets join like values.
+
+The locally scanned rows feed both the summary and the final join.  They are
+persisted (memory, then local disk) so that chained scans compute each
+level once instead of once per reference; lost blocks are recomputed from
+lineage.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +32,11 @@ _B = "_scan_bucket"
 _RN = "_scan_rn"
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Keep an intermediate that several branches of one plan read, so it is computed once."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def time_bucket(t, width: int) -> Column:
     """Bucket number ``floor(t / width)`` of an integer time column."""
     c = F.col(t) if isinstance(t, str) else t
@@ -63,7 +74,7 @@ def ordered_scan(
         cols[f"_scan_p_{name}"] = F.last(c, ignorenulls=True).over(before)
     d = d.withColumns(cols)
     incl = {f"_scan_i_{n}": F.coalesce(c, F.col(f"_scan_p_{n}")) for n, c in prev_last.items()}
-    d = d.withColumns(incl) if incl else d
+    d = shared(d.withColumns(incl) if incl else d)
 
     tail_fields = [F.col(f"_scan_s_{n}").alias(f"s_{n}") for n in sums] + [
         F.col(f"_scan_i_{n}").alias(f"i_{n}") for n in prev_last
@@ -125,7 +136,7 @@ def unwrap_scan(
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumns({_RN: F.row_number().over(local), "_uw_prev": F.last(x, ignorenulls=True).over(before)})
     d = d.withColumn("_uw_w", wrap(F.col("_uw_prev"), x).cast("long"))
-    d = d.withColumn("_uw_cum", F.sum("_uw_w").over(upto))
+    d = shared(d.withColumn("_uw_cum", F.sum("_uw_w").over(upto)))
     rn_if = F.when(x.isNotNull(), F.col(_RN))
     summary = d.groupBy(_K, _B).agg(
         F.min_by(x, rn_if).alias("_uw_first"),

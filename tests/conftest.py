@@ -78,34 +78,54 @@ def duck_rows(data_dir: str, sql: str):
     return names, cur.fetchall()
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+def _is_float(v):
+    return isinstance(v, float)
+
+
+def _plain(v):
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
     return v
 
 
-def as_multiset(rows, digits=6):
+def _split(row):
+    """Non-float values of a row (exact part) and its float values (compared with tolerance)."""
+    exact, floats = [], []
+    for v in row:
+        if _is_float(v) and not math.isnan(v):
+            exact.append("<float>")
+            floats.append(v)
+        else:
+            exact.append("nan" if _is_float(v) else _plain(v))
+    return tuple(exact), tuple(floats)
+
+
+def _grouped(rows):
     out = {}
     for r in rows:
-        key = tuple(_norm(v, digits) for v in r)
-        out[key] = out.get(key, 0) + 1
-    return out
+        k, f = _split(r)
+        out.setdefault(k, []).append(f)
+    return {k: sorted(v) for k, v in out.items()}
 
 
-def assert_same_rows(df, data_dir: str, sql: str, digits: int = 6, min_rows: int = 1):
-    """The DataFrame and the reference SQL give the same multiset of rows in the same columns."""
+def _close(a, b, rel):
+    return all(math.isclose(x, y, rel_tol=rel, abs_tol=rel) for x, y in zip(a, b))
+
+
+def assert_same_rows(df, data_dir: str, sql: str, rel: float = 1e-9, min_rows: int = 1):
+    """The DataFrame and the reference SQL give the same multiset of rows in the same columns.
+
+    Non-float values must be equal; floats must agree within ``rel`` (relative or absolute).
+    """
     names, expected = duck_rows(data_dir, sql)
     got = df.select(*names).collect()
     assert len(got) >= min_rows, "query returned too few rows"
-    a, b = as_multiset(got, digits), as_multiset(expected, digits)
-    missing = {k: v for k, v in b.items() if a.get(k) != v}
-    extra = {k: v for k, v in a.items() if b.get(k) != v}
-    assert not missing and not extra, (
-        f"{len(got)} vs {len(expected)} rows; missing {list(missing.items())[:5]}; extra {list(extra.items())[:5]}"
-    )
+    assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
+    a, b = _grouped(got), _grouped(expected)
+    missing = [k for k in b if k not in a or len(a[k]) != len(b[k])]
+    extra = [k for k in a if k not in b]
+    assert not missing and not extra, f"missing {missing[:3]}; extra {extra[:3]}"
+    bad = [k for k in b if not all(_close(x, y, rel) for x, y in zip(a[k], b[k]))]
+    assert not bad, f"float values differ for {bad[:3]}: {[(a[k][:2], b[k][:2]) for k in bad[:2]]}"
