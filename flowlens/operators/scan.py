@@ -32,9 +32,20 @@ _B = "_scan_bucket"
 _RN = "_scan_rn"
 
 
+_SHARED: list[DataFrame] = []
+
+
 def shared(df: DataFrame) -> DataFrame:
     """Keep an intermediate that several branches of one plan read, so it is computed once."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _SHARED.append(kept)
+    return kept
+
+
+def release_shared() -> None:
+    """Drop every intermediate kept by :func:`shared` once the plans that read them have run."""
+    while _SHARED:
+        _SHARED.pop().unpersist()
 
 
 def time_bucket(t, width: int) -> Column:

@@ -32,16 +32,8 @@ CHUNK_COLS = CONV_KEY + [
 ]
 
 
-def chunk_packets(
-    pkts: DataFrame,
-    request_min: int = 1000,
-    response_min: int = 300,
-    bucket_us: int = 10_000_000,
-) -> DataFrame:
-    """Requests and responses of every conversation, each with its request index ``req_idx``.
-
-    Rows before a conversation's first request belong to no chunk and are dropped.
-    """
+def relevant_packets(pkts: DataFrame, request_min: int = 1000, response_min: int = 300) -> DataFrame:
+    """Requests and responses of every conversation, oriented, with integer time ``t``."""
     p = with_time_us(pkts.select(*PACKET_COLS))
     p = orient_conversation(p).withColumns(
         {
@@ -49,15 +41,35 @@ def chunk_packets(
             "is_resp": ~F.col("is_up") & (F.col("ip_len") > response_min),
         }
     )
-    p = p.filter(F.col("is_req") | F.col("is_resp")).withColumn("ip_proto", F.col("ip_proto").cast("int"))
-    scanned = ordered_scan(
-        p,
+    return p.filter(F.col("is_req") | F.col("is_resp")).withColumn("ip_proto", F.col("ip_proto").cast("int"))
+
+
+RELEVANT_COLS = CONV_KEY + ["t", "tcp_seq", "tcp_ack", "ip_len", "sIP", "is_req", "is_resp"]
+
+
+def index_requests(relevant: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
+    """Requests and responses with the index ``req_idx`` of the request each follows (0 before the first)."""
+    return ordered_scan(
+        relevant,
         CONV_KEY,
         packet_order(),
         time_bucket("t", bucket_us),
         sums={"req_idx": F.col("is_req").cast("long")},
     )
-    return scanned.filter(F.col("req_idx") > 0)
+
+
+def chunk_packets(
+    pkts: DataFrame,
+    request_min: int = 1000,
+    response_min: int = 300,
+    bucket_us: int = 10_000_000,
+) -> DataFrame:
+    """Requests and responses of every conversation, each with its request index ``req_idx``.
+
+    Rows before a conversation's first request belong to no chunk and are dropped.
+    """
+    indexed = index_requests(relevant_packets(pkts, request_min, response_min), bucket_us)
+    return indexed.filter(F.col("req_idx") > 0)
 
 
 def _request_stats(chunked: DataFrame) -> DataFrame:
@@ -75,6 +87,30 @@ def _struct_key(df: DataFrame, keys: list[str], name: str = "_ck") -> DataFrame:
     return df.withColumn(name, F.struct(*[F.col(k) for k in keys]))
 
 
+def request_chunks(chunked: DataFrame, chunk_min: int = 80_000) -> DataFrame:
+    """One row per request: chunk metrics, the next request's time and whether the chunk is kept."""
+    stats = _struct_key(_request_stats(chunked), CONV_KEY)
+    nxt = stats.select(
+        "_ck", (F.col("req_idx") - 1).alias("req_idx"), F.col("request_us").alias("next_request_us")
+    )
+    joined = stats.join(nxt, ["_ck", "req_idx"], "left").drop("_ck")
+    return joined.withColumns(
+        {
+            "kept": (F.col("packets") > 0) & (F.col("size") >= chunk_min),
+            "ttfb_us": F.col("first_us") - F.col("request_us"),
+            "download_us": F.col("last_us") - F.col("first_us"),
+            "duration_us": F.coalesce(F.col("next_request_us"), F.col("last_us")) - F.col("request_us"),
+        }
+    )
+
+
+def number_chunks(kept: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
+    """Number kept chunks from 1 per conversation in request order."""
+    return ordered_scan(
+        kept, CONV_KEY, [F.col("req_idx")], time_bucket("request_us", bucket_us * 100), position="chunk_no"
+    )
+
+
 def detect_chunks(
     pkts: DataFrame,
     request_min: int = 1000,
@@ -88,26 +124,8 @@ def detect_chunks(
     within each conversation in request order.
     """
     chunked = chunk_packets(pkts, request_min, response_min, bucket_us)
-    stats = _struct_key(_request_stats(chunked), CONV_KEY)
-    nxt = stats.select(
-        "_ck", (F.col("req_idx") - 1).alias("req_idx"), F.col("request_us").alias("next_request_us")
-    )
-    joined = stats.join(nxt, ["_ck", "req_idx"], "left")
-    kept = joined.filter((F.col("packets") > 0) & (F.col("size") >= chunk_min)).withColumns(
-        {
-            "ttfb_us": F.col("first_us") - F.col("request_us"),
-            "download_us": F.col("last_us") - F.col("first_us"),
-            "duration_us": F.coalesce(F.col("next_request_us"), F.col("last_us")) - F.col("request_us"),
-        }
-    )
-    numbered = ordered_scan(
-        kept.drop("_ck"),
-        CONV_KEY,
-        [F.col("req_idx")],
-        time_bucket("request_us", bucket_us * 100),
-        position="chunk_no",
-    )
-    return numbered.select(*CHUNK_COLS, "req_idx")
+    kept = request_chunks(chunked, chunk_min).filter(F.col("kept"))
+    return number_chunks(kept, bucket_us).select(*CHUNK_COLS, "req_idx")
 
 
 def chunk_interarrivals(

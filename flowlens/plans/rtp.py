@@ -133,7 +133,7 @@ _S = "capture_id, src_ip, src_port, dst_ip, dst_port, ssrc"
 _ORD = "t, rtp_seq_num NULLS FIRST"
 _P32, _H32 = 4294967296, 2147483648
 
-_BASE = f"""
+RTP_BASE_SQL = f"""
 WITH RECURSIVE r AS (
   SELECT *, lower(trim(rtp_ssrc_id)) AS ssrc, CAST(round(pkt_timestamp * 1000000) AS BIGINT) AS t FROM rtp_packets
   WHERE rtp_seq_num IS NOT NULL AND rtp_timestamp IS NOT NULL AND rtp_ssrc_id IS NOT NULL
@@ -190,7 +190,7 @@ ic AS (
 )"""
 
 # Reference query: streams with packets and bytes.
-RTP_STREAMS_SQL = _BASE + f"""
+RTP_STREAMS_SQL = RTP_BASE_SQL + f"""
 SELECT {_S}, count(*) AS num_pkts, CAST(sum(udp_len) AS BIGINT) AS total_bytes,
   count(*) OVER (PARTITION BY capture_id, src_ip, src_port, dst_ip, dst_port) AS streams_in_direction
 FROM r GROUP BY {_S}"""
@@ -201,28 +201,28 @@ SELECT capture_id, src_ip, src_port, dst_ip, dst_port, rtp_payload_type, count(*
 FROM rtp_packets WHERE rtp_payload_type IS NOT NULL GROUP BY ALL"""
 
 # Reference query: frames per stream.
-FRAMES_PER_STREAM_SQL = _BASE + f" SELECT {_S}, count(DISTINCT rtp_timestamp) AS frames FROM r GROUP BY ALL"
+FRAMES_PER_STREAM_SQL = RTP_BASE_SQL + f" SELECT {_S}, count(DISTINCT rtp_timestamp) AS frames FROM r GROUP BY ALL"
 
 # Reference query: media frames.
-RTP_FRAMES_SQL = _BASE + f""" SELECT {_S}, frame_no, rtp_ts, rtp_ts_unwrapped, start_us, end_us, packets, frame_size FROM fn"""
+RTP_FRAMES_SQL = RTP_BASE_SQL + f""" SELECT {_S}, frame_no, rtp_ts, rtp_ts_unwrapped, start_us, end_us, packets, frame_size FROM fn"""
 
 # Reference query: frame rate at each frame end.
-FRAME_RATE_SQL = _BASE + f" SELECT {_S}, frame_no, end_us, fps FROM fw"
+FRAME_RATE_SQL = RTP_BASE_SQL + f" SELECT {_S}, frame_no, end_us, fps FROM fw"
 
 # Reference query: one-second clock span at each frame end.
-RTP_CLOCK_SPAN_SQL = _BASE + f" SELECT {_S}, frame_no, end_us, span FROM fw"
+RTP_CLOCK_SPAN_SQL = RTP_BASE_SQL + f" SELECT {_S}, frame_no, end_us, span FROM fw"
 
 # Reference query: clock rate inference.
-INFER_CLOCK_RATE_SQL = _BASE + f" SELECT {_S}, frames, median_span, mean_span, clock_hz FROM icc"
+INFER_CLOCK_RATE_SQL = RTP_BASE_SQL + f" SELECT {_S}, frames, median_span, mean_span, clock_hz FROM icc"
 
 # Reference query: transit deltas.
-TRANSIT_DELTAS_SQL = _BASE + f" SELECT {_S}, frame_no, clock_hz, transit_s, delta_s FROM tdd"
+TRANSIT_DELTAS_SQL = RTP_BASE_SQL + f" SELECT {_S}, frame_no, clock_hz, transit_s, delta_s FROM tdd"
 
 # Reference query: running jitter.
-FRAME_JITTER_SQL = _BASE + f" SELECT {_S}, frame_no, delta_s, jitter_s FROM jj"
+FRAME_JITTER_SQL = RTP_BASE_SQL + f" SELECT {_S}, frame_no, delta_s, jitter_s FROM jj"
 
 # Reference query: payload bytes per media second.
-MEDIA_BYTES_PER_SECOND_SQL = _BASE + f""", mb AS (
+MEDIA_BYTES_PER_SECOND_SQL = RTP_BASE_SQL + f""", mb AS (
   SELECT {_S}, CAST(floor((ts_u - min(ts_u) OVER (PARTITION BY {_S})) / ck.clock_hz) AS BIGINT) AS media_second,
     udp_len - 20 - CASE WHEN coalesce(rtp_ext_flag, false) THEN 4 * (1 + coalesce(rtp_ext_len, 0)) ELSE 0 END
       - coalesce(rtp_padding_len, 0) AS payload
@@ -232,18 +232,18 @@ SELECT {_S}, media_second, CAST(sum(payload) AS BIGINT) AS bytes, count(*) OVER
 FROM mb GROUP BY {_S}, media_second"""
 
 # Reference query: audio or video per stream.
-CLASSIFY_MEDIA_SQL = _BASE + f""" SELECT {_S}, count(*) AS frames, avg(frame_size) AS mean_frame_size,
+CLASSIFY_MEDIA_SQL = RTP_BASE_SQL + f""" SELECT {_S}, count(*) AS frames, avg(frame_size) AS mean_frame_size,
   CASE WHEN avg(frame_size) >= 400 THEN 'video' ELSE 'audio' END AS media FROM fn GROUP BY ALL"""
 
 # Reference query: marker-bit frame numbers.
-MARKER_FRAMES_SQL = _BASE + f""", mk AS (SELECT DISTINCT {_S}, seq_u FROM u WHERE rtp_marker)
+MARKER_FRAMES_SQL = RTP_BASE_SQL + f""", mk AS (SELECT DISTINCT {_S}, seq_u FROM u WHERE rtp_marker)
 SELECT {_S}, rtp_seq_num, CAST(seq_u AS BIGINT) AS seq_u,
   (SELECT count(*) FROM mk WHERE mk.capture_id = u.capture_id AND mk.src_ip = u.src_ip AND mk.src_port = u.src_port
      AND mk.dst_ip = u.dst_ip AND mk.dst_port = u.dst_port AND mk.ssrc = u.ssrc AND mk.seq_u < u.seq_u) AS frame_no
 FROM u"""
 
 # Reference query: per-stream quality report.
-RTP_STREAM_QUALITY_SQL = _BASE + f"""
+RTP_STREAM_QUALITY_SQL = RTP_BASE_SQL + f"""
 SELECT p.capture_id, p.src_ip, p.src_port, p.dst_ip, p.dst_port, p.ssrc, p.packets, m.frames,
   CASE WHEN m.mfs >= 400 THEN 'video' ELSE 'audio' END AS media, icc.clock_hz, m.mean_fps,
   j.final_jitter_ms, j.max_jitter_ms, p.lost
