@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import rtp as R
+from flowlens.operators.calls import call_peers as _call_peers
 from flowlens.sources.rtp import STREAM_KEY, read_rtp_export
-from flowlens.sources.tables import RTP_PACKETS, read_table
+from flowlens.sources.tables import PACKETS, RTP_PACKETS, read_table
 
 _FRAME_KEY = STREAM_KEY + ["frame_no"]
 
@@ -275,3 +276,8 @@ WITH e AS (
   FROM st GROUP BY ALL
 )
 SELECT *, CASE WHEN share_one >= 0.9 THEN 'sequence' WHEN share_positive >= 0.9 THEN 'timestamp' ELSE 'other' END AS kind FROM a"""
+
+
+def call_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Endpoint pairs carrying RTP media, their control traffic and what the packet table knows of each peer."""
+    return _call_peers(_rtp(spark, data_dir), read_table(spark, data_dir, PACKETS))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.operators.resolution import label_chunks, resolution_model
 from flowlens.operators.stats import ecdf_long
 from flowlens.operators.video import chunk_interarrivals as _chunk_gaps
 from flowlens.operators.video import detect_chunks
@@ -34,6 +35,13 @@ def chunk_metric_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return ecdf_long(chunks, ["size", "ttfb_us", "download_us", "duration_us"])
 
 
+def resolution_from_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolution predicted for every labelled chunk by a model trained on the other conversations."""
+    chunks = detect_chunks(read_table(spark, data_dir, PACKETS))
+    stats = parse_player_stats(read_table(spark, data_dir, PLAYER_STATS))
+    return resolution_model(label_chunks(chunks, stats))
+
+
 def player_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """First time each distinct player state was seen in each viewing session."""
     return _player_states(parse_player_stats(read_table(spark, data_dir, PLAYER_STATS)))
