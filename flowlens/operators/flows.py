@@ -145,12 +145,11 @@ def approx_heavy_hitters(
     ends = external_ends(flows, internal_prefix).select("address", F.col("bytes").cast("long").alias("bytes"))
     sketches = ends.mapInPandas(_misra_gries(capacity), "address string, bytes long, total long")
     merged = sketches.groupBy("address").agg(F.sum("bytes").alias("bytes"), F.sum("total").alias("total"))
-    grand = merged.agg(F.sum("total").alias("_B")).withColumn("_one", F.lit(1))
-    counters = merged.filter(F.col("address").isNotNull()).withColumn("_one", F.lit(1))
+    total = merged.agg(F.sum("total")).scalar()
+    counters = merged.filter(F.col("address").isNotNull())
     cut = top_k(counters, [], [F.desc("bytes"), F.asc("address")], capacity + 1).agg(
-        F.when(F.count(F.lit(1)) > capacity, F.min("bytes")).otherwise(F.lit(0)).alias("_cut")
-    ).withColumn("_one", F.lit(1))
-    scalars = grand.join(cut, "_one")
-    est = counters.join(F.broadcast(scalars), "_one").withColumn("bytes", F.col("bytes") - F.col("_cut"))
+        F.when(F.count(F.lit(1)) > capacity, F.min("bytes")).otherwise(F.lit(0))
+    ).scalar()
+    est = counters.withColumns({"bytes": F.col("bytes") - cut, "_B": total})
     floor_share = share - 1.0 / capacity
     return est.filter(F.col("bytes") >= F.lit(floor_share) * F.col("_B")).select("address", "bytes")

@@ -28,14 +28,14 @@ def ecdf(df: DataFrame, value: str, keys: list[str] | None = None) -> DataFrame:
     by the number of non-null rows of the group.  Nulls are excluded.
     """
     keys = list(keys or [])
-    group = keys or ["_all"]
-    rows = df if keys else df.withColumn("_all", F.lit(0))
-    counted = rows.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("count"))
-    scanned = ordered_scan(
-        counted, group, [F.col(value)], value_bucket(value), sums={"_cum": F.col("count")}
-    )
-    totals = counted.groupBy(*group).agg(F.sum("count").alias("_total"))
-    out = scanned.join(totals, group, "inner").withColumn("share", F.col("_cum").cast("double") / F.col("_total"))
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("count"))
+    scanned = ordered_scan(counted, keys, [F.col(value)], value_bucket(value), sums={"_cum": F.col("count")})
+    if keys:
+        totals = counted.groupBy(*keys).agg(F.sum("count").alias("_total"))
+        out = scanned.join(totals, keys, "inner")
+    else:
+        out = scanned.withColumn("_total", counted.agg(F.sum("count")).scalar())
+    out = out.withColumn("share", F.col("_cum").cast("double") / F.col("_total"))
     return out.select(*keys, value, "count", "share")
 
 
