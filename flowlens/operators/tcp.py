@@ -39,7 +39,7 @@ _ACK_FLAGS = (16, 18, 24)
 
 
 def tcp_packets(pkts: DataFrame) -> DataFrame:
-    """TCP packets with orientation, integer time, lengths and a text conversation key ``k``."""
+    """TCP packets with orientation, integer time, lengths and the conversation key struct ``k``."""
     cols = [
         "capture_id", "ts", "sIP", "sPort", "dIP", "dPort", "ip_proto", "ip_len", "ip_hdr_len", "tcp_flags",
         "tcp_seq", "tcp_ack", "tcp_hdr_len", "tcp_rwnd",
@@ -51,68 +51,78 @@ def tcp_packets(pkts: DataFrame) -> DataFrame:
         {
             "segment_len": segment,
             "payload_len": segment - F.col("tcp_hdr_len"),
-            "k": F.to_json(F.struct(*CONV_KEY)),
+            "k": F.struct(*CONV_KEY),
         }
     )
 
 
+def _key_changes(pdf: pd.DataFrame) -> np.ndarray:
+    """Row positions where the conversation key differs from the row before."""
+    changed = np.zeros(len(pdf), dtype=bool)
+    for c in CONV_KEY:
+        col = pdf[c]
+        col = col.fillna(-1) if col.dtype.kind in "if" or str(col.dtype) == "Int64" else col.fillna("")
+        values = col.to_numpy()
+        changed[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(changed)
+
+
 def _starts_pass(width: int):
-    """Per-partition pass over rows sorted by (k, t) that emits one row per anchored window."""
+    """Per-partition pass over rows sorted by conversation and time; one output row per anchored window."""
 
     def run(batches):
         cur, start, no = None, 0, 0
-        out_k, out_no, out_s, out_n = [], [], [], []
+        keys_out, out_no, out_s, out_n = [], [], [], []
+
+        def emit(key, n, s, nxt):
+            keys_out.append(key), out_no.append(n), out_s.append(s), out_n.append(nxt)
 
         def flush():
-            frame = pd.DataFrame(
-                {
-                    "k": pd.Series(out_k, dtype=object),
-                    "window_no": pd.Series(out_no, dtype="int64"),
-                    "start_us": pd.Series(out_s, dtype="int64"),
-                    "next_start_us": pd.Series(out_n, dtype="Int64"),
-                }
-            )
-            out_k.clear(), out_no.clear(), out_s.clear(), out_n.clear()
+            frame = pd.DataFrame(keys_out, columns=CONV_KEY)
+            frame["window_no"] = pd.Series(out_no, dtype="int64")
+            frame["start_us"] = pd.Series(out_s, dtype="int64")
+            frame["next_start_us"] = pd.Series(out_n, dtype="Int64")
+            keys_out.clear(), out_no.clear(), out_s.clear(), out_n.clear()
             return frame
 
         for pdf in batches:
-            keys = pdf["k"].to_numpy(dtype=object)
-            times = pdf["t"].to_numpy(dtype=np.int64)
-            n = len(times)
+            n = len(pdf)
             if n == 0:
                 continue
-            cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            times = pdf["t"].to_numpy(dtype=np.int64)
+            cuts = _key_changes(pdf)
             lows = np.concatenate(([0], cuts))
             highs = np.concatenate((cuts, [n]))
             for lo, hi in zip(lows, highs):
                 seg = times[lo:hi]
-                if keys[lo] != cur:
+                key = tuple(None if pd.isna(v) else v for v in pdf.iloc[lo][CONV_KEY])
+                if key != cur:
                     if cur is not None:
-                        out_k.append(cur), out_no.append(no), out_s.append(start), out_n.append(None)
-                    cur, start, no = keys[lo], int(seg[0]), 1
-                j = 0
+                        emit(cur, no, start, None)
+                    cur, start, no = key, int(seg[0]), 1
                 while True:
                     j = int(np.searchsorted(seg, start + width, side="left"))
                     if j >= len(seg):
                         break
                     nxt = int(seg[j])
-                    out_k.append(cur), out_no.append(no), out_s.append(start), out_n.append(nxt)
+                    emit(cur, no, start, nxt)
                     start, no = nxt, no + 1
-            if len(out_k) >= 10_000:
+            if len(keys_out) >= 10_000:
                 yield flush()
         if cur is not None:
-            out_k.append(cur), out_no.append(no), out_s.append(start), out_n.append(None)
-        if out_k:
+            emit(cur, no, start, None)
+        if keys_out:
             yield flush()
 
     return run
 
 
 def window_starts(tp: DataFrame, width: int = WIDTH_US) -> DataFrame:
-    """One row per anchored window: ``k``, ``window_no`` from 1, ``start_us`` and ``next_start_us``."""
-    ordered = tp.select("k", "t").repartition("k").sortWithinPartitions("k", "t")
-    schema = "k string, window_no long, start_us long, next_start_us long"
-    return ordered.mapInPandas(_starts_pass(width), schema)
+    """One row per anchored window: conversation key, ``window_no`` from 1, ``start_us`` and ``next_start_us``."""
+    ordered = tp.select(*CONV_KEY, "t").repartition(*CONV_KEY).sortWithinPartitions(*CONV_KEY, "t")
+    schema = _KEY_SCHEMA + ", window_no long, start_us long, next_start_us long"
+    starts = ordered.mapInPandas(_starts_pass(width), schema)
+    return starts.withColumn("k", F.struct(*CONV_KEY))
 
 
 def assign_windows(tp: DataFrame, starts: DataFrame, width: int = WIDTH_US) -> DataFrame:
@@ -132,10 +142,8 @@ def assign_windows(tp: DataFrame, starts: DataFrame, width: int = WIDTH_US) -> D
 
 
 def windows_with_keys(starts: DataFrame) -> DataFrame:
-    """Window rows with the conversation columns recovered from ``k``."""
-    return starts.withColumn("_key", F.from_json("k", _KEY_SCHEMA)).select(
-        "k", *[F.col(f"_key.{c}").alias(c) for c in CONV_KEY], "window_no", "start_us", "next_start_us"
-    )
+    """Window rows with their conversation columns."""
+    return starts.select("k", *CONV_KEY, "window_no", "start_us", "next_start_us")
 
 
 def anchored_windows(pkts: DataFrame, width: int = WIDTH_US) -> DataFrame:
@@ -207,7 +215,9 @@ def upstream_retransmissions(assigned: DataFrame, bucket_us: int = 10_000_000) -
     whose unwrapped sequence is below the last byte before it is a
     retransmission.
     """
-    up = assigned.filter(F.col("is_up"))
+    up = assigned.filter(F.col("is_up")).select(
+        "k", "window_no", "t", "tcp_seq", "tcp_ack", "ip_len", "sIP", "tcp_flags", "payload_len"
+    )
     order = packet_order()
     bucket = time_bucket("t", bucket_us)
     unwrapped = unwrap_scan(up, ["k"], order, bucket, "tcp_seq", TWO_32, "seq_u")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.keys import CONV_KEY, orient_conversation, packet_order, with_time_us
-from flowlens.operators.scan import ordered_scan, time_bucket
+from flowlens.operators.scan import ordered_scan, shared, time_bucket
 
 PACKET_COLS = ["capture_id", "ts", "sIP", "sPort", "dIP", "dPort", "ip_proto", "ip_len", "tcp_seq", "tcp_ack"]
 CHUNK_COLS = CONV_KEY + [
@@ -89,7 +89,7 @@ def _struct_key(df: DataFrame, keys: list[str], name: str = "_ck") -> DataFrame:
 
 def request_chunks(chunked: DataFrame, chunk_min: int = 80_000) -> DataFrame:
     """One row per request: chunk metrics, the next request's time and whether the chunk is kept."""
-    stats = _struct_key(_request_stats(chunked), CONV_KEY)
+    stats = shared(_struct_key(_request_stats(chunked), CONV_KEY))
     nxt = stats.select(
         "_ck", (F.col("req_idx") - 1).alias("req_idx"), F.col("request_us").alias("next_request_us")
     )
