@@ -48,7 +48,7 @@ def ipv4_to_long(addr) -> Column:
     """Dotted IPv4 text as an unsigned 32-bit integer; null unless exactly four decimal parts 0-255."""
     t = _col(addr)
     parts = F.split(t, r"\.")
-    p = [parts.getItem(i).try_cast("long") for i in range(4)]
+    p = [F.get(parts, i).try_cast("long") for i in range(4)]
     ok = t.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$")
     for x in p:
         ok = ok & x.isNotNull() & (x <= 255)
@@ -133,3 +133,12 @@ def split_list(text) -> Column:
     """Comma-joined list text as an array of trimmed, non-empty elements."""
     parts = F.split(_col(text), ",")
     return F.filter(F.transform(parts, lambda e: F.trim(e)), lambda e: e != "")
+
+
+def epoch_to_time(seconds, unit: str = "timestamp") -> Column:
+    """Epoch seconds as a ``timestamp``, a ``clock`` label (HH:mm:ss.SSS, UTC session) or ``ms`` (long)."""
+    s = _col(seconds)
+    if unit == "ms":
+        return F.round(s * F.lit(1000)).cast("long")
+    ts = F.timestamp_micros(F.round(s * F.lit(1_000_000)).cast("long"))
+    return F.date_format(ts, "HH:mm:ss.SSS") if unit == "clock" else ts

@@ -58,6 +58,17 @@ def retransmission_rate(pkts: DataFrame) -> DataFrame:
     )
 
 
+def select_segments(pkts: DataFrame, data_only: bool = True, retransmitted: bool | None = None) -> DataFrame:
+    """TCP packets with payload, optionally only the marked (or only the unmarked) retransmissions."""
+    out = tcp_only(pkts)
+    if data_only:
+        out = out.filter(_payload() > 0)
+    if retransmitted is not None:
+        marked = F.col("tcp_retransmission").isNotNull()
+        out = out.filter(marked if retransmitted else ~marked)
+    return out
+
+
 def sequence_repeats(pkts: DataFrame) -> DataFrame:
     """Packets and marked packets per TCP sequence number of each directed flow, empty packets included."""
     return tcp_only(pkts).groupBy(*FLOW, "tcp_seq").agg(

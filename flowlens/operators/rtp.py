@@ -39,6 +39,16 @@ def unwrapped_rows(rtp: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
     return unwrap_scan(rows, STREAM_KEY, _arrival_order(), bucket, "rtp_seq_num", TWO_16, "seq_u")
 
 
+def select_media(rtp: DataFrame, payload_types: list[str] | None = None, ssrcs: list[str] | None = None) -> DataFrame:
+    """RTP rows of the given payload types (text as stored) and/or SSRCs (any case)."""
+    out = rtp
+    if payload_types:
+        out = out.filter(F.trim("rtp_payload_type").isin(*payload_types))
+    if ssrcs:
+        out = out.filter(F.lower(F.trim("rtp_ssrc_id")).isin(*[s.lower() for s in ssrcs]))
+    return out
+
+
 def rtp_streams(rtp: DataFrame) -> DataFrame:
     """Every stream with packets and bytes, and the number of streams sharing its direction."""
     streams = rtp_rows(rtp).groupBy(*STREAM_KEY).agg(

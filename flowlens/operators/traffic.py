@@ -242,6 +242,28 @@ def select_service(pkts: DataFrame, proto: int | None = None, src_port=None, dst
     return pkts.filter(cond)
 
 
+def select_conversation(pkts: DataFrame, a: tuple[str, int], b: tuple[str, int], proto: int | None = None) -> DataFrame:
+    """Both directions between endpoints ``a`` and ``b`` given as ``(address, port)``."""
+    fwd = (F.col("sIP") == a[0]) & (F.col("sPort") == a[1]) & (F.col("dIP") == b[0]) & (F.col("dPort") == b[1])
+    rev = (F.col("sIP") == b[0]) & (F.col("sPort") == b[1]) & (F.col("dIP") == a[0]) & (F.col("dPort") == a[1])
+    cond = fwd | rev
+    return pkts.filter(cond if proto is None else cond & (F.col("ip_proto") == proto))
+
+
+def select_flow(pkts: DataFrame, src: tuple[str, int], dst: tuple[str, int], proto: int | None = None) -> DataFrame:
+    """One direction only, from ``src`` to ``dst``."""
+    cond = (F.col("sIP") == src[0]) & (F.col("sPort") == src[1]) & (F.col("dIP") == dst[0]) & (F.col("dPort") == dst[1])
+    return pkts.filter(cond if proto is None else cond & (F.col("ip_proto") == proto))
+
+
+def metric_series(df: DataFrame, metrics: list[str], keys: list[str], order: list[str], number: str = "n") -> DataFrame:
+    """Numbered long series behind a line chart: one row per key, position in ``order`` and metric."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    numbered = df.withColumn(number, F.row_number().over(w))
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    return numbered.select(*keys, number, F.explode(pairs).alias("m")).select(*keys, number, "m.metric", "m.value")
+
+
 def dns_traffic(pkts: DataFrame, protocol: int = UDP, port: int = 53) -> DataFrame:
     """DNS packets by protocol and either port, with the names and answers they carry."""
     return select_service(pkts, proto=protocol, port=port).select(
