@@ -5,7 +5,8 @@ timestamps and sequence numbers wrap, so both are unwrapped per stream in
 arrival order (two-level scan) before anything is ordered by them.  A
 *frame* is a stream plus an unwrapped RTP timestamp.  Frame-level windows
 (frame rate, clock span, jitter) run on the frame table, which is already
-reduced to one row per media frame.
+reduced to one row per media frame, so they use per-stream windows: a
+stream is bounded by the length of a call.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ def unwrapped_rows(rtp: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
     """RTP rows with ``ts_u`` (unwrapped RTP timestamp) and ``seq_u`` (unwrapped sequence number)."""
     rows = rtp_rows(rtp)
     bucket = time_bucket("t", bucket_us)
-    rows = unwrap_scan(rows, STREAM_KEY, _arrival_order(), bucket, "rtp_timestamp", TWO_32, "ts_u")
-    return unwrap_scan(rows, STREAM_KEY, _arrival_order(), bucket, "rtp_seq_num", TWO_16, "seq_u")
+    return unwrap_scan(
+        rows, STREAM_KEY, _arrival_order(), bucket, "rtp_timestamp", TWO_32, "ts_u",
+        more=[("rtp_seq_num", TWO_16, "seq_u")],
+    )
 
 
 def select_media(rtp: DataFrame, payload_types: list[str] | None = None, ssrcs: list[str] | None = None) -> DataFrame:
@@ -78,9 +81,7 @@ def rtp_frames(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("packets"),
         F.sum("udp_len").alias("frame_size"),
     )
-    numbered = ordered_scan(
-        frames, STREAM_KEY, [F.col("ts_u")], F.floor(F.col("ts_u") / F.lit(1 << 24)), position="frame_no"
-    )
+    numbered = frames.withColumn("frame_no", F.row_number().over(Window.partitionBy(*STREAM_KEY).orderBy("ts_u")))
     return numbered.withColumnRenamed("ts_u", "rtp_ts_unwrapped")
 
 
@@ -147,11 +148,8 @@ def transit_deltas(frames: DataFrame, clocks: DataFrame) -> DataFrame:
         F.col("rtp_ts_unwrapped") - F.col("_r1")
     ) / F.col("clock_hz")
     f = f.withColumn("transit_s", transit)
-    scanned = ordered_scan(
-        f, STREAM_KEY, [F.col("frame_no")], F.floor(F.col("frame_no") / F.lit(4096)),
-        prev_last={"_prev": F.col("transit_s")},
-    )
-    return scanned.withColumn("delta_s", F.abs(F.col("transit_s") - F.col("_prev"))).drop("_prev", "_e1", "_r1")
+    prev = F.lag("transit_s").over(Window.partitionBy(*STREAM_KEY).orderBy("frame_no"))
+    return f.withColumn("delta_s", F.abs(F.col("transit_s") - prev)).drop("_e1", "_r1")
 
 
 def frame_jitter(deltas: DataFrame, block: int = JITTER_TERMS) -> DataFrame:

@@ -123,8 +123,9 @@ def unwrap_scan(
     value: str,
     modulus: int,
     out: str,
+    more: list[tuple[str, int, str]] | None = None,
 ) -> DataFrame:
-    """Unwrap a counter that wraps at ``modulus`` within ``keys`` in ``order``.
+    """Unwrap counters that wrap at ``modulus`` within ``keys`` in ``order``.
 
     Each non-null value adds its signed step ``pmod(x - prev + M/2, M) - M/2``
     to the previous unwrapped value, starting from the first raw value.  The
@@ -132,12 +133,13 @@ def unwrap_scan(
     the same two-level plan as :func:`ordered_scan` applies: wraps inside a
     bucket are counted locally and the wraps of earlier buckets, including the
     step across each bucket boundary, are carried in from a per-bucket summary.
-    Rows whose value is null get null and do not affect others.
+    Rows whose value is null get null and do not affect others.  ``more``
+    lists further ``(value, modulus, out)`` counters unwrapped in the same pass.
     """
-    m, half = modulus, modulus // 2
-    x = F.col(value)
+    specs = [(value, modulus, out)] + list(more or [])
 
-    def wrap(prev: Column, cur: Column) -> Column:
+    def wrap(prev: Column, cur: Column, m: int) -> Column:
+        half = m // 2
         step = F.pmod(cur - prev + F.lit(half), F.lit(m)) - F.lit(half)
         return F.when(cur.isNotNull() & prev.isNotNull(), F.floor((prev + step - cur) / F.lit(m))).otherwise(0)
 
@@ -145,24 +147,44 @@ def unwrap_scan(
     local = Window.partitionBy(_K, _B).orderBy(*order)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumns({_RN: F.row_number().over(local), "_uw_prev": F.last(x, ignorenulls=True).over(before)})
-    d = d.withColumn("_uw_w", wrap(F.col("_uw_prev"), x).cast("long"))
-    d = shared(d.withColumn("_uw_cum", F.sum("_uw_w").over(upto)))
-    rn_if = F.when(x.isNotNull(), F.col(_RN))
-    summary = d.groupBy(_K, _B).agg(
-        F.min_by(x, rn_if).alias("_uw_first"),
-        F.max_by(x, rn_if).alias("_uw_last"),
-        F.sum("_uw_w").alias("_uw_tot"),
+    cols: dict[str, Column] = {_RN: F.row_number().over(local)}
+    for i, (v, _, _) in enumerate(specs):
+        cols[f"_uw_prev{i}"] = F.last(F.col(v), ignorenulls=True).over(before)
+    d = d.withColumns(cols)
+    d = d.withColumns({f"_uw_w{i}": wrap(F.col(f"_uw_prev{i}"), F.col(v), m).cast("long") for i, (v, m, _) in enumerate(specs)})
+    d = shared(d.withColumns({f"_uw_cum{i}": F.sum(f"_uw_w{i}").over(upto) for i in range(len(specs))}))
+    aggs = []
+    for i, (v, _, _) in enumerate(specs):
+        rn_if = F.when(F.col(v).isNotNull(), F.col(_RN))
+        aggs += [
+            F.min_by(F.col(v), rn_if).alias(f"_uw_first{i}"),
+            F.max_by(F.col(v), rn_if).alias(f"_uw_last{i}"),
+            F.sum(f"_uw_w{i}").alias(f"_uw_tot{i}"),
+        ]
+    summary = d.groupBy(_K, _B).agg(*aggs)
+    preceding = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumns(
+        {f"_uw_pl{i}": F.last(f"_uw_last{i}", ignorenulls=True).over(preceding) for i in range(len(specs))}
+    )
+    summary = summary.withColumns(
+        {f"_uw_bw{i}": wrap(F.col(f"_uw_pl{i}"), F.col(f"_uw_first{i}"), m).cast("long") for i, (_, m, _) in enumerate(specs)}
+    )
+    summary = summary.select(
+        _K,
+        _B,
+        *[
+            (
+                F.coalesce(F.sum(F.col(f"_uw_tot{i}") + F.col(f"_uw_bw{i}")).over(preceding), F.lit(0))
+                + F.col(f"_uw_bw{i}")
+            ).alias(f"_uw_off{i}")
+            for i in range(len(specs))
+        ],
     )
-    over_keys = Window.partitionBy(_K).orderBy(_B)
-    preceding = over_keys.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_uw_pl", F.last("_uw_last", ignorenulls=True).over(preceding))
-    summary = summary.withColumn("_uw_bw", wrap(F.col("_uw_pl"), F.col("_uw_first")).cast("long"))
-    summary = summary.withColumn(
-        "_uw_off",
-        F.coalesce(F.sum(F.col("_uw_tot") + F.col("_uw_bw")).over(preceding), F.lit(0)) + F.col("_uw_bw"),
-    ).select(_K, _B, "_uw_off")
     joined = d.join(summary, [_K, _B], "inner")
-    result = F.when(x.isNotNull(), x + F.lit(m) * (F.col("_uw_off") + F.col("_uw_cum")))
-    joined = joined.withColumn(out, result.cast("long"))
+    joined = joined.withColumns(
+        {
+            o: F.when(F.col(v).isNotNull(), F.col(v) + F.lit(m) * (F.col(f"_uw_off{i}") + F.col(f"_uw_cum{i}"))).cast("long")
+            for i, (v, m, o) in enumerate(specs)
+        }
+    )
     return joined.drop(*[c for c in joined.columns if c.startswith("_uw_") or c.startswith("_scan_")])

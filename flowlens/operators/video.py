@@ -14,7 +14,7 @@ request index, not by a window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.keys import CONV_KEY, orient_conversation, packet_order, with_time_us
@@ -105,10 +105,8 @@ def request_chunks(chunked: DataFrame, chunk_min: int = 80_000) -> DataFrame:
 
 
 def number_chunks(kept: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
-    """Number kept chunks from 1 per conversation in request order."""
-    return ordered_scan(
-        kept, CONV_KEY, [F.col("req_idx")], time_bucket("request_us", bucket_us * 100), position="chunk_no"
-    )
+    """Number kept chunks from 1 per conversation in request order (one row per chunk, a reduced table)."""
+    return kept.withColumn("chunk_no", F.row_number().over(Window.partitionBy(*CONV_KEY).orderBy("req_idx")).cast("long"))
 
 
 def detect_chunks(
