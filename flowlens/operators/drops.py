@@ -95,13 +95,11 @@ def drop_timing(segments: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
     order = [F.col("first_us").asc(), F.col("tcp_seq").asc_nulls_first()]
     seq = unwrap_scan(segments, FLOW, order, time_bucket("first_us", bucket_us), "tcp_seq", TWO_32, "seq_u")
     clean_t = F.when(~F.col("marked") & F.col("seq_u").isNotNull(), F.col("first_us"))
-    up = ordered_scan(
-        seq, FLOW, [F.col("seq_u").asc()], F.floor(F.col("seq_u") / SEQ_BUCKET), prev_last={"_before": clean_t}
+    both = ordered_scan(
+        seq, FLOW, [F.col("seq_u").asc_nulls_first()], F.floor(F.col("seq_u") / SEQ_BUCKET),
+        prev_last={"_before": clean_t}, next_first={"_after": clean_t},
     )
-    down = ordered_scan(
-        up, FLOW, [F.col("seq_u").desc()], -F.floor(F.col("seq_u") / SEQ_BUCKET), prev_last={"_after": clean_t}
-    )
-    drops = down.filter(F.col("marked"))
+    drops = both.filter(F.col("marked"))
     return drops.select(
         *FLOW, "tcp_seq", "seq_u", ((F.col("_before") + F.col("_after")) / F.lit(2.0)).alias("drop_us")
     )

@@ -63,16 +63,19 @@ def ordered_scan(
     position: str | None = None,
     sums: dict[str, Column] | None = None,
     prev_last: dict[str, Column] | None = None,
+    next_first: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Scan ``df`` within ``keys`` in ``order`` and add the requested columns.
 
     ``position`` is the 1-based row number; each ``sums`` entry is the
     inclusive running sum of its column (nulls count as 0); each
     ``prev_last`` entry is the last non-null value of its column strictly
-    before the row.  ``bucket`` must be non-decreasing along ``order``.
+    before the row, and each ``next_first`` entry the first non-null value
+    strictly after it.  ``bucket`` must be non-decreasing along ``order``.
     """
     sums = sums or {}
     prev_last = prev_last or {}
+    next_first = next_first or {}
     d = df.withColumns({_K: F.struct(*[F.col(k) for k in keys]), _B: F.struct(bucket.alias("b"))})
     local = Window.partitionBy(_K, _B).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -84,15 +87,23 @@ def ordered_scan(
     for name, c in prev_last.items():
         cols[f"_scan_p_{name}"] = F.last(c, ignorenulls=True).over(before)
     d = d.withColumns(cols)
+    if next_first:
+        backwards = Window.partitionBy(_K, _B).orderBy(F.desc(_RN)).rowsBetween(Window.unboundedPreceding, -1)
+        d = d.withColumns(
+            {f"_scan_q_{n}": F.last(c, ignorenulls=True).over(backwards) for n, c in next_first.items()}
+        )
     incl = {f"_scan_i_{n}": F.coalesce(c, F.col(f"_scan_p_{n}")) for n, c in prev_last.items()}
+    incl.update({f"_scan_h_{n}": F.coalesce(c, F.col(f"_scan_q_{n}")) for n, c in next_first.items()})
     d = shared(d.withColumns(incl) if incl else d)
 
     tail_fields = [F.col(f"_scan_s_{n}").alias(f"s_{n}") for n in sums] + [
         F.col(f"_scan_i_{n}").alias(f"i_{n}") for n in prev_last
     ]
+    head_fields = [F.col(f"_scan_h_{n}").alias(f"h_{n}") for n in next_first]
     summary = d.groupBy(_K, _B).agg(
         F.max(_RN).alias("_scan_n"),
         *([F.max_by(F.struct(*tail_fields), F.col(_RN)).alias("_scan_tail")] if tail_fields else []),
+        *([F.min_by(F.struct(*head_fields), F.col(_RN)).alias("_scan_head")] if head_fields else []),
     )
     over_keys = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry: dict[str, Column] = {"_scan_off": F.coalesce(F.sum("_scan_n").over(over_keys), F.lit(0))}
@@ -100,6 +111,9 @@ def ordered_scan(
         carry[f"_scan_os_{n}"] = F.coalesce(F.sum(f"_scan_tail.s_{n}").over(over_keys), F.lit(0))
     for n in prev_last:
         carry[f"_scan_c_{n}"] = F.last(f"_scan_tail.i_{n}", ignorenulls=True).over(over_keys)
+    later = Window.partitionBy(_K).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
+    for n in next_first:
+        carry[f"_scan_r_{n}"] = F.last(f"_scan_head.h_{n}", ignorenulls=True).over(later)
     summary = summary.select(_K, _B, *[v.alias(k) for k, v in carry.items()])
 
     out = d.join(summary, [_K, _B], "inner")
@@ -110,6 +124,8 @@ def ordered_scan(
         final[n] = F.col(f"_scan_os_{n}") + F.col(f"_scan_s_{n}")
     for n in prev_last:
         final[n] = F.coalesce(F.col(f"_scan_p_{n}"), F.col(f"_scan_c_{n}"))
+    for n in next_first:
+        final[n] = F.coalesce(F.col(f"_scan_q_{n}"), F.col(f"_scan_r_{n}"))
     out = out.withColumns(final)
     drop = [c for c in out.columns if c.startswith("_scan_")]
     return out.drop(*drop)

@@ -31,7 +31,7 @@ def test_ordered_scan_equals_single_window(spark, width):
     order = [F.col("t"), F.col("tie"), F.col("v").asc_nulls_first(), F.col("x"), F.col("id")]
     got = ordered_scan(
         df, ["k"], order, time_bucket("t", width), position="pos", sums={"run": F.col("v")},
-        prev_last={"prev": F.col("v")},
+        prev_last={"prev": F.col("v")}, next_first={"nxt": F.col("v")},
     )
     w = Window.partitionBy("k").orderBy(*order)
     want = df.withColumns(
@@ -39,9 +39,10 @@ def test_ordered_scan_equals_single_window(spark, width):
             "pos": F.row_number().over(w),
             "run": F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)),
             "prev": F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+            "nxt": F.first("v", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)),
         }
     )
-    cols = ["k", "t", "tie", "v", "x", "id", "pos", "run", "prev"]
+    cols = ["k", "t", "tie", "v", "x", "id", "pos", "run", "prev", "nxt"]
     assert Counter(map(tuple, got.select(*cols).collect())) == Counter(map(tuple, want.select(*cols).collect()))
 
 
