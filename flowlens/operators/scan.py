@@ -42,6 +42,24 @@ def shared(df: DataFrame) -> DataFrame:
     return kept
 
 
+def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
+    """Compute ``df`` once, now, before several concurrent branches read it.
+
+    With ``reliable`` and a checkpoint folder set, the rows are written to
+    that shared folder and the lineage is cut (a lost executor costs
+    nothing); otherwise they are kept like :func:`shared`.  Either way the
+    branches that follow never race to build the same intermediate.
+    """
+    spark = df.sparkSession
+    if reliable and (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    kept = shared(df)
+    kept.count()
+    return kept
+
+
 def release_shared() -> None:
     """Drop every intermediate kept by :func:`shared` once the plans that read them have run."""
     while _SHARED:

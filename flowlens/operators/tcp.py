@@ -4,7 +4,7 @@ A window starts at a conversation's first packet; the first packet at least
 ``width`` after the current start opens the next window at its own time.
 Each boundary depends on the previous one, so window starts come from one
 ordered pass per conversation (``repartition`` + ``sortWithinPartitions`` +
-``mapInPandas``) that keeps only the current start as state and emits one
+``mapInArrow``) that keeps only the current start as state and emits one
 row per window; memory stays bounded by an Arrow batch however long the
 conversation is.
 
@@ -24,13 +24,14 @@ Everything else is native and parallel:
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.keys import CONV_KEY, orient_conversation, packet_order, with_time_us
 from flowlens.functions.net import TWO_32, flag_is
-from flowlens.operators.scan import ordered_scan, time_bucket, unwrap_scan
+from flowlens.operators.scan import materialize, ordered_scan, time_bucket, unwrap_scan
 
 WIDTH_US = 500_000
 KEY_OUT = ["capture_id", "client_ip", "client_port", "server_ip", "server_port"]
@@ -56,73 +57,92 @@ def tcp_packets(pkts: DataFrame) -> DataFrame:
     )
 
 
-def _key_changes(pdf: pd.DataFrame) -> np.ndarray:
+_WINDOW_SCHEMA = pa.schema(
+    [
+        ("capture_id", pa.string()), ("ip_proto", pa.int32()), ("client_ip", pa.string()),
+        ("client_port", pa.int32()), ("server_ip", pa.string()), ("server_port", pa.int32()),
+        ("window_no", pa.int64()), ("start_us", pa.int64()), ("next_start_us", pa.int64()),
+    ]
+)
+
+
+def _key_changes(batch: pa.RecordBatch) -> np.ndarray:
     """Row positions where the conversation key differs from the row before."""
-    changed = np.zeros(len(pdf), dtype=bool)
+    n = batch.num_rows
+    changed = np.zeros(n, dtype=bool)
+    if n < 2:
+        return np.flatnonzero(changed)
     for c in CONV_KEY:
-        col = pdf[c]
-        col = col.fillna(-1) if col.dtype.kind in "if" or str(col.dtype) == "Int64" else col.fillna("")
-        values = col.to_numpy()
-        changed[1:] |= values[1:] != values[:-1]
+        col = batch.column(c)
+        a, b = col.slice(1), col.slice(0, n - 1)
+        diff = pc.fill_null(pc.not_equal(a, b), False)
+        nulls = pc.xor(pc.is_null(a), pc.is_null(b))
+        changed[1:] |= pc.or_(diff, nulls).to_numpy(zero_copy_only=False)
     return np.flatnonzero(changed)
 
 
 def _starts_pass(width: int):
-    """Per-partition pass over rows sorted by conversation and time; one output row per anchored window."""
+    """Per-partition pass over Arrow batches sorted by conversation and time; one row per anchored window."""
 
     def run(batches):
         cur, start, no = None, 0, 0
-        keys_out, out_no, out_s, out_n = [], [], [], []
-
-        def emit(key, n, s, nxt):
-            keys_out.append(key), out_no.append(n), out_s.append(s), out_n.append(nxt)
+        rows: list[tuple] = []
 
         def flush():
-            frame = pd.DataFrame(keys_out, columns=CONV_KEY)
-            frame["window_no"] = pd.Series(out_no, dtype="int64")
-            frame["start_us"] = pd.Series(out_s, dtype="int64")
-            frame["next_start_us"] = pd.Series(out_n, dtype="Int64")
-            keys_out.clear(), out_no.clear(), out_s.clear(), out_n.clear()
-            return frame
-
-        for pdf in batches:
-            n = len(pdf)
+            cols = list(zip(*rows))
+            out = pa.RecordBatch.from_arrays(
+                [pa.array(cols[i], type=_WINDOW_SCHEMA.field(i).type) for i in range(len(_WINDOW_SCHEMA))],
+                schema=_WINDOW_SCHEMA,
+            )
+            rows.clear()
+            return out
+
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            times = pdf["t"].to_numpy(dtype=np.int64)
-            cuts = _key_changes(pdf)
+            times = batch.column("t").to_numpy(zero_copy_only=False).astype(np.int64)
+            cuts = _key_changes(batch)
             lows = np.concatenate(([0], cuts))
             highs = np.concatenate((cuts, [n]))
+            key_cols = [batch.column(c) for c in CONV_KEY]
             for lo, hi in zip(lows, highs):
                 seg = times[lo:hi]
-                key = tuple(None if pd.isna(v) else v for v in pdf.iloc[lo][CONV_KEY])
+                key = tuple(col[int(lo)].as_py() for col in key_cols)
                 if key != cur:
                     if cur is not None:
-                        emit(cur, no, start, None)
+                        rows.append((*cur, no, start, None))
                     cur, start, no = key, int(seg[0]), 1
                 while True:
                     j = int(np.searchsorted(seg, start + width, side="left"))
                     if j >= len(seg):
                         break
                     nxt = int(seg[j])
-                    emit(cur, no, start, nxt)
+                    rows.append((*cur, no, start, nxt))
                     start, no = nxt, no + 1
-            if len(keys_out) >= 10_000:
+            if len(rows) >= 10_000:
                 yield flush()
         if cur is not None:
-            emit(cur, no, start, None)
-        if keys_out:
+            rows.append((*cur, no, start, None))
+        if rows:
             yield flush()
 
     return run
 
 
 def window_starts(tp: DataFrame, width: int = WIDTH_US) -> DataFrame:
-    """One row per anchored window: conversation key, ``window_no`` from 1, ``start_us`` and ``next_start_us``."""
-    ordered = tp.select(*CONV_KEY, "t").repartition(*CONV_KEY).sortWithinPartitions(*CONV_KEY, "t")
+    """One row per anchored window: conversation key, ``window_no`` from 1, ``start_us`` and ``next_start_us``.
+
+    Conversations are spread over the session's shuffle partitions (an
+    explicit count, so adaptive coalescing cannot fold the pass into a few
+    tasks).  The window table is small (one row per window) and read by
+    several branches, so it is computed once and checkpointed.
+    """
+    parts = int(tp.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = tp.select(*CONV_KEY, "t").repartition(parts, *CONV_KEY).sortWithinPartitions(*CONV_KEY, "t")
     schema = _KEY_SCHEMA + ", window_no long, start_us long, next_start_us long"
-    starts = ordered.mapInPandas(_starts_pass(width), schema)
-    return starts.withColumn("k", F.struct(*CONV_KEY))
+    starts = ordered.mapInArrow(_starts_pass(width), schema)
+    return materialize(starts.withColumn("k", F.struct(*CONV_KEY)), reliable=True)
 
 
 def assign_windows(tp: DataFrame, starts: DataFrame, width: int = WIDTH_US) -> DataFrame:
@@ -234,7 +254,7 @@ def tcp_qos(pkts: DataFrame, width: int = WIDTH_US, bucket_us: int = 10_000_000)
     """Ten quality metrics per anchored window of every TCP conversation."""
     tp = tcp_packets(pkts)
     starts = window_starts(tp, width)
-    assigned = assign_windows(tp, starts, width)
+    assigned = materialize(assign_windows(tp, starts, width))
     means = _window_means(assigned)
     dup = _duplicate_acks(assigned)
     rtt = rtt_samples(assigned).groupBy("k", "window_no").agg(
