@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import rtp as R
 from flowlens.operators.calls import call_peers as _call_peers
+from flowlens.operators.scan import materialize
 from flowlens.sources.rtp import STREAM_KEY, read_rtp_export
 from flowlens.sources.tables import PACKETS, RTP_PACKETS, read_table
 
@@ -99,8 +100,8 @@ def rtp_extension_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality(rtp: DataFrame) -> DataFrame:
     """Per-stream report: packets, frames, media kind, clock, mean frame rate, jitter and losses."""
-    rows = R.unwrapped_rows(rtp)
-    frames = R.rtp_frames(rows)
+    rows = materialize(R.unwrapped_rows(rtp))
+    frames = materialize(R.rtp_frames(rows))
     windows = R.frame_windows(frames)
     jitter = R.frame_jitter(R.transit_deltas(frames, R.stream_clocks(rtp)))
     pkt = rows.groupBy(*STREAM_KEY).agg(
