@@ -51,11 +51,11 @@ def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     branches that follow never race to build the same intermediate.
     """
     spark = df.sparkSession
+    kept = shared(df)
     if reliable and (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    kept = shared(df)
+        return kept.checkpoint(eager=True)
     kept.count()
     return kept
 
