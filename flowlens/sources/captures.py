@@ -78,24 +78,10 @@ def decode_frame(frame: bytes) -> dict:
 
 def decode_capture(name: str, content: bytes):
     """Yield one field dictionary per packet record of a classic pcap file (either byte order)."""
-    if len(content) < 24:
-        return
-    magic = struct.unpack_from("<I", content, 0)[0]
-    order = "<"
-    if magic not in (PCAP_MICRO, PCAP_NANO):
-        magic, order = struct.unpack_from(">I", content, 0)[0], ">"
-    if magic not in (PCAP_MICRO, PCAP_NANO):
-        raise ValueError(f"{name}: not a classic pcap file")
-    scale = 1 if magic == PCAP_NANO else 1000
-    link = struct.unpack_from(order + "I", content, 20)[0]
-    pos, frame_no = 24, 0
-    while pos + 16 <= len(content):
-        sec, frac, incl, orig = struct.unpack_from(order + "IIII", content, pos)
-        frame = content[pos + 16: pos + 16 + incl]
-        pos += 16 + incl
-        frame_no += 1
-        row = decode_frame(frame) if link == ETHERNET else {}
-        row.update(capture_id=name, frame_no=frame_no, ts_ns=sec * 1_000_000_000 + frac * scale, frame_len=orig)
+    for row in _records(name, content):
+        frame, link = row.pop("_frame"), row.pop("_link")
+        if link == ETHERNET:
+            row.update(decode_frame(frame))
         yield row
 
 
@@ -166,3 +152,107 @@ def extract_rtp(pkts: DataFrame, ports: list[int] | None = None, payload: str =
         ).otherwise(F.lit(0)),
     }
     return pkts.withColumns({k: F.when(is_rtp, v) for k, v in fields.items()})
+
+
+# 802.11 link types: raw frames and frames behind a radiotap header.
+LINK_80211, LINK_RADIOTAP = 105, 127
+# Fixed management-body length before the tagged parameters, by subtype
+# (association request 4, reassociation request 10, probe response and beacon 12).
+MGMT_FIXED = {0: 4, 2: 10, 5: 12, 8: 12}
+
+WLAN_SCHEMA = pa.schema(
+    [
+        ("capture_id", pa.string()), ("frame_no", pa.int64()), ("ts_ns", pa.int64()), ("frame_len", pa.int32()),
+        ("fc_type", pa.int32()), ("fc_subtype", pa.int32()), ("ra", pa.string()), ("ta", pa.string()),
+        ("da", pa.string()), ("sa", pa.string()), ("bssid", pa.string()), ("ssid", pa.string()),
+    ]
+)
+WLAN_SPARK_SCHEMA = (
+    "capture_id string, frame_no long, ts_ns long, frame_len int, fc_type int, fc_subtype int, ra string, "
+    "ta string, da string, sa string, bssid string, ssid string"
+)
+
+
+def _ssid(body: bytes) -> str | None:
+    pos = 0
+    while pos + 2 <= len(body):
+        tag, size = body[pos], body[pos + 1]
+        if tag == 0:
+            return body[pos + 2: pos + 2 + size].decode("utf-8", "replace")
+        pos += 2 + size
+    return None
+
+
+def decode_80211(frame: bytes) -> dict:
+    """Type, subtype, addresses by role and SSID of one 802.11 frame."""
+    if len(frame) < 10:
+        return {}
+    fc, flags = frame[0], frame[1]
+    ftype, sub = (fc >> 2) & 3, (fc >> 4) & 15
+    to_ds, from_ds = flags & 1, (flags >> 1) & 1
+    addr = [_mac(frame[o:o + 6]) if len(frame) >= o + 6 else None for o in (4, 10, 16)]
+    a4 = _mac(frame[24:30]) if to_ds and from_ds and len(frame) >= 30 else None
+    out = {"fc_type": ftype, "fc_subtype": sub, "ra": addr[0]}
+    if ftype == 1:
+        out["ta"] = addr[1] if sub not in (12, 13) else None
+        return out
+    out["ta"] = addr[1]
+    if not to_ds and not from_ds:
+        out.update(da=addr[0], sa=addr[1], bssid=addr[2])
+    elif to_ds and not from_ds:
+        out.update(bssid=addr[0], sa=addr[1], da=addr[2])
+    elif from_ds and not to_ds:
+        out.update(da=addr[0], bssid=addr[1], sa=addr[2])
+    else:
+        out.update(da=addr[2], sa=a4)
+    if ftype == 0 and sub in (0, 2, 4, 5, 8):
+        out["ssid"] = _ssid(frame[24 + MGMT_FIXED.get(sub, 0):])
+    return out
+
+
+def decode_wlan_capture(name: str, content: bytes):
+    """Yield one row per frame of a monitor-mode pcap (raw 802.11 or radiotap)."""
+    for row in _records(name, content):
+        frame, link = row.pop("_frame"), row.pop("_link")
+        if link == LINK_RADIOTAP and len(frame) >= 4:
+            frame = frame[struct.unpack_from("<H", frame, 2)[0]:]
+        if link in (LINK_80211, LINK_RADIOTAP):
+            row.update(decode_80211(frame))
+        yield row
+
+
+def _records(name: str, content: bytes):
+    if len(content) < 24:
+        return
+    magic = struct.unpack_from("<I", content, 0)[0]
+    order = "<"
+    if magic not in (PCAP_MICRO, PCAP_NANO):
+        magic, order = struct.unpack_from(">I", content, 0)[0], ">"
+    if magic not in (PCAP_MICRO, PCAP_NANO):
+        raise ValueError(f"{name}: not a classic pcap file")
+    scale = 1 if magic == PCAP_NANO else 1000
+    link = struct.unpack_from(order + "I", content, 20)[0]
+    pos, frame_no = 24, 0
+    while pos + 16 <= len(content):
+        sec, frac, incl, orig = struct.unpack_from(order + "IIII", content, pos)
+        frame = content[pos + 16: pos + 16 + incl]
+        pos += 16 + incl
+        frame_no += 1
+        yield {"capture_id": name, "frame_no": frame_no, "ts_ns": sec * 1_000_000_000 + frac * scale,
+               "frame_len": orig, "_frame": frame, "_link": link}
+
+
+def _decode_wlan_batches(batches):
+    for batch in batches:
+        rows = []
+        for name, content in zip(batch.column("capture_id").to_pylist(), batch.column("content").to_pylist()):
+            rows.extend(decode_wlan_capture(name, content))
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=WLAN_SCHEMA)
+
+
+def ingest_wlan(spark: SparkSession, path: str, suffix: str = ".pcap") -> DataFrame:
+    """Every frame of every monitor-mode capture under ``path`` as an 802.11 frame table."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*" + suffix).load(path)
+    named = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("capture_id"), "content")
+    return named.mapInArrow(_decode_wlan_batches, WLAN_SPARK_SCHEMA)

@@ -98,3 +98,48 @@ def test_rtp_fields_from_payload(spark):
     assert (media.rtp_seq, media.rtp_ts, media.rtp_ssrc, media.rtp_payload_type) == (65535, 2**32 - 1, "0x1a2b3c4d", 96)
     assert media.rtp_marker and media.rtp_ext_flag and media.rtp_ext_len == 2 and media.rtp_padding_len == 4
     assert stun.rtp_seq is None and rtp[0].rtp_seq is None
+
+
+def _mgmt(sub, a1, a2, a3, ssid=None, fixed=0):
+    body = b"\x00" * fixed + (bytes([0, len(ssid)]) + ssid.encode() if ssid is not None else b"")
+    return bytes([sub << 4, 0]) + b"\x00\x00" + bytes.fromhex(a1) + bytes.fromhex(a2) + bytes.fromhex(a3) + b"\x00\x00" + body
+
+
+def _wlan_pcap(frames, radiotap):
+    link = 127 if radiotap else 105
+    out = struct.pack("<IHHiIII", 0xA1B2C3D4, 2, 4, 0, 0, 65535, link)
+    for i, f in enumerate(frames):
+        body = (struct.pack("<BBHI", 0, 0, 8, 0) + f) if radiotap else f
+        out += struct.pack("<IIII", 1_773_000_000, i * 1000, len(body), len(body)) + body
+    return out
+
+
+def test_wlan_ingest_and_probe_matching(spark):
+    from flowlens.operators.wlan import match_probes
+    from flowlens.sources.captures import ingest_wlan
+
+    sta, ap, bcast = "0211223344aa", "c0ffee000001", "ffffffffffff"
+    frames = [
+        _mgmt(8, bcast, ap, ap, "home-net", fixed=12),
+        _mgmt(4, bcast, sta, bcast, ""),
+        _mgmt(5, sta, ap, ap, "home-net", fixed=12),
+        bytes([0xD4, 0]) + b"\x00\x00" + bytes.fromhex(ap),
+        bytes([0x08, 0x01]) + b"\x00\x00" + bytes.fromhex(ap) + bytes.fromhex(sta) + bytes.fromhex("aabbccddeeff")
+        + b"\x00\x00",
+    ]
+    folder = tempfile.mkdtemp(prefix="wlan-")
+    for name, rt in (("raw.pcap", False), ("radiotap.pcap", True)):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(_wlan_pcap(frames, rt))
+    w = ingest_wlan(spark, folder)
+    rows = {(r.capture_id, r.frame_no): r for r in w.collect()}
+    for name in ("raw.pcap", "radiotap.pcap"):
+        beacon, req, resp, ack, data = (rows[(name, i)] for i in range(1, 6))
+        assert (beacon.fc_type, beacon.fc_subtype, beacon.ssid, beacon.bssid) == (0, 8, "home-net", "c0:ff:ee:00:00:01")
+        assert (req.fc_subtype, req.ssid, req.ta) == (4, "", "02:11:22:33:44:aa")
+        assert (ack.fc_type, ack.fc_subtype, ack.ta) == (1, 13, None)
+        assert (data.fc_type, data.bssid, data.sa, data.da) == (2, "c0:ff:ee:00:00:01", "02:11:22:33:44:aa",
+                                                                 "aa:bb:cc:dd:ee:ff")
+        assert resp.ra == "02:11:22:33:44:aa"
+    matched = {(r.capture_id, r.frame_no): r.first_response_frame for r in match_probes(w).collect()}
+    assert matched == {("raw.pcap", 2): 3, ("radiotap.pcap", 2): 3}
