@@ -256,3 +256,133 @@ def ingest_wlan(spark: SparkSession, path: str, suffix: str = ".pcap") -> DataFr
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*" + suffix).load(path)
     named = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("capture_id"), "content")
     return named.mapInArrow(_decode_wlan_batches, WLAN_SPARK_SCHEMA)
+
+
+def _dns_name(msg: bytes, pos: int, depth: int = 0) -> tuple[str, int]:
+    """Domain name at ``pos`` (following compression pointers) and the position after it."""
+    labels, end = [], None
+    while pos < len(msg) and depth < 20:
+        size = msg[pos]
+        if size == 0:
+            pos += 1
+            break
+        if size & 0xC0 == 0xC0:
+            if pos + 1 >= len(msg):
+                break
+            if end is None:
+                end = pos + 2
+            pos, depth = ((size & 0x3F) << 8) | msg[pos + 1], depth + 1
+            continue
+        labels.append(msg[pos + 1: pos + 1 + size].decode("ascii", "replace"))
+        pos += 1 + size
+    return (".".join(labels) if labels else "<Root>"), (end if end is not None else pos)
+
+
+def parse_dns(msg: bytes) -> tuple[str | None, str | None]:
+    """Comma-joined names (query, answer owners, aliases) and A-record addresses of a DNS message."""
+    if len(msg) < 12:
+        return None, None
+    qd, an = struct.unpack_from("!HH", msg, 4)
+    names: list[str] = []
+    addrs: list[str] = []
+    pos = 12
+    try:
+        for _ in range(qd):
+            name, pos = _dns_name(msg, pos)
+            names.append(name)
+            pos += 4
+        for _ in range(an):
+            name, pos = _dns_name(msg, pos)
+            rtype, _, _, rdlen = struct.unpack_from("!HHIH", msg, pos)
+            pos += 10
+            if name not in names:
+                names.append(name)
+            if rtype == 1 and rdlen == 4:
+                addrs.append(_ip(msg[pos: pos + 4]))
+            elif rtype == 5:
+                alias, _ = _dns_name(msg, pos)
+                if alias not in names:
+                    names.append(alias)
+            pos += rdlen
+    except struct.error:
+        pass
+    return (",".join(names) or None), (",".join(addrs) or None)
+
+
+def parse_client_hello_sni(payload: bytes) -> str | None:
+    """Server name of a TLS ClientHello carried in one TCP segment, or None."""
+    try:
+        if len(payload) < 43 or payload[0] != 0x16 or payload[5] != 0x01:
+            return None
+        pos = 9 + 2 + 32
+        pos += 1 + payload[pos]
+        pos += 2 + struct.unpack_from("!H", payload, pos)[0]
+        pos += 1 + payload[pos]
+        end = pos + 2 + struct.unpack_from("!H", payload, pos)[0]
+        pos += 2
+        while pos + 4 <= min(end, len(payload)):
+            etype, elen = struct.unpack_from("!HH", payload, pos)
+            if etype == 0 and elen >= 5:
+                nlen = struct.unpack_from("!H", payload, pos + 7)[0]
+                return payload[pos + 9: pos + 9 + nlen].decode("ascii", "replace")
+            pos += 4 + elen
+    except (IndexError, struct.error):
+        return None
+    return None
+
+
+_NAMES_SCHEMA = pa.schema(
+    [("capture_id", pa.string()), ("frame_no", pa.int64()), ("tls_hostname", pa.string()),
+     ("dns_hostname", pa.string()), ("dns_ip", pa.string())]
+)
+
+
+def _decode_names(batches):
+    for batch in batches:
+        rows = []
+        cols = [batch.column(c).to_pylist() for c in ("capture_id", "frame_no", "ip_proto", "payload")]
+        for cap, no, proto, payload in zip(*cols):
+            payload = payload or b""
+            if proto == 17:
+                names, addrs = parse_dns(payload)
+                rows.append((cap, no, None, names, addrs))
+            else:
+                rows.append((cap, no, parse_client_hello_sni(payload), None, None))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), _NAMES_SCHEMA.types)],
+                                             schema=_NAMES_SCHEMA)
+
+
+def extract_hostnames(pkts: DataFrame, dns_port: int = 53) -> DataFrame:
+    """Captured packets with ``tls_hostname``, ``dns_hostname`` and ``dns_ip`` decoded from payloads.
+
+    Only DNS messages and TCP segments that start a TLS handshake are
+    decoded (selected natively first); every other packet gets nulls.
+    """
+    first = F.substring("payload", 1, 1) == F.unhex(F.lit("16"))
+    dns = (F.col("ip_proto") == 17) & ((F.col("src_port") == dns_port) | (F.col("dst_port") == dns_port))
+    candidates = pkts.filter(dns | ((F.col("ip_proto") == 6) & first)).select(
+        "capture_id", "frame_no", "ip_proto", "payload"
+    )
+    names = candidates.mapInArrow(
+        _decode_names,
+        "capture_id string, frame_no long, tls_hostname string, dns_hostname string, dns_ip string",
+    )
+    return pkts.join(names, ["capture_id", "frame_no"], "left")
+
+
+def captures_to_packets(spark: SparkSession, path: str) -> DataFrame:
+    """Binary captures in the layout of the stored packet table (TCP and UDP only)."""
+    pk = extract_hostnames(ingest_captures(spark, path)).filter(F.col("ip_proto").isin(6, 17))
+    return pk.select(
+        "capture_id",
+        (F.col("ts_ns") / F.lit(1e9)).alias("ts"),
+        F.col("src_ip").alias("sIP"), F.col("src_port").alias("sPort"),
+        F.col("dst_ip").alias("dIP"), F.col("dst_port").alias("dPort"),
+        "ip_len", F.col("ip_hdr_len").cast("tinyint").alias("ip_hdr_len"),
+        F.col("ip_proto").cast("smallint").alias("ip_proto"),
+        F.col("tcp_flags").cast("smallint").alias("tcp_flags"), "tcp_seq", "tcp_ack",
+        F.col("tcp_hdr_len").cast("tinyint").alias("tcp_hdr_len"), "tcp_rwnd",
+        F.lit(None).cast("tinyint").alias("tcp_retransmission"), "udp_len",
+        "tls_hostname", "dns_hostname", "dns_ip",
+    )

@@ -143,3 +143,42 @@ def test_wlan_ingest_and_probe_matching(spark):
         assert resp.ra == "02:11:22:33:44:aa"
     matched = {(r.capture_id, r.frame_no): r.first_response_frame for r in match_probes(w).collect()}
     assert matched == {("raw.pcap", 2): 3, ("radiotap.pcap", 2): 3}
+
+
+def _dns_response(qname, cname, addrs):
+    def name(n):
+        return b"".join(bytes([len(p)]) + p.encode() for p in n.split(".")) + b"\x00"
+
+    msg = struct.pack("!HHHHHH", 7, 0x8180, 1, 1 + len(addrs), 0, 0) + name(qname) + struct.pack("!HH", 1, 1)
+    msg += b"\xc0\x0c" + struct.pack("!HHIH", 5, 1, 60, len(name(cname))) + name(cname)
+    for a in addrs:
+        msg += name(cname) + struct.pack("!HHIH", 1, 1, 60, 4) + bytes(map(int, a.split(".")))
+    return msg
+
+
+def _client_hello(host):
+    sni = struct.pack("!HBH", len(host) + 3, 0, len(host)) + host.encode()
+    ext = struct.pack("!HH", 0, len(sni)) + sni
+    body = b"\x03\x03" + b"\x00" * 32 + b"\x00" + struct.pack("!H", 2) + b"\x13\x01" + b"\x01\x00"
+    body += struct.pack("!H", len(ext)) + ext
+    hs = b"\x01" + len(body).to_bytes(3, "big") + body
+    return b"\x16\x03\x01" + struct.pack("!H", len(hs)) + hs
+
+
+def test_hostnames_from_payloads(spark):
+    from flowlens.sources.captures import captures_to_packets
+
+    frames = [
+        (_ether(_ipv4("192.168.1.1", "192.168.1.10", 17, _udp(53, 40000, _dns_response(
+            "video.example.test", "edge1.cdn.example.test", ["203.0.113.50", "203.0.113.51"])))), None),
+        (_ether(_ipv4("192.168.1.10", "203.0.113.50", 6, _tcp(50000, 443, 1, 1, 0x018, _client_hello("video.example.test")))), None),
+        (_ether(_ipv4("192.168.1.10", "203.0.113.50", 6, _tcp(50000, 443, 1, 1, 0x010))), None),
+    ]
+    folder = tempfile.mkdtemp(prefix="names-")
+    with open(os.path.join(folder, "names.pcap"), "wb") as f:
+        f.write(_pcap(frames))
+    rows = sorted(captures_to_packets(spark, folder).collect(), key=lambda r: r.ts)
+    assert rows[0].dns_hostname == "video.example.test,edge1.cdn.example.test"
+    assert rows[0].dns_ip == "203.0.113.50,203.0.113.51"
+    assert rows[1].tls_hostname == "video.example.test" and rows[1].dns_hostname is None
+    assert rows[2].tls_hostname is None and rows[2].ip_proto == 6
