@@ -305,3 +305,30 @@ def metric_series(qos: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in QOS_METRICS])
         ).alias("m"),
     ).select(*KEY_OUT, "window_no", "m.metric", "m.value")
+
+
+def handshake_rtt(pkts: DataFrame) -> DataFrame:
+    """Passive RTT from the three-way handshake of every TCP conversation that has one.
+
+    ``server_rtt_us`` is the first downstream SYN-ACK minus the first upstream
+    SYN; ``client_rtt_us`` is the first upstream packet acknowledging the
+    SYN-ACK (ACK bit set, ACK number = SYN-ACK sequence + 1) minus the
+    SYN-ACK.  Later copies of SYN or SYN-ACK are retransmissions and ignored.
+    """
+    tp = tcp_packets(pkts)
+    syn, synack = flag_is("tcp_flags", 2) & F.col("is_up"), flag_is("tcp_flags", 18) & ~F.col("is_up")
+    first = tp.groupBy("k").agg(
+        F.min(F.when(syn, F.col("t"))).alias("syn_us"),
+        F.min_by(F.col("t"), F.when(synack, F.struct("t", "tcp_seq"))).alias("synack_us"),
+        F.min_by(F.col("tcp_seq"), F.when(synack, F.struct("t", "tcp_seq"))).alias("_synack_seq"),
+    ).filter(F.col("syn_us").isNotNull() & F.col("synack_us").isNotNull())
+    acks = tp.filter(F.col("is_up") & (F.col("tcp_flags").bitwiseAND(16) != 0)).select("k", "t", "tcp_ack")
+    done = acks.join(first.select("k", "synack_us", "_synack_seq"), "k").filter(
+        (F.col("tcp_ack") == F.pmod(F.col("_synack_seq") + 1, F.lit(TWO_32))) & (F.col("t") >= F.col("synack_us"))
+    ).groupBy("k").agg(F.min("t").alias("ack_us"))
+    out = first.join(done, "k", "left").withColumn("_key", F.col("k"))
+    return out.select(
+        *[F.col(f"_key.{c}").alias(c) for c in KEY_OUT], "syn_us", "synack_us", "ack_us",
+        (F.col("synack_us") - F.col("syn_us")).alias("server_rtt_us"),
+        (F.col("ack_us") - F.col("synack_us")).alias("client_rtt_us"),
+    )

@@ -61,6 +61,11 @@ def tcp_duplicate_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _qos(spark, data_dir).select(*_WINDOW_KEY, "dup_acks_up", "dup_acks_down")
 
 
+def tcp_handshake_rtt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Server-side and client-side RTT from the handshake of every TCP conversation."""
+    return Q.handshake_rtt(read_table(spark, data_dir, PACKETS))
+
+
 def qos_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-format numbered metric series for charting."""
     return Q.metric_series(_qos(spark, data_dir))
@@ -179,3 +184,27 @@ QOS_METRIC_SERIES_SQL = _CHAIN + f""" SELECT {_KEYS}, metric, value FROM q
 RTT_CDF_SQL = _CHAIN + """, c AS (SELECT rtt_ms, count(*) AS count FROM q WHERE rtt_ms IS NOT NULL GROUP BY ALL)
   SELECT rtt_ms, count, CAST(sum(count) OVER (ORDER BY rtt_ms) AS DOUBLE) / sum(count) OVER () AS share FROM c"""
 
+
+# Reference query: handshake RTT per TCP conversation.
+TCP_HANDSHAKE_RTT_SQL = f"""
+WITH p AS ({oriented_packets(where='ip_proto = 6')}),
+f AS (
+  SELECT capture_id, client_ip, client_port, server_ip, server_port,
+    min(t) FILTER (WHERE is_up AND tcp_flags = 2) AS syn_us,
+    min(t) FILTER (WHERE NOT is_up AND tcp_flags = 18) AS synack_us,
+    arg_min(tcp_seq, (t, tcp_seq)) FILTER (WHERE NOT is_up AND tcp_flags = 18) AS sseq
+  FROM p GROUP BY ALL
+), g AS (SELECT * FROM f WHERE syn_us IS NOT NULL AND synack_us IS NOT NULL),
+a AS (
+  SELECT g.capture_id, g.client_ip, g.client_port, g.server_ip, g.server_port, min(p.t) AS ack_us
+  FROM g JOIN p ON p.capture_id = g.capture_id AND p.client_ip = g.client_ip
+    AND p.client_port IS NOT DISTINCT FROM g.client_port AND p.server_ip = g.server_ip
+    AND p.server_port IS NOT DISTINCT FROM g.server_port
+  WHERE p.is_up AND (p.tcp_flags & 16) <> 0 AND p.tcp_ack = (g.sseq + 1) % 4294967296 AND p.t >= g.synack_us
+  GROUP BY ALL
+)
+SELECT g.capture_id, g.client_ip, g.client_port, g.server_ip, g.server_port, syn_us, synack_us, ack_us,
+  synack_us - syn_us AS server_rtt_us, ack_us - synack_us AS client_rtt_us
+FROM g LEFT JOIN a ON a.capture_id = g.capture_id AND a.client_ip = g.client_ip
+  AND a.client_port IS NOT DISTINCT FROM g.client_port AND a.server_ip = g.server_ip
+  AND a.server_port IS NOT DISTINCT FROM g.server_port"""
