@@ -52,9 +52,10 @@ def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     """
     spark = df.sparkSession
     kept = shared(df)
-    if reliable and (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if reliable and folder:
         if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+            spark.sparkContext.setCheckpointDir(folder)
         return kept.checkpoint(eager=True)
     kept.count()
     return kept

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew handling, no web UI.
@@ -28,9 +30,14 @@ def build_session(master: str | None = None, app: str = "flowlens", conf: dict |
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and lineage-cutting tables, from ``spark.checkpoint.dir``.
 
-    The cluster names this folder; jobs never fall back to a machine-local one.
+    The cluster names this folder.  Only a local-mode session, where every
+    executor runs on this machine, gets a new temporary folder when none is
+    set; on a cluster a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowlens-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
