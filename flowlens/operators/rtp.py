@@ -5,8 +5,9 @@ timestamps and sequence numbers wrap, so both are unwrapped per stream in
 arrival order (two-level scan) before anything is ordered by them.  A
 *frame* is a stream plus an unwrapped RTP timestamp.  Frame-level windows
 (frame rate, clock span, jitter) run on the frame table, which is already
-reduced to one row per media frame, so they use per-stream windows: a
-stream is bounded by the length of a call.
+reduced to one row per media frame; frame numbering and transit changes
+use per-stream windows on that table, while the one-second frame windows
+are split by second so that no task holds a whole stream.
 """
 
 from __future__ import annotations
@@ -86,14 +87,49 @@ def rtp_frames(rows: DataFrame) -> DataFrame:
 
 
 def frame_windows(frames: DataFrame) -> DataFrame:
-    """Per frame: ``fps`` and ``span`` over frames of its stream ending in the second up to its end."""
-    w = Window.partitionBy(*STREAM_KEY).orderBy("end_us").rangeBetween(-SECOND_US, 0)
-    return frames.withColumns(
+    """Per frame: ``fps`` and ``span`` over frames of its stream ending in the second up to its end.
+
+    Frames ending in ``[e - 1 s, e]`` lie in the one-second bucket of ``e`` or
+    the bucket before.  The part in the own bucket is a running window
+    inside ``(stream, bucket)``; the part in the previous bucket is read by a
+    query row placed at ``e - 1 s`` in that bucket, from a descending window
+    over its frames.  No window spans a whole stream.
+    """
+    second = F.floor(F.col("end_us") / F.lit(SECOND_US)).cast("long")
+    f = frames.withColumn("_b", second)
+    own = Window.partitionBy(*STREAM_KEY, "_b").orderBy("end_us").rangeBetween(Window.unboundedPreceding, 0)
+    f = f.withColumns(
         {
-            "fps": F.count(F.lit(1)).over(w),
-            "span": F.max("rtp_ts_unwrapped").over(w) - F.min("rtp_ts_unwrapped").over(w),
+            "_n1": F.count(F.lit(1)).over(own),
+            "_hi1": F.max("rtp_ts_unwrapped").over(own),
+            "_lo1": F.min("rtp_ts_unwrapped").over(own),
         }
     )
+    probes = frames.select(
+        *STREAM_KEY, (second - 1).alias("_b"), (F.col("end_us") - SECOND_US).alias("_v"), F.lit(1).alias("_q"),
+        F.col("frame_no").alias("_for"), F.lit(None).cast("long").alias("rtp_ts_unwrapped"),
+    )
+    points = frames.select(
+        *STREAM_KEY, second.alias("_b"), F.col("end_us").alias("_v"), F.lit(0).alias("_q"),
+        F.lit(None).cast("long").alias("_for"), "rtp_ts_unwrapped",
+    )
+    desc = Window.partitionBy(*STREAM_KEY, "_b").orderBy(F.desc("_v"), F.asc("_q")).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    earlier = points.unionByName(probes).withColumns(
+        {
+            "_n2": F.count("rtp_ts_unwrapped").over(desc),
+            "_hi2": F.max("rtp_ts_unwrapped").over(desc),
+            "_lo2": F.min("rtp_ts_unwrapped").over(desc),
+        }
+    ).filter(F.col("_q") == 1).select(*STREAM_KEY, F.col("_for").alias("frame_no"), "_n2", "_hi2", "_lo2")
+    key = F.struct(*STREAM_KEY)
+    out = f.withColumn("_k", key).join(earlier.withColumn("_k", key).drop(*STREAM_KEY), ["_k", "frame_no"], "left")
+    hi = F.greatest(F.col("_hi1"), F.col("_hi2"))
+    lo = F.least(F.col("_lo1"), F.col("_lo2"))
+    return out.withColumns(
+        {"fps": F.col("_n1") + F.coalesce(F.col("_n2"), F.lit(0)), "span": hi - lo}
+    ).drop("_k", "_b", "_n1", "_hi1", "_lo1", "_n2", "_hi2", "_lo2")
 
 
 def nearest_clock(value: Column) -> Column:

@@ -67,3 +67,27 @@ def test_unwrap_scan_equals_sequential_model(spark, width):
     df = spark.createDataFrame(rows, "k string, t long, x long")
     got = unwrap_scan(df, ["k"], [F.col("t")], time_bucket("t", width), "x", 1 << 16, "u")
     assert {(r.k, r.t): r.u for r in got.collect()} == model
+
+
+def test_split_frame_windows_equal_whole_stream_window(spark):
+    from flowlens.operators.rtp import frame_windows
+    from flowlens.sources.rtp import STREAM_KEY
+
+    rnd = random.Random(11)
+    rows = []
+    for ssrc in ("0xa", "0xb"):
+        end = 0
+        for n in range(1, 400):
+            end += rnd.choice([0, 1, 250_000, 333_333, 1_000_000, 999_999, 1_000_001, 2_000_000])
+            rows.append(("cap", "10.0.0.1", 1, "10.0.0.2", 2, ssrc, n, end, rnd.randrange(0, 10**6)))
+    frames = spark.createDataFrame(
+        rows, "capture_id string, src_ip string, src_port long, dst_ip string, dst_port long, ssrc string, "
+        "frame_no long, end_us long, rtp_ts_unwrapped long",
+    )
+    w = Window.partitionBy(*STREAM_KEY).orderBy("end_us").rangeBetween(-1_000_000, 0)
+    want = frames.withColumns(
+        {"fps": F.count(F.lit(1)).over(w), "span": F.max("rtp_ts_unwrapped").over(w) - F.min("rtp_ts_unwrapped").over(w)}
+    )
+    cols = ["ssrc", "frame_no", "fps", "span"]
+    got = frame_windows(frames)
+    assert Counter(map(tuple, got.select(*cols).collect())) == Counter(map(tuple, want.select(*cols).collect()))
