@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same_rows
-from flowlens.plans import ingest, rtp, streams, video
+from flowlens.plans import ingest, streams, video
 from flowlens.streaming import aggregates, chunks, export, media
 
 
 def _split(src: str, parts: int) -> tuple[str, str]:
-    """Copy a table into ``parts`` files of consecutive rows; return the folder and a first-half folder."""
+    """Copy a table into ``parts`` files of consecutive rows; return the folder and the file names in order."""
     table = pq.read_table(src)
     folder = tempfile.mkdtemp(prefix="arrive-")
     step = -(-table.num_rows // parts)
@@ -40,6 +40,7 @@ def work():
 
 
 def _staged(src, parts=4):
+    """Split ``src`` into files and give an empty landing folder where they arrive one by one."""
     _, names = _split(src, parts)
     landing = tempfile.mkdtemp(prefix="landing-")
     return names, landing
@@ -96,4 +97,3 @@ def test_rtp_quality_stream_revises_to_batch_result(spark, sf_dir, work):
     _arrive(names, landing, 3)
     media.rtp_quality_stream(spark, landing, work, files_per_batch=1)
     assert_same_rows(media.current_quality(spark, work), sf_dir, streams.STREAM_RTP_QUALITY_SQL)
-    assert rtp.RTP_BASE_SQL
