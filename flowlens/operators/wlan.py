@@ -82,39 +82,55 @@ def top_endpoints(wlan: DataFrame, k: int = 4) -> DataFrame:
     return ranked.select("capture_id", "rank", "station", "frames", "bytes")
 
 
+def _first_response(req: DataFrame, resp: DataFrame, keys: list[str], within_ns: int) -> DataFrame:
+    """Smallest response frame number in ``(t, t + within_ns]`` per request, keyed by ``keys``.
+
+    A response in range lies in the request's ``within_ns`` bucket or the
+    next one.  The own-bucket part is a descending window over requests and
+    responses of that bucket (responses strictly later); the next-bucket part
+    is a query row at ``t + within_ns`` in the next bucket (responses at or
+    before it).  Windows never span more than one bucket of one key.
+    """
+    bucket = F.floor(F.col("ts_ns") / F.lit(within_ns)).cast("long")
+    r = resp.select(*keys, "ts_ns", F.col("frame_no").alias("_resp"), F.lit(1).alias("_kind"))
+    q_own = req.select(*keys, "ts_ns", F.lit(None).cast("long").alias("_resp"), F.lit(0).alias("_kind"),
+                       F.col("frame_no").alias("_for"))
+    q_next = req.select(*keys, (F.col("ts_ns") + within_ns).alias("ts_ns"), F.lit(None).cast("long").alias("_resp"),
+                        F.lit(2).alias("_kind"), F.col("frame_no").alias("_for"))
+    r = r.withColumn("_for", F.lit(None).cast("long"))
+    rows = r.unionByName(q_own).unionByName(q_next).withColumn("_b", bucket)
+    own = Window.partitionBy(*keys, "_b").orderBy(F.desc("ts_ns"), F.asc("_kind")).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    nxt = Window.partitionBy(*keys, "_b").orderBy(F.asc("ts_ns"), F.asc("_kind")).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    own_rows = rows.filter(F.col("_kind") != 2).withColumn("_m", F.min("_resp").over(own)).filter(F.col("_kind") == 0)
+    next_rows = rows.filter(F.col("_kind") != 0).withColumn("_m", F.min("_resp").over(nxt)).filter(F.col("_kind") == 2)
+    both = own_rows.select("capture_id", "_for", "_m").unionByName(next_rows.select("capture_id", "_for", "_m"))
+    return both.groupBy("capture_id", F.col("_for").alias("frame_no")).agg(F.min("_m").alias("first_response_frame"))
+
+
 def match_probes(wlan: DataFrame, within_ns: int = PROBE_WINDOW_NS) -> DataFrame:
     """Each probe request with whether a matching response followed, and the first such response frame.
 
     A response matches when it is addressed to the requester, arrives
     strictly after the request and at most ``within_ns`` later, and carries
-    the requested SSID (any SSID for a wildcard request).  The search is a
-    range-framed window over requests and responses sorted by time, keyed
-    by capture and requester (and SSID for named requests): no pairs are
-    formed.
+    the requested SSID (any SSID for a wildcard request).  Named requests
+    are keyed by capture, requester and SSID, wildcard ones by capture and
+    requester; no request-response pairs are formed.
     """
     w = normalized(wlan)
-    req = w.filter(_is(0, PROBE_REQUEST)).select(
-        "capture_id", "frame_no", "ts_ns", "ta", "ssid", F.col("ta").alias("mac"), F.lit(True).alias("_req")
-    )
+    req = w.filter(_is(0, PROBE_REQUEST)).select("capture_id", "frame_no", "ts_ns", "ta", "ssid",
+                                                 F.col("ta").alias("mac"))
     resp = w.filter(_is(0, PROBE_RESPONSE) & F.col("ra").isNotNull()).select(
-        "capture_id", "frame_no", "ts_ns", F.lit(None).cast("string").alias("ta"), "ssid",
-        F.col("ra").alias("mac"), F.lit(False).alias("_req"),
+        "capture_id", "frame_no", "ts_ns", "ssid", F.col("ra").alias("mac")
     )
     wildcard = F.col("ssid").isNull() | (F.col("ssid") == "")
-
-    def frame(keys):
-        return Window.partitionBy(*keys).orderBy("ts_ns").rangeBetween(1, within_ns)
-
-    resp_frame = F.when(~F.col("_req"), F.col("frame_no"))
-
-    named = req.filter(~wildcard).unionByName(resp).withColumn(
-        "first_response_frame", F.min(resp_frame).over(frame(["capture_id", "mac", "ssid"]))
-    ).filter(F.col("_req"))
-    wild = req.filter(wildcard).unionByName(resp.withColumn("ssid", F.lit(None).cast("string"))).withColumn(
-        "first_response_frame", F.min(resp_frame).over(frame(["capture_id", "mac"]))
-    ).filter(F.col("_req"))
-    wild = wild.drop("ssid").join(req.filter(wildcard).select("capture_id", "frame_no", "ssid"), ["capture_id", "frame_no"])
-    out = named.unionByName(wild)
+    named = _first_response(req.filter(~wildcard), resp, ["capture_id", "mac", "ssid"], within_ns)
+    wild = _first_response(req.filter(wildcard), resp, ["capture_id", "mac"], within_ns)
+    found = named.unionByName(wild)
+    out = req.join(found, ["capture_id", "frame_no"], "left")
     return out.select(
         "capture_id", "frame_no", "ta", "ssid",
         F.col("first_response_frame").isNotNull().alias("answered"), "first_response_frame",

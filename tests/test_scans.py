@@ -91,3 +91,34 @@ def test_split_frame_windows_equal_whole_stream_window(spark):
     cols = ["ssrc", "frame_no", "fps", "span"]
     got = frame_windows(frames)
     assert Counter(map(tuple, got.select(*cols).collect())) == Counter(map(tuple, want.select(*cols).collect()))
+
+
+def test_probe_matching_equals_brute_force(spark):
+    from flowlens.operators.wlan import match_probes
+
+    # Made-up 802.11 probe traffic between two stations and one access point.
+    rnd = random.Random(3)
+    stations = ["02:00:00:00:00:01", "02:00:00:00:00:02"]
+    ssids = ["", "net-a", "net-b"]
+    rows, frame_no, t = [], 0, 0
+    for _ in range(300):
+        frame_no += 1
+        t += rnd.choice([0, 1, 5_000_000_000, 9_999_999_999, 10_000_000_000, 10_000_000_001, 3_000_000_000])
+        sta, ssid = rnd.choice(stations), rnd.choice(ssids)
+        if rnd.random() < 0.5:
+            rows.append(("cap", frame_no, t, 100, 0, 4, "ff:ff:ff:ff:ff:ff", sta, None, None, None, ssid))
+        else:
+            rows.append(("cap", frame_no, t, 100, 0, 5, sta, "aa:00:00:00:00:01", None, None, None, ssid or "net-a"))
+    wlan = spark.createDataFrame(
+        rows, "capture_id string, frame_no long, ts_ns long, frame_len int, fc_type int, fc_subtype int, "
+        "ra string, ta string, da string, sa string, bssid string, ssid string",
+    )
+    want = {}
+    for r in rows:
+        if r[5] != 4:
+            continue
+        hits = [s[1] for s in rows if s[5] == 5 and s[6] == r[7] and r[2] < s[2] <= r[2] + 10_000_000_000
+                and (r[11] == "" or s[11] == r[11])]
+        want[r[1]] = min(hits) if hits else None
+    got = {x.frame_no: x.first_response_frame for x in match_probes(wlan).collect()}
+    assert got == want
