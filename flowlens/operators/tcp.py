@@ -61,18 +61,22 @@ _WINDOW_SCHEMA = pa.schema(
     [
         ("capture_id", pa.string()), ("ip_proto", pa.int32()), ("client_ip", pa.string()),
         ("client_port", pa.int32()), ("server_ip", pa.string()), ("server_port", pa.int32()),
-        ("window_no", pa.int64()), ("start_us", pa.int64()), ("next_start_us", pa.int64()),
+        ("burst_us", pa.int64()), ("window_no", pa.int64()), ("start_us", pa.int64()),
+        ("next_start_us", pa.int64()),
     ]
 )
 
 
+_PASS_KEY = CONV_KEY + ["burst_us"]
+
+
 def _key_changes(batch: pa.RecordBatch) -> np.ndarray:
-    """Row positions where the conversation key differs from the row before."""
+    """Row positions where the conversation or burst differs from the row before."""
     n = batch.num_rows
     changed = np.zeros(n, dtype=bool)
     if n < 2:
         return np.flatnonzero(changed)
-    for c in CONV_KEY:
+    for c in _PASS_KEY:
         col = batch.column(c)
         a, b = col.slice(1), col.slice(0, n - 1)
         diff = pc.fill_null(pc.not_equal(a, b), False)
@@ -105,7 +109,7 @@ def _starts_pass(width: int):
             cuts = _key_changes(batch)
             lows = np.concatenate(([0], cuts))
             highs = np.concatenate((cuts, [n]))
-            key_cols = [batch.column(c) for c in CONV_KEY]
+            key_cols = [batch.column(c) for c in _PASS_KEY]
             for lo, hi in zip(lows, highs):
                 seg = times[lo:hi]
                 key = tuple(col[int(lo)].as_py() for col in key_cols)
@@ -130,18 +134,55 @@ def _starts_pass(width: int):
     return run
 
 
+def burst_starts(tp: DataFrame, width: int = WIDTH_US, bucket_us: int = 10_000_000) -> DataFrame:
+    """Packets with ``burst_us``: the start of their burst, a run of packets less than ``width`` apart.
+
+    After a gap of at least ``width`` the next packet always opens a new
+    window, whatever came before, so bursts can be cut into windows
+    independently.
+    """
+    d = tp.select(*CONV_KEY, "t")
+    bucket = time_bucket("t", bucket_us)
+    gaps = ordered_scan(d, CONV_KEY, [F.col("t")], bucket, prev_last={"_prev": F.col("t")})
+    gaps = gaps.withColumn("_new", F.col("_prev").isNull() | (F.col("t") - F.col("_prev") >= width))
+    opened = F.when(F.col("_new"), F.col("t"))
+    bursts = ordered_scan(
+        gaps, CONV_KEY, [F.col("t"), F.col("_new").desc()], bucket, prev_last={"_open": opened}
+    )
+    return bursts.select(*CONV_KEY, "t", F.coalesce(opened, F.col("_open")).alias("burst_us"))
+
+
 def window_starts(tp: DataFrame, width: int = WIDTH_US) -> DataFrame:
     """One row per anchored window: conversation key, ``window_no`` from 1, ``start_us`` and ``next_start_us``.
 
-    Conversations are spread over the session's shuffle partitions (an
-    explicit count, so adaptive coalescing cannot fold the pass into a few
-    tasks).  The window table is small (one row per window) and read by
-    several branches, so it is computed once and checkpointed.
+    Each burst is cut into windows by one ordered pass over its packet times
+    (``mapInArrow``, bounded memory), spread over the session's shuffle
+    partitions (an explicit count, so adaptive coalescing cannot fold the
+    pass into a few tasks).  Window numbers are then made global per
+    conversation from a small table of window counts per burst.  The window
+    table is read by several branches, so it is computed once and
+    checkpointed.
     """
     parts = int(tp.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tp.select(*CONV_KEY, "t").repartition(parts, *CONV_KEY).sortWithinPartitions(*CONV_KEY, "t")
-    schema = _KEY_SCHEMA + ", window_no long, start_us long, next_start_us long"
-    starts = ordered.mapInArrow(_starts_pass(width), schema)
+    timed = burst_starts(tp, width)
+    ordered = timed.repartition(parts, *CONV_KEY, "burst_us").sortWithinPartitions(*_PASS_KEY, "t")
+    schema = _KEY_SCHEMA + ", burst_us long, window_no long, start_us long, next_start_us long"
+    local = ordered.mapInArrow(_starts_pass(width), schema)
+    per_burst = local.groupBy(*_PASS_KEY).agg(F.max("window_no").alias("_n"))
+    in_conv = Window.partitionBy(*CONV_KEY).orderBy("burst_us")
+    per_burst = per_burst.select(
+        *_PASS_KEY,
+        F.coalesce(F.sum("_n").over(in_conv.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.lead("burst_us").over(in_conv).alias("_next_burst"),
+    )
+    key = F.struct(*_PASS_KEY)
+    joined = local.withColumn("_bk", key).join(per_burst.withColumn("_bk", key).drop(*_PASS_KEY), "_bk")
+    starts = joined.select(
+        *CONV_KEY,
+        (F.col("window_no") + F.col("_off")).alias("window_no"),
+        "start_us",
+        F.coalesce(F.col("next_start_us"), F.col("_next_burst")).alias("next_start_us"),
+    )
     return materialize(starts.withColumn("k", F.struct(*CONV_KEY)), reliable=True)
 
 
