@@ -75,7 +75,7 @@ u AS (
   FROM d
 )"""
 
-# Reference query: marked shares per capture.
+# Same result in DuckDB SQL: marked shares per capture.
 RETRANSMISSION_RATE_SQL = f"""
 WITH p AS (SELECT capture_id, count(*) AS packets, count(tcp_retransmission) AS marked FROM packets WHERE ip_proto = 6 GROUP BY ALL),
 s AS (
@@ -88,20 +88,20 @@ SELECT p.capture_id, packets, marked, CASE WHEN packets > 0 THEN marked / packet
   CASE WHEN segments > 0 THEN marked_segments / segments END AS segment_ratio
 FROM p LEFT JOIN s USING (capture_id)"""
 
-# Reference query: packets per sequence number.
+# Same result in DuckDB SQL: packets per sequence number.
 SEQUENCE_REPEATS_SQL = f"""
 SELECT {_FLOW}, tcp_seq, count(*) AS packets, count(tcp_retransmission) AS marked
 FROM packets WHERE ip_proto = 6 GROUP BY ALL"""
 
-# Reference query: collapsed data segments.
+# Same result in DuckDB SQL: collapsed data segments.
 COLLAPSE_SEGMENTS_SQL = _SEGMENTS
 
-# Reference query: estimated drop times.
+# Same result in DuckDB SQL: estimated drop times.
 DROP_TIMING_SQL = _DROPS + f" SELECT {_FLOW}, tcp_seq, drop_us FROM d"
 
-# Reference query: drop ordinals and gaps.
+# Same result in DuckDB SQL: drop ordinals and gaps.
 DROP_GAPS_SQL = _DROPS + " SELECT * FROM g"
 
-# Reference query: distribution of drop gaps.
+# Same result in DuckDB SQL: distribution of drop gaps.
 DROP_GAP_CDF_SQL = _DROPS + """, c AS (SELECT gap_us, count(*) AS count FROM g WHERE gap_us IS NOT NULL GROUP BY ALL)
 SELECT gap_us, count, CAST(sum(count) OVER (ORDER BY gap_us) AS DOUBLE) / sum(count) OVER () AS share FROM c"""

@@ -105,7 +105,7 @@ def _i(c: str, t: str = "INTEGER") -> str:
     return _INT.format(c=c, t=t)
 
 
-# Reference query: typed TCP and UDP packets of the raw export.
+# Same result in DuckDB SQL: typed TCP and UDP packets of the raw export.
 EXPORT_TO_PACKETS_SQL = f"""
 SELECT capture_file AS capture_id, {_TS_NS} AS ts_ns, trim(sIP) AS src_ip,
   CASE WHEN trim(ip_proto) = '6' THEN {_i('tcp_sPort')} ELSE {_i('udp_sPort')} END AS src_port,
@@ -130,7 +130,7 @@ _BAD = " OR ".join(
     ]
 )
 
-# Reference query: quarantined export rows with their reason.
+# Same result in DuckDB SQL: quarantined export rows with their reason.
 EXPORT_QUARANTINE_SQL = f"""
 SELECT capture_file, ts, reason FROM (
   SELECT capture_file, ts,
@@ -142,14 +142,14 @@ SELECT capture_file, ts, reason FROM (
   FROM field_export
 ) WHERE reason IS NOT NULL"""
 
-# Reference query: frames and bytes per export file.
+# Same result in DuckDB SQL: frames and bytes per export file.
 EXPORT_CAPTURE_TOTALS_SQL = f"""
 SELECT capture_file, count(*) AS frames, count(ip_proto) AS ip_frames,
   CAST(coalesce(sum({_i('ip_len', 'BIGINT')}), 0) AS BIGINT) AS ip_bytes,
   count(*) FILTER (WHERE trim(ip_proto) IN ('6', '17')) AS tcp_udp_frames
 FROM field_export WHERE coalesce(trim(ip_proto) <> 'ip_proto', true) GROUP BY ALL"""
 
-# Reference query: protocol layers with subtotals.
+# Same result in DuckDB SQL: protocol layers with subtotals.
 PROTOCOL_HIERARCHY_SQL = f"""
 WITH f AS (
   SELECT CASE WHEN ip_proto IS NOT NULL THEN 'ipv4' ELSE 'non_ip' END AS network,
@@ -170,7 +170,7 @@ _COLS = [
     "tcp_ack", "tcp_hdr_len", "tcp_rwnd", "tcp_retransmission", "udp_len", "tls_hostname", "dns_hostname", "dns_ip",
 ]
 
-# Reference query: tab-joined packet lines.
+# Same result in DuckDB SQL: tab-joined packet lines.
 PACKETS_TSV_EXPORT_SQL = (
     "SELECT capture_id, concat_ws(chr(9), "
     + ", ".join(
@@ -179,7 +179,7 @@ PACKETS_TSV_EXPORT_SQL = (
     + ") AS line FROM packets"
 )
 
-# Reference query: canonical RTP packets.
+# Same result in DuckDB SQL: canonical RTP packets.
 RTP_EXPORT_INGEST_SQL = f"""
 SELECT capture_id, CAST(round(pkt_timestamp * 1000000) AS BIGINT) AS ts_us, src_ip, CAST(src_port AS INTEGER) AS src_port,
   dst_ip, CAST(dst_port AS INTEGER) AS dst_port, CAST(udp_len AS INTEGER) AS udp_len, rtp_seq_num AS rtp_seq,
@@ -204,7 +204,7 @@ _DOUBLE = (
     "THEN TRY_CAST(trim({c}) AS DOUBLE) END"
 )
 
-# Reference query: typed flow records.
+# Same result in DuckDB SQL: typed flow records.
 NETFLOW_INGEST_SQL = f"""
 SELECT {_flow_ts('date_first_seen', 'time_first_seen')} AS first_seen,
   {_flow_ts('date_last_seen', 'time_last_seen')} AS last_seen,
@@ -218,7 +218,7 @@ SELECT {_flow_ts('date_first_seen', 'time_first_seen')} AS first_seen,
   trim(flags) AS flags, {_i('input_if')} AS input_if, {_i('output_if')} AS output_if
 FROM flow_records"""
 
-# Reference query: typed player telemetry.
+# Same result in DuckDB SQL: typed player telemetry.
 PLAYER_STATS_INGEST_SQL = f"""
 SELECT session, {_DOUBLE.format(c='timestamp')} AS ts, {_DOUBLE.format(c='buffer_health')} AS buffer_health,
   {_DOUBLE.format(c='playback_progress')} AS playback_progress, viewport_frames, current_optimal_res, state,
@@ -227,7 +227,7 @@ SELECT session, {_DOUBLE.format(c='timestamp')} AS ts, {_DOUBLE.format(c='buffer
        THEN trim(substr(current_optimal_res, strpos(current_optimal_res, ' / ') + 3)) END AS optimal_res
 FROM player_stats"""
 
-# Reference query: the union of both packet tables by meaning.
+# Same result in DuckDB SQL: the union of both packet tables by meaning.
 MERGE_CAPTURES_SQL = """
 SELECT 'packets' AS source, capture_id, CAST(round(ts * 1000000) AS BIGINT) AS ts_us, sIP AS src_ip,
   CAST(sPort AS INTEGER) AS src_port, dIP AS dst_ip, CAST(dPort AS INTEGER) AS dst_port,

@@ -77,14 +77,14 @@ _BINDINGS = """
   WHERE dns_hostname IS NOT NULL AND dns_ip IS NOT NULL AND trim(a) <> '' AND trim(n) <> '' AND trim(n) <> '<Root>'
 """
 
-# Reference query: DNS bindings with first time.
+# Same result in DuckDB SQL: DNS bindings with first time.
 DNS_BINDINGS_SQL = f"SELECT capture_id, address, name, min(ts) AS first_ts FROM ({_BINDINGS}) GROUP BY ALL"
 
 _RESOLVE = f"""
   SELECT capture_id, address, list_sort(list(DISTINCT name)) AS names FROM ({_BINDINGS}) GROUP BY ALL
 """
 
-# Reference query: sorted names per answered address.
+# Same result in DuckDB SQL: sorted names per answered address.
 RESOLVE_IPS_SQL = f"SELECT capture_id, address, names, CAST(len(names) AS INTEGER) AS name_count FROM ({_RESOLVE})"
 
 _SNI = f"""
@@ -93,7 +93,7 @@ _SNI = f"""
   FROM ({oriented_packets(where='tls_hostname IS NOT NULL')}) GROUP BY {CONV}
 """
 
-# Reference query: TLS server name per conversation.
+# Same result in DuckDB SQL: TLS server name per conversation.
 SNI_BINDINGS_SQL = _SNI
 
 _FLOWS = f"""
@@ -107,10 +107,10 @@ _FLOWS = f"""
   LEFT JOIN ({_RESOLVE}) r ON c.capture_id = r.capture_id AND c.server_ip = r.address
 """
 
-# Reference query: labelled conversations.
+# Same result in DuckDB SQL: labelled conversations.
 FLOW_HOSTNAMES_SQL = _FLOWS
 
-# Reference query: top fifteen labels by conversations and by bytes.
+# Same result in DuckDB SQL: top fifteen labels by conversations and by bytes.
 HOSTNAME_POPULARITY_SQL = f"""
 WITH a AS (SELECT label, count(*) AS flows, CAST(sum(bytes) AS BIGINT) AS bytes FROM ({_FLOWS}) WHERE label IS NOT NULL GROUP BY ALL)
 SELECT * FROM (
@@ -121,7 +121,7 @@ SELECT * FROM (
   SELECT 'bytes' AS measure, CAST(row_number() OVER (ORDER BY bytes DESC, label) AS INTEGER) AS rank, label, flows, bytes FROM a
 ) WHERE rank <= 15"""
 
-# Reference query: DNS answers matching 'vidcdn' or 203.0.113.50.
+# Same result in DuckDB SQL: DNS answers matching 'vidcdn' or 203.0.113.50.
 SEARCH_DNS_SQL = """
 SELECT capture_id, dns_hostname, dns_ip, mn AS match_name, ma AS match_address, count(*) AS hits
 FROM (
@@ -130,18 +130,18 @@ FROM (
   FROM packets WHERE dns_hostname IS NOT NULL
 ) WHERE mn OR ma GROUP BY ALL"""
 
-# Reference query: packets whose server name contains 'vidcdn'.
+# Same result in DuckDB SQL: packets whose server name contains 'vidcdn'.
 SEARCH_SNI_SQL = """
 SELECT capture_id, ts, sIP, sPort, dIP, dPort, CAST(ip_proto AS INTEGER) AS ip_proto, tls_hostname
 FROM packets WHERE contains(tls_hostname, 'vidcdn')"""
 
-# Reference query: distinct name values with row counts.
+# Same result in DuckDB SQL: distinct name values with row counts.
 DISTINCT_NAMES_SQL = """
 SELECT 'dns_hostname' AS field, dns_hostname AS value, count(*) AS rows FROM packets GROUP BY ALL
 UNION ALL SELECT 'dns_ip', dns_ip, count(*) FROM packets GROUP BY ALL
 UNION ALL SELECT 'tls_hostname', tls_hostname, count(*) FROM packets GROUP BY ALL"""
 
-# Reference query: longest-prefix match of every packet address.
+# Same result in DuckDB SQL: longest-prefix match of every packet address.
 LABEL_NETWORKS_SQL = f"""
 WITH a AS (
   SELECT DISTINCT address, {ipv4_value('address')} AS v
@@ -157,7 +157,7 @@ WITH a AS (
 SELECT a.address, best[1] AS network, best[2] AS prefix_len, best[3] AS asn, best[4] AS owner
 FROM a LEFT JOIN m USING (address) WHERE a.v IS NOT NULL"""
 
-# Reference query: traffic to and from the video servers per host.
+# Same result in DuckDB SQL: traffic to and from the video servers per host.
 PEER_TRAFFIC_SQL = f"""
 WITH s AS (
   SELECT DISTINCT capture_id, address AS server FROM ({_BINDINGS}) WHERE lower(name) LIKE '%.vidcdn.example'

@@ -64,18 +64,18 @@ _ENDS = f"""
   SELECT trim(dst_ip), {_BYTES} FROM flow_records WHERE NOT starts_with(trim(dst_ip), '10.8.')
 """
 
-# Reference query: top fifteen external addresses by records.
+# Same result in DuckDB SQL: top fifteen external addresses by records.
 EXTERNAL_IPS_BY_FLOWS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY flows DESC, address) AS INTEGER) AS rank, address, flows
 FROM (SELECT address, count(*) AS flows FROM ({_ENDS}) GROUP BY ALL) ORDER BY flows DESC, address LIMIT 15"""
 
-# Reference query: top fifteen external addresses by bytes.
+# Same result in DuckDB SQL: top fifteen external addresses by bytes.
 EXTERNAL_IPS_BY_VOLUME_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY bytes DESC, address) AS INTEGER) AS rank, address, bytes
 FROM (SELECT address, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes FROM ({_ENDS}) GROUP BY ALL)
 ORDER BY bytes DESC, address LIMIT 15"""
 
-# Reference query: top fifteen well-known ports by records and by bytes.
+# Same result in DuckDB SQL: top fifteen well-known ports by records and by bytes.
 PORT_POPULARITY_SQL = f"""
 WITH r AS (SELECT upper(trim(protocol)) AS protocol, {_PORT.format(c='src_port')} AS sp, {_PORT.format(c='dst_port')} AS dp,
                   {_BYTES} AS bytes FROM flow_records),
@@ -89,7 +89,7 @@ UNION ALL
 SELECT * FROM (SELECT 'bytes' AS measure, CAST(row_number() OVER (ORDER BY bytes DESC, protocol, port) AS INTEGER) AS rank,
                       protocol, port, flows, bytes FROM a) WHERE rank <= 15"""
 
-# Reference query: top fifteen autonomous systems by records and by bytes.
+# Same result in DuckDB SQL: top fifteen autonomous systems by records and by bytes.
 AS_POPULARITY_SQL = f"""
 WITH e AS ({_ENDS}),
 pa AS (SELECT address, count(*) AS flows, sum(bytes) AS bytes FROM e GROUP BY ALL),
@@ -110,7 +110,7 @@ UNION ALL
 SELECT * FROM (SELECT 'bytes' AS measure, CAST(row_number() OVER (ORDER BY bytes DESC, asn) AS INTEGER) AS rank,
                       asn, owner, flows, bytes FROM a) WHERE rank <= 15"""
 
-# Reference query: addresses as integers and back.
+# Same result in DuckDB SQL: addresses as integers and back.
 ADDRESS_INTEGERS_SQL = f"""
 WITH a AS (SELECT DISTINCT address FROM (SELECT trim(src_ip) AS address FROM flow_records
                                          UNION ALL SELECT trim(dst_ip) FROM flow_records) WHERE address IS NOT NULL),

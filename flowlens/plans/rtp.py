@@ -191,39 +191,39 @@ ic AS (
   FROM ic
 )"""
 
-# Reference query: streams with packets and bytes.
+# Same result in DuckDB SQL: streams with packets and bytes.
 RTP_STREAMS_SQL = RTP_BASE_SQL + f"""
 SELECT {_S}, count(*) AS num_pkts, CAST(sum(udp_len) AS BIGINT) AS total_bytes,
   count(*) OVER (PARTITION BY capture_id, src_ip, src_port, dst_ip, dst_port) AS streams_in_direction
 FROM r GROUP BY {_S}"""
 
-# Reference query: distinct flow and payload-type pairs.
+# Same result in DuckDB SQL: distinct flow and payload-type pairs.
 RTP_PAYLOAD_TYPES_SQL = """
 SELECT capture_id, src_ip, src_port, dst_ip, dst_port, rtp_payload_type, count(*) AS rows
 FROM rtp_packets WHERE rtp_payload_type IS NOT NULL GROUP BY ALL"""
 
-# Reference query: frames per stream.
+# Same result in DuckDB SQL: frames per stream.
 FRAMES_PER_STREAM_SQL = RTP_BASE_SQL + f" SELECT {_S}, count(DISTINCT rtp_timestamp) AS frames FROM r GROUP BY ALL"
 
-# Reference query: media frames.
+# Same result in DuckDB SQL: media frames.
 RTP_FRAMES_SQL = RTP_BASE_SQL + f""" SELECT {_S}, frame_no, rtp_ts, rtp_ts_unwrapped, start_us, end_us, packets, frame_size FROM fn"""
 
-# Reference query: frame rate at each frame end.
+# Same result in DuckDB SQL: frame rate at each frame end.
 FRAME_RATE_SQL = RTP_BASE_SQL + f" SELECT {_S}, frame_no, end_us, fps FROM fw"
 
-# Reference query: one-second clock span at each frame end.
+# Same result in DuckDB SQL: one-second clock span at each frame end.
 RTP_CLOCK_SPAN_SQL = RTP_BASE_SQL + f" SELECT {_S}, frame_no, end_us, span FROM fw"
 
-# Reference query: clock rate inference.
+# Same result in DuckDB SQL: clock rate inference.
 INFER_CLOCK_RATE_SQL = RTP_BASE_SQL + f" SELECT {_S}, frames, median_span, mean_span, clock_hz FROM icc"
 
-# Reference query: transit deltas.
+# Same result in DuckDB SQL: transit deltas.
 TRANSIT_DELTAS_SQL = RTP_BASE_SQL + f" SELECT {_S}, frame_no, clock_hz, transit_s, delta_s FROM tdd"
 
-# Reference query: running jitter.
+# Same result in DuckDB SQL: running jitter.
 FRAME_JITTER_SQL = RTP_BASE_SQL + f" SELECT {_S}, frame_no, delta_s, jitter_s FROM jj"
 
-# Reference query: payload bytes per media second.
+# Same result in DuckDB SQL: payload bytes per media second.
 MEDIA_BYTES_PER_SECOND_SQL = RTP_BASE_SQL + f""", mb AS (
   SELECT {_S}, CAST(floor((ts_u - min(ts_u) OVER (PARTITION BY {_S})) / ck.clock_hz) AS BIGINT) AS media_second,
     udp_len - 20 - CASE WHEN coalesce(rtp_ext_flag, false) THEN 4 * (1 + coalesce(rtp_ext_len, 0)) ELSE 0 END
@@ -233,18 +233,18 @@ MEDIA_BYTES_PER_SECOND_SQL = RTP_BASE_SQL + f""", mb AS (
 SELECT {_S}, media_second, CAST(sum(payload) AS BIGINT) AS bytes, count(*) OVER (PARTITION BY {_S}) AS seconds
 FROM mb GROUP BY {_S}, media_second"""
 
-# Reference query: audio or video per stream.
+# Same result in DuckDB SQL: audio or video per stream.
 CLASSIFY_MEDIA_SQL = RTP_BASE_SQL + f""" SELECT {_S}, count(*) AS frames, avg(frame_size) AS mean_frame_size,
   CASE WHEN avg(frame_size) >= 400 THEN 'video' ELSE 'audio' END AS media FROM fn GROUP BY ALL"""
 
-# Reference query: marker-bit frame numbers.
+# Same result in DuckDB SQL: marker-bit frame numbers.
 MARKER_FRAMES_SQL = RTP_BASE_SQL + f""", mk AS (SELECT DISTINCT {_S}, seq_u FROM u WHERE rtp_marker)
 SELECT {_S}, rtp_seq_num, CAST(seq_u AS BIGINT) AS seq_u,
   (SELECT count(*) FROM mk WHERE mk.capture_id = u.capture_id AND mk.src_ip = u.src_ip AND mk.src_port = u.src_port
      AND mk.dst_ip = u.dst_ip AND mk.dst_port = u.dst_port AND mk.ssrc = u.ssrc AND mk.seq_u < u.seq_u) AS frame_no
 FROM u"""
 
-# Reference query: per-stream quality report.
+# Same result in DuckDB SQL: per-stream quality report.
 RTP_STREAM_QUALITY_SQL = RTP_BASE_SQL + f"""
 SELECT p.capture_id, p.src_ip, p.src_port, p.dst_ip, p.dst_port, p.ssrc, p.packets, m.frames,
   CASE WHEN m.mfs >= 400 THEN 'video' ELSE 'audio' END AS media, icc.clock_hz, m.mean_fps,
@@ -256,7 +256,7 @@ JOIN icc USING ({_S})
 LEFT JOIN (SELECT {_S}, arg_max(jitter_s, frame_no) * 1000.0 AS final_jitter_ms, max(jitter_s) * 1000.0 AS max_jitter_ms
            FROM jj GROUP BY ALL) j USING ({_S})"""
 
-# Reference query: header-extension profile.
+# Same result in DuckDB SQL: header-extension profile.
 RTP_EXTENSION_PROFILE_SQL = """
 WITH e AS (
   SELECT capture_id, src_ip, src_port, dst_ip, dst_port, CAST(round(pkt_timestamp * 1000000) AS BIGINT) AS t,

@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference queries the tests compare against.
+"""DuckDB SQL fragments shared by the DuckDB queries the tests compare against.
 
-The reference queries state each result in plain SQL over the same stored
+The DuckDB queries state each result in plain SQL over the same stored
 tables, registered as views under their table names.
 """
 

@@ -55,18 +55,18 @@ def stream_rtp_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return media.current_quality(spark, work)
 
 
-# Reference query: the streamed packet table equals the batch conversion.
+# Same result in DuckDB SQL: the streamed packet table equals the batch conversion.
 STREAM_EXPORT_TO_PACKETS_SQL = ingest.EXPORT_TO_PACKETS_SQL
 
-# Reference query: packets and bytes per capture and second.
+# Same result in DuckDB SQL: packets and bytes per capture and second.
 STREAM_PACKET_RATES_SQL = """
 SELECT capture_id, CAST(floor(ts) AS BIGINT) AS second, count(*) AS packets, CAST(sum(ip_len) AS BIGINT) AS bytes
 FROM packets GROUP BY ALL"""
 
-# Reference query: the streamed chunks equal the batch chunks.
+# Same result in DuckDB SQL: the streamed chunks equal the batch chunks.
 STREAM_VIDEO_CHUNKS_SQL = video.VIDEO_CHUNKS_SQL
 
-# Reference query: flows and bytes per hour and external address.
+# Same result in DuckDB SQL: flows and bytes per hour and external address.
 STREAM_EXTERNAL_VOLUME_SQL = """
 WITH r AS (
   SELECT CASE WHEN regexp_full_match(trim(date_first_seen), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -86,7 +86,7 @@ WITH r AS (
 SELECT date_trunc('hour', first_seen) AS hour, address, count(*) AS flows, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
 FROM e WHERE first_seen IS NOT NULL GROUP BY ALL"""
 
-# Reference query: frame rate joined with jitter per stream and frame.
+# Same result in DuckDB SQL: frame rate joined with jitter per stream and frame.
 STREAM_RTP_QUALITY_SQL = rtp.RTP_BASE_SQL + """
 SELECT jj.capture_id, jj.src_ip, jj.src_port, jj.dst_ip, jj.dst_port, jj.ssrc, jj.frame_no, fw.fps, jj.jitter_s
 FROM jj JOIN fw USING (capture_id, src_ip, src_port, dst_ip, dst_port, ssrc, frame_no)"""

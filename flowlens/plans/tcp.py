@@ -155,24 +155,24 @@ n AS (
 
 _KEYS = "capture_id, client_ip, client_port, server_ip, server_port, window_no"
 
-# Reference query: anchored windows.
+# Same result in DuckDB SQL: anchored windows.
 ANCHORED_WINDOWS_SQL = _CHAIN + f" SELECT {_KEYS}, start_us, next_start_us, packets, bytes, is_complete FROM q"
-# Reference query: all ten metrics per window.
+# Same result in DuckDB SQL: all ten metrics per window.
 TCP_QOS_WINDOWS_SQL = _CHAIN + f""" SELECT {_KEYS}, start_us, is_complete, rwnd_up, rwnd_down, size_up, size_down,
   goodput_up, goodput_down, rtt_ms, retransmissions, dup_acks_up, dup_acks_down FROM q"""
-# Reference query: receive window means.
+# Same result in DuckDB SQL: receive window means.
 TCP_RECEIVE_WINDOW_SQL = _CHAIN + f" SELECT {_KEYS}, rwnd_up, rwnd_down FROM q"
-# Reference query: segment length means.
+# Same result in DuckDB SQL: segment length means.
 TCP_PACKET_SIZE_SQL = _CHAIN + f" SELECT {_KEYS}, size_up, size_down FROM q"
-# Reference query: goodput.
+# Same result in DuckDB SQL: goodput.
 TCP_GOODPUT_SQL = _CHAIN + f" SELECT {_KEYS}, goodput_up, goodput_down FROM q"
-# Reference query: RTT means.
+# Same result in DuckDB SQL: RTT means.
 TCP_RTT_SQL = _CHAIN + f" SELECT {_KEYS}, rtt_ms, samples FROM q"
-# Reference query: retransmissions.
+# Same result in DuckDB SQL: retransmissions.
 TCP_RETRANSMISSIONS_SQL = _CHAIN + f" SELECT {_KEYS}, retransmissions FROM q"
-# Reference query: duplicate ACK values.
+# Same result in DuckDB SQL: duplicate ACK values.
 TCP_DUPLICATE_ACKS_SQL = _CHAIN + f" SELECT {_KEYS}, dup_acks_up, dup_acks_down FROM q"
-# Reference query: long metric series.
+# Same result in DuckDB SQL: long metric series.
 QOS_METRIC_SERIES_SQL = _CHAIN + f""" SELECT {_KEYS}, metric, value FROM q
   UNPIVOT INCLUDE NULLS (value FOR metric IN (
     CAST(rwnd_up AS DOUBLE) AS rwnd_up, CAST(rwnd_down AS DOUBLE) AS rwnd_down, CAST(size_up AS DOUBLE) AS size_up,
@@ -180,12 +180,12 @@ QOS_METRIC_SERIES_SQL = _CHAIN + f""" SELECT {_KEYS}, metric, value FROM q
     CAST(goodput_down AS DOUBLE) AS goodput_down, CAST(rtt_ms AS DOUBLE) AS rtt_ms,
     CAST(retransmissions AS DOUBLE) AS retransmissions, CAST(dup_acks_up AS DOUBLE) AS dup_acks_up,
     CAST(dup_acks_down AS DOUBLE) AS dup_acks_down))"""
-# Reference query: RTT distribution.
+# Same result in DuckDB SQL: RTT distribution.
 RTT_CDF_SQL = _CHAIN + """, c AS (SELECT rtt_ms, count(*) AS count FROM q WHERE rtt_ms IS NOT NULL GROUP BY ALL)
   SELECT rtt_ms, count, CAST(sum(count) OVER (ORDER BY rtt_ms) AS DOUBLE) / sum(count) OVER () AS share FROM c"""
 
 
-# Reference query: handshake RTT per TCP conversation.
+# Same result in DuckDB SQL: handshake RTT per TCP conversation.
 TCP_HANDSHAKE_RTT_SQL = f"""
 WITH p AS ({oriented_packets(where='ip_proto = 6')}),
 f AS (

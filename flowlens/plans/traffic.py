@@ -112,13 +112,13 @@ def capture_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _ORIENTED = oriented_packets()
 
-# Reference query: bytes and packets per directed flow.
+# Same result in DuckDB SQL: bytes and packets per directed flow.
 FLOW_SUMMARY_SQL = """
 SELECT capture_id, sIP, sPort, dIP, dPort, CAST(ip_proto AS INTEGER) AS ip_proto, count(*) AS packets,
        CAST(sum(ip_len) AS BIGINT) AS bytes, min(ts) AS first_ts, max(ts) AS last_ts
 FROM packets GROUP BY ALL"""
 
-# Reference query: per-conversation volume each way, start and duration.
+# Same result in DuckDB SQL: per-conversation volume each way, start and duration.
 CONVERSATION_SUMMARY_SQL = f"""
 SELECT capture_id, proto AS ip_proto, client_ip, client_port, server_ip, server_port,
   count(*) FILTER (WHERE is_up) AS packets_up,
@@ -128,7 +128,7 @@ SELECT capture_id, proto AS ip_proto, client_ip, client_port, server_ip, server_
   min(ts) AS start_ts, (max(t) - min(t)) / 1000000.0 AS duration_s
 FROM ({_ORIENTED}) GROUP BY {CONV}"""
 
-# Reference query: per-address traffic sent and received.
+# Same result in DuckDB SQL: per-address traffic sent and received.
 ENDPOINT_STATS_SQL = """
 WITH e AS (
   SELECT capture_id, sIP AS address, 1 AS s, ip_len FROM packets
@@ -150,12 +150,12 @@ SELECT * FROM (
 ) WHERE rank <= 7"""
 
 
-# Reference query: seven largest senders per capture.
+# Same result in DuckDB SQL: seven largest senders per capture.
 TOP_SOURCES_SQL = _top_talkers_sql("sIP")
-# Reference query: seven largest receivers per capture.
+# Same result in DuckDB SQL: seven largest receivers per capture.
 TOP_DESTINATIONS_SQL = _top_talkers_sql("dIP")
 
-# Reference query: seven largest flows per host pair.
+# Same result in DuckDB SQL: seven largest flows per host pair.
 TOP_FLOWS_SQL = """
 SELECT * FROM (
   SELECT capture_id, sIP, dIP,
@@ -166,7 +166,7 @@ SELECT * FROM (
                CAST(sum(ip_len) AS BIGINT) AS bytes, count(*) AS packets FROM packets GROUP BY ALL)
 ) WHERE rank <= 7"""
 
-# Reference query: main client per capture and its busiest and quietest server.
+# Same result in DuckDB SQL: main client per capture and its busiest and quietest server.
 CLIENT_SERVERS_SQL = """
 WITH pairs AS (SELECT capture_id, sIP, dIP, CAST(sum(ip_len) AS BIGINT) AS bytes FROM packets GROUP BY ALL),
 recv AS (SELECT capture_id, dIP, CAST(sum(bytes) AS BIGINT) AS client_bytes FROM pairs GROUP BY ALL),
@@ -185,7 +185,7 @@ FROM client c"""
 
 _TCP_ORIENTED = oriented_packets(where="ip_proto = 6")
 
-# Reference query: teardown kind per TCP conversation.
+# Same result in DuckDB SQL: teardown kind per TCP conversation.
 CONNECTION_TEARDOWN_SQL = f"""
 SELECT capture_id, client_ip, client_port, server_ip, server_port,
   CASE WHEN count(*) FILTER (WHERE tcp_flags & 4 <> 0) > 0 THEN 'reset'
@@ -195,7 +195,7 @@ SELECT capture_id, client_ip, client_port, server_ip, server_port,
   count(*) FILTER (WHERE tcp_flags & 1 <> 0) AS fin_packets
 FROM ({_TCP_ORIENTED}) GROUP BY {CONV}"""
 
-# Reference query: flag pattern counts per TCP conversation.
+# Same result in DuckDB SQL: flag pattern counts per TCP conversation.
 TCP_FLAG_MIX_SQL = f"""
 SELECT capture_id, proto AS ip_proto, client_ip, client_port, server_ip, server_port,
   count(*) FILTER (WHERE tcp_flags = 2) AS syn, count(*) FILTER (WHERE tcp_flags = 18) AS syn_ack,
@@ -204,7 +204,7 @@ SELECT capture_id, proto AS ip_proto, client_ip, client_port, server_ip, server_
   count(*) FILTER (WHERE tcp_flags & 4 <> 0) AS rst, count(*) FILTER (WHERE tcp_flags & 32 <> 0) AS urg
 FROM ({_TCP_ORIENTED}) GROUP BY {CONV}"""
 
-# Reference query: last upstream ACK per client and server, relative to the capture start.
+# Same result in DuckDB SQL: last upstream ACK per client and server, relative to the capture start.
 FINAL_ACK_SQL = f"""
 WITH o AS (SELECT capture_id, min(CAST(round(ts * 1000000) AS BIGINT)) AS origin FROM packets GROUP BY ALL)
 SELECT a.capture_id, client_ip, server_ip, (max(t) - min(origin)) / 1000000.0 AS last_ack_s
@@ -212,12 +212,12 @@ FROM ({_TCP_ORIENTED}) a JOIN o USING (capture_id)
 WHERE is_up AND tcp_flags & 16 <> 0
 GROUP BY ALL"""
 
-# Reference query: capture-relative time of every packet.
+# Same result in DuckDB SQL: capture-relative time of every packet.
 REBASE_CLOCK_SQL = """
 SELECT capture_id, sIP, dIP, ip_len, t, (t - min(t) OVER (PARTITION BY capture_id)) / 1000000.0 AS rel_s
 FROM (SELECT *, CAST(round(ts * 1000000) AS BIGINT) AS t FROM packets)"""
 
-# Reference query: packets and bytes per second bin, empty bins included.
+# Same result in DuckDB SQL: packets and bytes per second bin, empty bins included.
 PACKETS_PER_SECOND_SQL = """
 WITH p AS (
   SELECT capture_id, ip_len,
@@ -228,7 +228,7 @@ b AS (SELECT capture_id, unnest(range(0, mx + 1)) AS bin FROM (SELECT capture_id
 SELECT b.capture_id, b.bin, coalesce(c.packets, 0) AS packets, coalesce(c.bytes, 0) AS bytes
 FROM b LEFT JOIN c USING (capture_id, bin)"""
 
-# Reference query: 100-bin histogram of IP lengths per capture.
+# Same result in DuckDB SQL: 100-bin histogram of IP lengths per capture.
 PACKET_SIZE_HISTOGRAM_SQL = """
 WITH b AS (SELECT capture_id, min(ip_len) AS lo, max(ip_len) AS hi, (max(ip_len) - min(ip_len)) / 100.0 AS w
            FROM packets GROUP BY ALL),
@@ -240,12 +240,12 @@ c AS (
 SELECT g.capture_id, g.bin, lo + (g.bin - 1) * w AS lower, lo + g.bin * w AS upper, coalesce(c.n, 0) AS count
 FROM g LEFT JOIN c USING (capture_id, bin)"""
 
-# Reference query: DNS packets by protocol 17 and port 53.
+# Same result in DuckDB SQL: DNS packets by protocol 17 and port 53.
 DNS_TRAFFIC_SQL = """
 SELECT capture_id, ts, sIP, sPort, dIP, dPort, ip_len, dns_hostname, dns_ip, sPort = 53 AS is_response
 FROM packets WHERE ip_proto = 17 AND (sPort = 53 OR dPort = 53)"""
 
-# Reference query: running bytes of each directed flow.
+# Same result in DuckDB SQL: running bytes of each directed flow.
 RUNNING_BYTES_SQL = """
 SELECT capture_id, sIP, sPort, dIP, dPort, ip_proto,
   row_number() OVER w AS position, t, ip_len, CAST(sum(ip_len) OVER w AS BIGINT) AS cum_bytes
@@ -254,7 +254,7 @@ WINDOW w AS (PARTITION BY capture_id, sIP, sPort, dIP, dPort, ip_proto
              ORDER BY t, tcp_seq NULLS FIRST, tcp_ack NULLS FIRST, ip_len NULLS FIRST
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
-# Reference query: position of every packet in its conversation.
+# Same result in DuckDB SQL: position of every packet in its conversation.
 INDEX_PACKETS_SQL = """
 WITH p AS (
   SELECT *, CAST(ip_proto AS INTEGER) AS proto,
@@ -267,7 +267,7 @@ SELECT capture_id, proto AS ip_proto, least(a, b) AS end_a, greatest(a, b) AS en
   CAST(round(ts * 1000000) AS BIGINT) AS ts_us, ip_len
 FROM p"""
 
-# Reference query: 20-packet pieces per capture.
+# Same result in DuckDB SQL: 20-packet pieces per capture.
 SEGMENT_PACKETS_SQL = """
 WITH n AS (
   SELECT capture_id, ip_len, CAST(round(ts * 1000000) AS BIGINT) AS t,
@@ -279,7 +279,7 @@ SELECT capture_id, CAST((num - 1) // 20 AS BIGINT) AS piece, count(*) AS packets
   arg_min(t, num) AS first_ts_us, arg_max(t, num) AS last_ts_us, CAST(sum(ip_len) AS BIGINT) AS bytes
 FROM n GROUP BY ALL"""
 
-# Reference query: per-capture overview.
+# Same result in DuckDB SQL: per-capture overview.
 CAPTURE_OVERVIEW_SQL = """
 WITH h AS (
   SELECT capture_id, count(DISTINCT host) AS hosts FROM (

@@ -69,7 +69,7 @@ WITH r AS (
   FROM n WHERE packets > 0 AND size >= 80000
 )"""
 
-# Reference query: every kept video chunk, per conversation, in DuckDB SQL.
+# Same result in DuckDB SQL: every kept video chunk, per conversation, in DuckDB SQL.
 VIDEO_CHUNKS_SQL = (
     _CHUNK_ROWS
     + """
@@ -79,7 +79,7 @@ SELECT capture_id, proto AS ip_proto, client_ip, client_port, server_ip, server_
 FROM k"""
 )
 
-# Reference query: gaps between consecutive responses of each kept chunk.
+# Same result in DuckDB SQL: gaps between consecutive responses of each kept chunk.
 CHUNK_INTERARRIVALS_SQL = (
     _CHUNK_ROWS
     + f""", g AS (
@@ -93,7 +93,7 @@ FROM k JOIN g USING ({CONV}, req_idx)
 GROUP BY ALL"""
 )
 
-# Reference query: distribution of the four chunk metrics.
+# Same result in DuckDB SQL: distribution of the four chunk metrics.
 CHUNK_METRIC_CDF_SQL = (
     _CHUNK_ROWS
     + """, m AS (
@@ -108,7 +108,7 @@ SELECT metric, value, count,
 FROM c"""
 )
 
-# Reference query: first sighting of each distinct player state.
+# Same result in DuckDB SQL: first sighting of each distinct player state.
 PLAYER_STATES_SQL = """
 WITH s AS (
   SELECT session, viewport_frames, current_optimal_res, state,

@@ -70,7 +70,7 @@ _N = """
   FROM wlan_frames
 """
 
-# Reference query: frame type mix.
+# Same result in DuckDB SQL: frame type mix.
 WLAN_FRAME_MIX_SQL = """
 SELECT capture_id, fc_type,
   CASE fc_type WHEN 0 THEN 'management' WHEN 1 THEN 'control' WHEN 2 THEN 'data' ELSE 'other' END AS name,
@@ -78,18 +78,18 @@ SELECT capture_id, fc_type,
 FROM wlan_frames JOIN (SELECT capture_id, count(*) AS t FROM wlan_frames GROUP BY ALL) USING (capture_id)
 GROUP BY capture_id, fc_type"""
 
-# Reference query: probe counts.
+# Same result in DuckDB SQL: probe counts.
 WLAN_PROBE_COUNTS_SQL = f"""
 SELECT capture_id, CASE WHEN fc_subtype = 4 THEN 'request' ELSE 'response' END AS kind, ta, ra, count(*) AS frames
 FROM ({_N}) WHERE fc_type = 0 AND fc_subtype IN (4, 5) GROUP BY ALL"""
 
-# Reference query: network names.
+# Same result in DuckDB SQL: network names.
 WLAN_SSIDS_SQL = f"""
 SELECT capture_id, ssid, count(*) AS frames, count(DISTINCT bssid) AS bssids,
   count(*) OVER (PARTITION BY capture_id) AS ssid_count
 FROM ({_N}) WHERE ssid IS NOT NULL AND ssid <> '' GROUP BY capture_id, ssid"""
 
-# Reference query: relayed frames.
+# Same result in DuckDB SQL: relayed frames.
 WLAN_RELAYED_SQL = f"""
 SELECT capture_id, count(*) AS frames,
   count(*) FILTER (WHERE ra IS NOT NULL AND da IS NOT NULL AND ra <> da) AS relayed,
@@ -97,7 +97,7 @@ SELECT capture_id, count(*) AS frames,
                    AND ra <> 'ff:ff:ff:ff:ff:ff' AND da <> 'ff:ff:ff:ff:ff:ff') AS relayed_unicast
 FROM ({_N}) GROUP BY ALL"""
 
-# Reference query: four busiest stations.
+# Same result in DuckDB SQL: four busiest stations.
 WLAN_TOP_ENDPOINTS_SQL = f"""
 WITH e AS (SELECT capture_id, sa AS station, frame_len FROM ({_N}) UNION ALL SELECT capture_id, da, frame_len FROM ({_N})),
 a AS (SELECT capture_id, station, count(*) AS frames, CAST(sum(frame_len) AS BIGINT) AS bytes FROM e
@@ -116,11 +116,11 @@ m AS (
   GROUP BY ALL
 )"""
 
-# Reference query: answered and unanswered probe requests.
+# Same result in DuckDB SQL: answered and unanswered probe requests.
 MATCH_PROBES_SQL = _MATCH + """
 SELECT capture_id, frame_no, ta, ssid, first_response_frame IS NOT NULL AS answered, first_response_frame FROM m"""
 
-# Reference query: vendors of transmitting stations.
+# Same result in DuckDB SQL: vendors of transmitting stations.
 LABEL_VENDORS_SQL = f"""
 WITH s AS (SELECT ta AS station, count(*) AS frames FROM ({_N}) WHERE ta IS NOT NULL GROUP BY ALL),
 v AS (SELECT replace(lower(trim(prefix)), '-', ':') AS p, min(trim(vendor)) AS vendor FROM oui_vendors GROUP BY ALL)
@@ -129,7 +129,7 @@ SELECT station, frames,
   substr(station, 2, 1) IN ('2','3','6','7','a','b','e','f') AS randomized
 FROM s LEFT JOIN v ON v.p = substr(station, 1, 8)"""
 
-# Reference query: client attachment.
+# Same result in DuckDB SQL: client attachment.
 CLIENT_ATTACHMENT_SQL = f"""
 WITH w AS ({_N}),
 seen AS (
@@ -150,7 +150,7 @@ SELECT f.capture_id, f.client, ap.access_point, gw.gateway, bs.ssid, f.data_fram
 FROM f LEFT JOIN ap USING (capture_id, client) LEFT JOIN gw USING (capture_id, client)
 LEFT JOIN bs ON bs.capture_id = f.capture_id AND bs.ap = ap.access_point"""
 
-# Reference query: capture report.
+# Same result in DuckDB SQL: capture report.
 WLAN_CAPTURE_REPORT_SQL = _MATCH + """
 SELECT w.capture_id, count(*) AS frames, count(*) FILTER (WHERE fc_type = 0) AS management,
   count(*) FILTER (WHERE fc_type = 1) AS control, count(*) FILTER (WHERE fc_type = 2) AS data,

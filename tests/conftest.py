@@ -66,7 +66,7 @@ def odd_dir(data_root):
 
 
 def duck_rows(data_dir: str, sql: str):
-    """Run reference SQL over the stored tables of ``data_dir``; return column names and rows."""
+    """Run DuckDB SQL over the stored tables of ``data_dir``; return column names and rows."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -115,7 +115,7 @@ def _close(a, b, rel):
 
 
 def assert_same_rows(df, data_dir: str, sql: str, rel: float = 1e-9, min_rows: int = 1):
-    """The DataFrame and the reference SQL give the same multiset of rows in the same columns.
+    """The DataFrame and the DuckDB SQL give the same multiset of rows in the same columns.
 
     Non-float values must be equal; floats must agree within ``rel`` (relative or absolute).
     """
