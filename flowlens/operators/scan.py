@@ -17,7 +17,7 @@ travel as structs, so null key fields and null buckets join like values.
 
 The locally scanned rows feed both the summary and the final join.  They are
 persisted (memory, then local disk) so that chained scans compute each
-level once instead of once per reference; lost blocks are recomputed from
+level once instead of once per reader; lost blocks are recomputed from
 lineage.
 """
 

@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the test-data folder and DuckDB reference runs."""
+"""Shared fixtures: a local Spark session, the test-data folder and DuckDB runs of the same results."""
 
 from __future__ import annotations
 
