@@ -97,3 +97,29 @@ def test_rtp_quality_stream_revises_to_batch_result(spark, sf_dir, work):
     _arrive(names, landing, 3)
     media.rtp_quality_stream(spark, landing, work, files_per_batch=1)
     assert_same_rows(media.current_quality(spark, work), sf_dir, streams.STREAM_RTP_QUALITY_SQL)
+
+
+def test_video_chunk_stream_emits_closed_chunks_early(spark, work):
+    from test_worked_examples import PACKET_SCHEMA, _packet
+
+    from flowlens.operators.video import CHUNK_COLS, detect_chunks
+
+    # A made-up video conversation: one request every 10 s, each answered by 70 responses.
+    rows = []
+    for i in range(12):
+        rows.append(_packet(i * 10_000, True, 1200))
+        rows += [_packet(i * 10_000 + 5 + k, False, 1400) for k in range(70)]
+    df = spark.createDataFrame(rows, PACKET_SCHEMA)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    first = df.filter(df.ts < 1_772_000_000.0 + 60.0)
+    first.write.parquet(os.path.join(landing, "part-000"))
+    chunks.chunk_stream(spark, os.path.join(landing, "*"), work, lateness_us=15_000_000)
+    early = {tuple(r) for r in chunks.emitted_chunks(spark, work).collect()}
+    assert {r[6] for r in early} == {1, 2, 3}
+    df.subtract(first).write.parquet(os.path.join(landing, "part-001"))
+    chunks.chunk_stream(spark, os.path.join(landing, "*"), work, lateness_us=15_000_000)
+    chunks.close_all(spark, work)
+    final = [tuple(r) for r in chunks.emitted_chunks(spark, work).collect()]
+    batch = [tuple(r) for r in detect_chunks(df).select(*CHUNK_COLS).collect()]
+    assert sorted(final) == sorted(batch) and len(final) == 12
+    assert early <= set(final)
