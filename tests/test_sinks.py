@@ -60,3 +60,20 @@ def test_flow_record_csv_reader(spark, small_dir):
     assert got.count() == raw.count()
     assert len(FLOW_SCHEMA.split(",")) == 15
     assert got.filter(F.col("first_seen").isNotNull()).count() > 0
+
+
+def test_text_readers(spark):
+    from flowlens.sources.text import read_field_series, read_inferred
+
+    folder = tempfile.mkdtemp(prefix="text-")
+    table = os.path.join(folder, "table.csv")
+    with open(table, "w") as f:
+        f.write('id, label, value\n1, "a", 10\n2, "b", -3\n3, "a", 10\n')
+    got = read_inferred(spark, table)
+    assert [f.dataType.simpleString() for f in got.schema.fields] == ["int", "string", "int"]
+    assert [tuple(r) for r in got.orderBy("id").collect()] == [(1, "a", 10), (2, "b", -3), (3, "a", 10)]
+    series = os.path.join(folder, "times.txt")
+    with open(series, "w") as f:
+        f.write("frame.time_relative\n0.0\n0.5\n1.25\n")
+    got = read_field_series(spark, series, "rel_s", header=True)
+    assert got.columns == ["rel_s"] and [r.rel_s for r in got.collect()] == [0.0, 0.5, 1.25]
