@@ -19,14 +19,21 @@ from pyspark.sql import functions as F
 from flowlens.llm.common import ascii_lower, documents, saved, whole_text
 
 PARTS = 32
+LEAD = 32  # characters that splitters hold, so that sampling them stays small; equal texts start equally
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """``docs`` (with a column ``doc_id``) in content order: digest, number within the run, and whether it ends the run."""
-    content = docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).repartitionByRange("content", "part")
-    run = Window.partitionBy("content", "part").orderBy("doc_id")
+    """Rows with ``doc_id`` and ``content``, in content order, by the digest of their content.
+
+    Adds ``number``, the place within the run of equal rows, and ``more``,
+    false for the last row of a run, which has its largest ``doc_id``.
+    """
+    keys = {"part": F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)), "lead": F.substring("content", 1, LEAD)}
+    content = docs.withColumns(keys).repartitionByRange("lead", "part")
+    run = Window.partitionBy("lead", "part", "content").orderBy("doc_id")
     return content.select(
         *[c for c in docs.columns if c != "content"],
+        "part",
         F.sha2("content", 256).alias("text_sha256"),
         F.row_number().over(run).alias("number"),
         F.lead(F.lit(True), 1, False).over(run).alias("more"),
@@ -43,12 +50,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     columns are not read.
     """
     runs = saved(_runs(docs.select("doc_id", ascii_lower(whole_text()).alias("content"))))
-    groups = (
-        runs.filter(~F.col("more"))
-        .groupBy("text_sha256")
-        .agg(F.max("doc_id").alias("keep_id"), F.sum("number").cast("long").alias("group_size"))
+    group = Window.partitionBy("text_sha256")  # at most PARTS rows, one from each run
+    groups = runs.filter(~F.col("more")).select(
+        "text_sha256",
+        "part",
+        F.max("doc_id").over(group).alias("keep_id"),
+        F.sum("number").over(group).cast("long").alias("group_size"),
     )
-    return runs.join(groups, "text_sha256").select(
+    return runs.join(groups, ["text_sha256", "part"]).select(
         "doc_id",
         "keep_id",
         "group_size",
