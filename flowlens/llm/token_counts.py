@@ -32,7 +32,9 @@ class PrefixCounts:
         self.known: dict[str, int] = {}
 
     def encoded(self, texts: list[str]) -> list[int]:
-        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Token count of each text; the tokenizer's large result objects live for one part at a time."""
+        parts = (texts[i : i + 20_000] for i in range(0, len(texts), 20_000))
+        return [len(e) for p in parts for e in self.tokenizer.encode_batch_fast(p, add_special_tokens=False)]
 
     def tables(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text, the prefix lengths in code points at which its chunks end, and their token counts."""
