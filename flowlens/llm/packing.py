@@ -11,6 +11,7 @@ next island, and at the end the best packing of each block counts.
 from __future__ import annotations
 
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -26,27 +27,43 @@ CAPACITY = 2048
 END = b"\0\0\0\0"  # id 0 ends each document
 BLOCK = 16_384  # pieces packed together
 ISLANDS, EPOCHS, POPULATION, CHILDREN = 3, 2, 3, 6
-KNOWN_CHUNKS = 1_000_000  # distinct chunks whose ids a Python worker remembers
+KNOWN_WORDS = 1_000_000  # distinct words whose ids a Python worker remembers
 
 
 class TokenIds:
-    """Token ids of whole texts as little-endian unsigned 32-bit integers."""
+    """Token ids of whole texts as little-endian unsigned 32-bit integers.
+
+    The tokenizer ignores case and white space, and parts words from marks.
+    Chunks are therefore encoded without spaces and without the ``MARKS`` that
+    follow a word, ASCII ones in lower case, which leaves fewer different ones.
+    Special tokens are known by their case, so chunks with ``<|`` stay as they are.
+    """
+
+    MARKS = ".,;:!?*#$%&"
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        distinct, codes, starts = vocabulary(texts)
-        chunks = distinct.to_pylist()
-        if len(self.known) > KNOWN_CHUNKS:
+    def learn(self, words: set[str]) -> None:
+        """Encode the words that are not known yet, in parts, as the tokenizer's result objects are large."""
+        if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [c for c in chunks if c not in self.known]
+        new = [w for w in words if w not in self.known]
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(part, found))
-        values = list(map(self.known.__getitem__, chunks))
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        distinct, codes, starts = vocabulary(texts)
+        chunks = [c.strip(" ") for c in distinct.to_pylist()]
+        chunks = [c.lower() if c.isascii() and "<|" not in c else c for c in chunks]
+        words = [w if w[-1:].isalnum() else c for c, w in ((c, c.rstrip(self.MARKS)) for c in chunks)]
+        marks = [c[len(w) :] for c, w in zip(chunks, words)]
+        self.learn({*words, *marks})
+        known = self.known.__getitem__
+        values = [known(w) + known(m) for w, m in zip(words, marks)]
         return [b"".join(map(values.__getitem__, codes[a:b].tolist())) for a, b in zip(starts, starts[1:])]
 
 

@@ -20,7 +20,7 @@ from flowlens.llm.common import tokenizer_file
 def texts():
     """Random texts, rich in white space, contractions and special strings."""
     draw = random.Random(7)
-    parts = [" ", "  ", "\n", "\t", "\xa0", "'s", "'ll", "the", "aaaa", "Über", "12", "!!", "<|endoftext|>", "你好", "é", "\x1c", "<"]
+    parts = [" ", "  ", "\n", "\t", "\xa0", "'s", "'ll", "the", "aaaa", "Über", "12", "!!", "<|endoftext|>", "<|ENDOFTEXT|>", "->.", "A&#", "ΣΑΣ", "你好", "é", "\x1c", "<"]
     made = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(1500)]
     return [*made, "", " ", "a" * 5000]
 
@@ -58,7 +58,7 @@ def test_decode_restores_texts(spark, texts):
 def test_packing_is_whole_gapless_and_tight(spark, texts):
     draw = random.Random(3)
     docs = [(i, draw.choice(["hello there ", "naïve café, "]) * int(draw.expovariate(1 / 250))) for i in range(600)]
-    docs += [(1000 + i, t) for i, t in enumerate(texts[:200])]
+    docs += [(1000 + i, t) for i, t in enumerate(texts[:1200])]
     library = Tokenizer.from_file(tokenizer_file(None, packing.TOKENIZER))
     packed = packing.pack_documents(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
     pieces, bins = defaultdict(dict), defaultdict(list)
