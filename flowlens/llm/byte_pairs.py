@@ -24,7 +24,7 @@ from flowlens.llm.common import documents, tokenizer_file, vocabulary, whole_tex
 RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_CHUNKS = 1_000_000  # distinct chunks whose ids a Python worker remembers
+KNOWN_CHUNKS = 600_000  # distinct chunks whose ids a Python worker remembers
 
 
 class MergeReplay:

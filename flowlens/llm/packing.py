@@ -27,7 +27,7 @@ CAPACITY = 2048
 END = b"\0\0\0\0"  # id 0 ends each document
 BLOCK = 16_384  # pieces packed together
 ISLANDS, EPOCHS, POPULATION, CHILDREN = 3, 2, 3, 6
-KNOWN_WORDS = 1_000_000  # distinct words whose ids a Python worker remembers
+KNOWN_WORDS = 600_000  # distinct words whose ids a Python worker remembers
 
 
 class TokenIds:
@@ -49,7 +49,7 @@ class TokenIds:
         """Encode the words that are not known yet, in parts, as the tokenizer's result objects are large."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
+        new = list(words - self.known.keys())
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
@@ -59,7 +59,7 @@ class TokenIds:
         distinct, codes, starts = vocabulary(texts)
         chunks = [c.strip(" ") for c in distinct.to_pylist()]
         chunks = [c.lower() if c.isascii() and "<|" not in c else c for c in chunks]
-        words = [w if w[-1:].isalnum() else c for c, w in ((c, c.rstrip(self.MARKS)) for c in chunks)]
+        words = [w if (w := c.rstrip(self.MARKS))[-1:].isalnum() else c for c in chunks]
         marks = [c[len(w) :] for c, w in zip(chunks, words)]
         self.learn({*words, *marks})
         known = self.known.__getitem__

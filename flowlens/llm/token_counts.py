@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from flowlens.llm.common import documents, tokenizer_file, vocabulary, whole_text
 
 TOKENIZER = "byte_bpe_50k.json"
-KNOWN_CHUNKS = 1_000_000  # distinct chunks whose counts a Python worker remembers
+KNOWN_CHUNKS = 600_000  # distinct chunks whose counts a Python worker remembers
 
 
 class PrefixCounts:
