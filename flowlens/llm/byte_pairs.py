@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import documents, tokenizer_file, vocabulary, whole_text
+from flowlens.llm.common import documents, gather, joined_ids, tokenizer_file, vocabulary, whole_text
 
 RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern published with the rank files.
@@ -114,15 +114,11 @@ class MergeReplay:
         words = list(set().union(*new.values()))
         ids = dict(zip(words, self.replay(words)))
         self.known.update((c, b"".join(map(ids.__getitem__, found))) for c, found in new.items())
-        values = list(map(self.known.__getitem__, chunks))
-        return [b"".join(map(values.__getitem__, codes[a:b].tolist())) for a, b in zip(starts, starts[1:])]
+        return joined_ids(list(map(self.known.__getitem__, chunks)), codes, starts)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
-        tokens = np.frombuffer(ids, "<u4")
-        sizes = self.sizes[tokens]
-        shift = self.offsets[tokens] - (sizes.cumsum() - sizes)
-        return self.bytes[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes()
+        return gather(self.bytes, self.offsets, self.sizes, np.frombuffer(ids, "<u4")).tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -17,6 +17,9 @@ from flowlens.sources.tables import read_table
 _SPACE = r"\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
 
+BATCH_BYTES = 16 << 20
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ``documents`` table: doc_id, text, lang, source, n_chars."""
     return read_table(spark, data_dir, "documents")
@@ -40,11 +43,42 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after setting the session to hand Python at most ``BATCH_BYTES`` of texts at once.
+
+    By default a batch may hold 64 MB, which an executor has several copies of.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def tokenizer_file(folder: str | None, name: str) -> str:
     """Path of a tokenizer file; the folder defaults to the environment variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def slices(texts: pa.Array, size: int = BATCH_BYTES) -> list[pa.Array]:
+    """Consecutive parts of a batch of texts of about ``size`` bytes, which bound the memory of work on them."""
+    number = pc.binary_length(texts).to_numpy(zero_copy_only=False).cumsum() // size
+    bounds = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]
+    return [texts[a:b] for a, b in zip(bounds, bounds[1:]) if b > a]
+
+
+def gather(flat: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Join the parts ``flat[offsets[c] : offsets[c] + sizes[c]]`` of all codes in turn."""
+    lengths = sizes[codes]
+    shift = offsets[codes] - (lengths.cumsum() - lengths)
+    return flat[np.repeat(shift, lengths) + np.arange(lengths.sum())]
+
+
+def joined_ids(values: list[bytes], codes: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """Token ids of each text from the ids of its chunks, as little-endian unsigned 32-bit integers."""
+    sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
+    ids = gather(np.frombuffer(b"".join(values), "<u4"), sizes.cumsum() - sizes, sizes, codes)
+    ends = np.concatenate([[0], sizes[codes].cumsum()])[starts].tolist()
+    return [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+
+
 def vocabulary(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct chunks of a batch of texts, the number of each chunk in turn, and where each text's chunks begin.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.codepoints import SCRIPTS, lowered, points, scripts
-from flowlens.llm.common import documents, whole_text
+from flowlens.llm.common import documents, in_small_batches, whole_text
 
 DIMENSIONS = 1 << 14
 DOCS_PER_LANGUAGE = 2_000  # the model is fitted on about so many labelled documents of each language
@@ -105,7 +105,7 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
     left out.  What reaches the driver is one count for each language and
     trigram number.
     """
-    labelled = labelled.filter(F.col("lang").isNotNull())
+    labelled = in_small_batches(labelled).filter(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return LanguageModel([], np.zeros((DIMENSIONS, 0)), np.zeros((len(SCRIPTS) + 1, 0), bool))

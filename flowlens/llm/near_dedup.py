@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import documents, saved, whole_text
+from flowlens.llm.common import documents, in_small_batches, saved, whole_text
 
 SHINGLE, MAX_BITS, BLOCKS = 4, 4, 6
 UNIT = 1024  # fingerprints of a larger trie node are dealt out to several tasks
@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([simhash(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
 
-    prints = saved(docs.select("doc_id", hashed(whole_text()).alias("fp"), F.xxhash64(whole_text()).alias("text_hash")))
+    prints = saved(in_small_batches(docs).select("doc_id", hashed(whole_text()).alias("fp"), F.xxhash64(whole_text()).alias("text_hash")))
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = components(close_fingerprints(distinct.select("fp"), max_bits))
     placed = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))

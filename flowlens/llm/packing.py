@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowlens.llm.common import documents, saved, tokenizer_file, vocabulary, whole_text
+from flowlens.llm.common import documents, in_small_batches, joined_ids, saved, slices, tokenizer_file, vocabulary, whole_text
 
 TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 2048
@@ -63,8 +63,7 @@ class TokenIds:
         marks = [c[len(w) :] for c, w in zip(chunks, words)]
         self.learn({*words, *marks})
         known = self.known.__getitem__
-        values = [known(w) + known(m) for w, m in zip(words, marks)]
-        return [b"".join(map(values.__getitem__, codes[a:b].tolist())) for a, b in zip(starts, starts[1:])]
+        return joined_ids([known(w) + known(m) for w, m in zip(words, marks)], codes, starts)
 
 
 @lru_cache(maxsize=2)
@@ -80,14 +79,15 @@ def token_pieces(
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
     def pieces(texts: pa.Array) -> pa.Array:
         rows = []
-        for ids in _token_ids(tokenizer_file(tokenizer_dir, tokenizer)).encode(texts):
+        model = _token_ids(tokenizer_file(tokenizer_dir, tokenizer))
+        for ids in (i for part in slices(texts) for i in model.encode(part)):
             ids += END
             cuts = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
             rows.append([{"start": i * capacity, "length": len(c) // 4, "ids_crc32": zlib.crc32(c)} for i, c in enumerate(cuts)])
         row = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
         return pa.array(rows, pa.list_(row))
 
-    return docs.select("doc_id", F.posexplode(pieces(whole_text())).alias("piece", "p")).select("doc_id", "piece", "p.*")
+    return in_small_batches(docs).select("doc_id", F.posexplode(pieces(whole_text())).alias("piece", "p")).select("doc_id", "piece", "p.*")
 
 
 class Bins:

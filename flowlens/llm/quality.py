@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.codepoints import DIGIT, LOWER, SPACE, STOP, SYMBOL, UPPER, kinds, points
-from flowlens.llm.common import documents, whole_text
+from flowlens.llm.common import documents, in_small_batches, whole_text
 
 DIMENSIONS = 1 << 10
 TRAINING_DOCS = 4_000  # the scorer is fitted on about so many documents
@@ -142,7 +142,7 @@ def learn_quality(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Qualit
             [pa.array(ballots, pa.list_(pa.int32())), pa.array(rows, pa.list_(pa.float32()))], ["votes", "features"]
         )
 
-    texts = docs.select(whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
+    texts = in_small_batches(docs).select(whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
     counts = texts.select(voted("text").alias("votes")).groupBy("votes").count().collect()
     if not counts:
         return QualityModel(np.zeros(DIMENSIONS), 0.0)
