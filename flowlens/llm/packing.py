@@ -27,7 +27,7 @@ CAPACITY = 2048
 END = b"\0\0\0\0"  # id 0 ends each document
 BLOCK = 16_384  # pieces packed together
 ISLANDS, EPOCHS, POPULATION, CHILDREN = 3, 2, 3, 6
-KNOWN_WORDS = 600_000  # distinct words whose ids a Python worker remembers
+KNOWN_WORDS = 200_000  # distinct words whose ids a Python worker remembers
 
 
 class TokenIds:
@@ -45,15 +45,14 @@ class TokenIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the words that are not known yet, in parts, as the tokenizer's result objects are large."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(words - self.known.keys())
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
+    def encoded(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word, found in parts, as the tokenizer's result objects are large."""
+        ids = {}
+        for i in range(0, len(words), 20_000):
+            part = words[i : i + 20_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
+            ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
+        return ids
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         distinct, codes, starts = vocabulary(texts)
@@ -61,9 +60,12 @@ class TokenIds:
         chunks = [c.lower() if c.isascii() and "<|" not in c else c for c in chunks]
         words = [w if (w := c.rstrip(self.MARKS))[-1:].isalnum() else c for c in chunks]
         marks = [c[len(w) :] for c, w in zip(chunks, words)]
-        self.learn({*words, *marks})
-        known = self.known.__getitem__
-        return joined_ids([known(w) + known(m) for w, m in zip(words, marks)], codes, starts)
+        ids = self.known | self.encoded(list({*words, *marks} - self.known.keys()))
+        if len(self.known) < KNOWN_WORDS:
+            # Only words seen again are worth the memory that they take between batches.
+            again = np.bincount(codes, minlength=len(words)) > 1
+            self.known.update((w, ids[w]) for w, often in zip(words, again.tolist()) if often)
+        return joined_ids([ids[w] + ids[m] for w, m in zip(words, marks)], codes, starts)
 
 
 @lru_cache(maxsize=2)
