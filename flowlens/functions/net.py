@@ -39,8 +39,8 @@ def parse_double(text) -> Column:
 def hex_to_int(text, cast: str = "int") -> Column:
     """Hex text such as ``0x0018`` (prefix optional) as an integer; null on any other character."""
     t = F.trim(_col(text))
-    digits = F.regexp_replace(t, r"^0[xX]", "")
-    ok = t.rlike(r"^(0[xX])?[0-9a-fA-F]{1,15}$")
+    digits = F.regexp_replace(t, r"^(0[xX])?0*(?=[0-9a-fA-F])", "")
+    ok = t.rlike(r"^(0[xX])?0*[0-9a-fA-F]{1,16}$")  # more digits fit no integer type
     return F.when(ok, F.conv(digits, 16, 10).try_cast(cast))
 
 

@@ -12,8 +12,10 @@ are split by second so that no task holds a whole stream.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from flowlens.functions.net import TWO_16, TWO_32
 from flowlens.operators.scan import ordered_scan, time_bucket, unwrap_scan
@@ -35,7 +37,7 @@ def _arrival_order() -> list[Column]:
 
 def unwrapped_rows(rtp: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
     """RTP rows with ``ts_u`` (unwrapped RTP timestamp) and ``seq_u`` (unwrapped sequence number)."""
-    rows = rtp_rows(rtp)
+    rows = rtp_rows(rtp.drop("rtp_extensions"))  # the scan keeps its rows, so wide columns go first
     bucket = time_bucket("t", bucket_us)
     return unwrap_scan(
         rows, STREAM_KEY, _arrival_order(), bucket, "rtp_timestamp", TWO_32, "ts_u",
@@ -82,7 +84,7 @@ def rtp_frames(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("packets"),
         F.sum("udp_len").alias("frame_size"),
     )
-    numbered = frames.withColumn("frame_no", F.row_number().over(Window.partitionBy(*STREAM_KEY).orderBy("ts_u")))
+    numbered = frames.withColumn("frame_no", F.row_number().over(Window.partitionBy(*STREAM_KEY).orderBy("ts_u")).cast("long"))
     return numbered.withColumnRenamed("ts_u", "rtp_ts_unwrapped")
 
 
@@ -256,34 +258,39 @@ def marker_frames(rows: DataFrame, bucket: int = 4096) -> DataFrame:
     return scanned.filter(F.col("_kind") == 0).select(*STREAM_KEY, "rtp_seq_num", "seq_u", "frame_no")
 
 
+@F.arrow_udf(IntegerType())
+def _extension_step(before: pa.Array, now: pa.Array) -> pa.Array:
+    """Step between two big-endian values of any length, modulo the length of the later one.
+
+    1 for a step of one, 2 for another one below half the modulus, 0 for the
+    rest, null without two values.  Values may be longer than any number type of Spark.
+    """
+    steps = []
+    for a, b in zip(before.to_pylist(), now.to_pylist()):
+        if a is None or b is None:
+            steps.append(None)
+            continue
+        modulus = 1 << 8 * len(b)
+        step = (int.from_bytes(b) - int.from_bytes(a)) % modulus
+        steps.append(1 if step == 1 else 2 if 0 < step < modulus // 2 else 0)
+    return pa.array(steps, pa.int32())
+
+
 def extension_profile(rtp: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
     """Per flow and header-extension id: whether values step like a sequence number or a timestamp."""
     rows = rtp.filter(F.col("rtp_ssrc_id").isNotNull()).withColumn("t", F.round(F.col("pkt_timestamp") * 1e6).cast("long"))
     el = rows.select(*DIRECTION_KEY, "t", "rtp_seq_num", F.explode("rtp_extensions").alias("e")).select(
         *DIRECTION_KEY, "t", "rtp_seq_num", F.col("e.id").alias("id"), F.col("e.value").alias("value")
     )
-    el = el.withColumns(
-        {
-            "_len": F.octet_length("value"),
-            "_v": F.when(
-                (F.octet_length("value") > 0) & (F.octet_length("value") <= 8),
-                F.conv(F.hex("value"), 16, 10).cast("decimal(20,0)"),
-            ),
-        }
-    )
+    el = el.withColumn("_v", F.when(F.octet_length("value") > 0, F.col("value")))
     keys = DIRECTION_KEY + ["id"]
     scanned = ordered_scan(el, keys, _arrival_order(), time_bucket("t", bucket_us), prev_last={"_prev": F.col("_v")})
-    modulus = F.pow(F.lit(2), F.col("_len") * 8).cast("decimal(21,0)")
-    step = F.when(
-        F.col("_prev").isNotNull() & F.col("_v").isNotNull(), F.pmod(F.col("_v") - F.col("_prev"), modulus)
-    )
-    half = F.pow(F.lit(2), F.col("_len") * 8 - 1).cast("decimal(21,0)")
-    scanned = scanned.withColumn("_step", step)
+    scanned = scanned.withColumn("_step", _extension_step("_prev", "_v"))
     prof = scanned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("elements"),
         F.count("_step").alias("steps"),
         F.count_if(F.col("_step") == 1).alias("_ones"),
-        F.count_if((F.col("_step") > 0) & (F.col("_step") < half)).alias("_pos"),
+        F.count_if(F.col("_step") > 0).alias("_pos"),
     )
     share_one = F.when(F.col("steps") > 0, F.col("_ones") / F.col("steps"))
     share_pos = F.when(F.col("steps") > 0, F.col("_pos") / F.col("steps"))

@@ -224,20 +224,19 @@ def anchored_windows(pkts: DataFrame, width: int = WIDTH_US) -> DataFrame:
 
 def _window_means(assigned: DataFrame) -> DataFrame:
     up = F.col("is_up")
-    pay = F.col("payload_len")
-    positive = F.when(pay > 0, pay.cast("long"))
+    pay = F.col("payload_len").cast("long")
     return assigned.groupBy("k", "window_no").agg(
         F.avg(F.when(up, F.col("tcp_rwnd"))).alias("rwnd_up"),
         F.avg(F.when(~up, F.col("tcp_rwnd"))).alias("rwnd_down"),
         F.avg(F.when(up, F.col("segment_len"))).alias("size_up"),
         F.avg(F.when(~up, F.col("segment_len"))).alias("size_down"),
-        F.coalesce(F.sum(F.when(up, positive)), F.lit(0)).alias("_pay_up"),
-        F.coalesce(F.sum(F.when(~up, positive)), F.lit(0)).alias("_pay_down"),
+        F.coalesce(F.sum(F.when(up, pay)), F.lit(0)).alias("_pay_up"),
+        F.coalesce(F.sum(F.when(~up, pay)), F.lit(0)).alias("_pay_down"),
     )
 
 
 def _duplicate_acks(assigned: DataFrame) -> DataFrame:
-    acks = assigned.filter(F.col("tcp_flags").isin(*_ACK_FLAGS))
+    acks = assigned.filter(F.col("tcp_flags").isin(*_ACK_FLAGS) & F.col("tcp_ack").isNotNull())
     per_value = acks.groupBy("k", "window_no", "is_up", "tcp_ack").agg(F.count(F.lit(1)).alias("n"))
     dup = per_value.filter(F.col("n") >= 3)
     return dup.groupBy("k", "window_no").agg(

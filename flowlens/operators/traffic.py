@@ -292,6 +292,7 @@ def index_packets(pkts: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
     a, b = endpoint_text("sIP", "sPort"), endpoint_text("dIP", "dPort")
     p = with_time_us(_int_proto(pkts)).withColumns({"end_a": F.least(a, b), "end_b": F.greatest(a, b)})
     keys = ["capture_id", "ip_proto", "end_a", "end_b"]
+    p = p.select(*keys, "t", "ts", "tcp_seq", "tcp_ack", "ip_len", "sIP", "sPort")  # the scan keeps its rows
     out = ordered_scan(p, keys, _capture_order(), time_bucket("t", bucket_us), position="position")
     return out.select(*keys, "position", F.col("t").alias("ts_us"), "ip_len")
 

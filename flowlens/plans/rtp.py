@@ -39,7 +39,9 @@ def frames_per_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rtp_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, end, packets and size of every media frame."""
-    return _frames(spark, data_dir)
+    return _frames(spark, data_dir).select(
+        *_FRAME_KEY, "rtp_ts", "rtp_ts_unwrapped", "start_us", "end_us", "packets", "frame_size"
+    )
 
 
 def frame_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def classify_media(spark: SparkSession, data_dir: str, threshold: float = 400.0)
 
 def marker_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame number of every RTP packet from marker bits."""
-    return R.marker_frames(R.unwrapped_rows(_rtp(spark, data_dir)))
+    return R.marker_frames(R.unwrapped_rows(_rtp(spark, data_dir))).withColumnRenamed("seq_u", "seq_unwrapped")
 
 
 def rtp_extension_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +241,7 @@ CLASSIFY_MEDIA_SQL = RTP_BASE_SQL + f""" SELECT {_S}, count(*) AS frames, avg(fr
 
 # Same result in DuckDB SQL: marker-bit frame numbers.
 MARKER_FRAMES_SQL = RTP_BASE_SQL + f""", mk AS (SELECT DISTINCT {_S}, seq_u FROM u WHERE rtp_marker)
-SELECT {_S}, rtp_seq_num, CAST(seq_u AS BIGINT) AS seq_u,
+SELECT {_S}, rtp_seq_num, CAST(seq_u AS BIGINT) AS seq_unwrapped,
   (SELECT count(*) FROM mk WHERE mk.capture_id = u.capture_id AND mk.src_ip = u.src_ip AND mk.src_port = u.src_port
      AND mk.dst_ip = u.dst_ip AND mk.dst_port = u.dst_port AND mk.ssrc = u.ssrc AND mk.seq_u < u.seq_u) AS frame_no
 FROM u"""

@@ -21,7 +21,8 @@ def stream_export_to_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "export-to-packets")
     out = os.path.join(work, "packets")
     export.export_stream(spark, table_path(data_dir, FIELD_EXPORT), out, work)
-    return export.read_packet_table(spark, out)
+    packets = export.read_packet_table(spark, out)
+    return packets.select("capture_id", *[c for c in packets.columns if c != "capture_id"])
 
 
 def stream_packet_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,11 +104,11 @@ n AS (
   SELECT k, window_no, count(*) AS packets, CAST(sum(ip_len) AS BIGINT) AS bytes,
     avg(tcp_rwnd) FILTER (WHERE is_up) AS rwnd_up, avg(tcp_rwnd) FILTER (WHERE NOT is_up) AS rwnd_down,
     avg(segment_len) FILTER (WHERE is_up) AS size_up, avg(segment_len) FILTER (WHERE NOT is_up) AS size_down,
-    coalesce(sum(payload_len) FILTER (WHERE is_up AND payload_len > 0), 0) AS pay_up,
-    coalesce(sum(payload_len) FILTER (WHERE NOT is_up AND payload_len > 0), 0) AS pay_down
+    coalesce(sum(payload_len) FILTER (WHERE is_up), 0) AS pay_up,
+    coalesce(sum(payload_len) FILTER (WHERE NOT is_up), 0) AS pay_down
   FROM pw GROUP BY ALL
 ), dv AS (
-  SELECT k, window_no, is_up, tcp_ack, count(*) AS c FROM pw WHERE tcp_flags IN (16, 18, 24) GROUP BY ALL
+  SELECT k, window_no, is_up, tcp_ack, count(*) AS c FROM pw WHERE tcp_flags IN (16, 18, 24) AND tcp_ack IS NOT NULL GROUP BY ALL
 ), dup AS (
   SELECT k, window_no, count(*) FILTER (WHERE is_up AND c >= 3) AS dup_acks_up,
     count(*) FILTER (WHERE NOT is_up AND c >= 3) AS dup_acks_down FROM dv GROUP BY ALL
