@@ -48,8 +48,8 @@ class TokenIds:
     def encoded(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word, found in parts, as the tokenizer's result objects are large."""
         ids = {}
-        for i in range(0, len(words), 20_000):
-            part = words[i : i + 20_000]
+        for i in range(0, len(words), 4_000):
+            part = words[i : i + 4_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
         return ids
@@ -60,12 +60,13 @@ class TokenIds:
         chunks = [c.lower() if c.isascii() and "<|" not in c else c for c in chunks]
         words = [w if (w := c.rstrip(self.MARKS))[-1:].isalnum() else c for c in chunks]
         marks = [c[len(w) :] for c, w in zip(chunks, words)]
-        ids = self.known | self.encoded(list({*words, *marks} - self.known.keys()))
+        ids = self.encoded([w for w in {*words, *marks} if w not in self.known])
+        values = [(self.known.get(w) or ids.get(w, b"")) + (self.known.get(m) or ids.get(m, b"")) for w, m in zip(words, marks)]
         if len(self.known) < KNOWN_WORDS:
             # Only words seen again are worth the memory that they take between batches.
             again = np.bincount(codes, minlength=len(words)) > 1
-            self.known.update((w, ids[w]) for w, often in zip(words, again.tolist()) if often)
-        return joined_ids([ids[w] + ids[m] for w, m in zip(words, marks)], codes, starts)
+            self.known.update((w, ids[w]) for w, often in zip(words, again.tolist()) if often and w in ids)
+        return joined_ids(values, codes, starts)
 
 
 @lru_cache(maxsize=2)
