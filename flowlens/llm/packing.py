@@ -10,6 +10,7 @@ next island, and at the end the best packing of each block counts.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from functools import lru_cache
@@ -42,6 +43,8 @@ class TokenIds:
     MARKS = ".,;:!?*#$%&"
 
     def __init__(self, path: str):
+        # A task has one core; the library's own threads would each keep memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
