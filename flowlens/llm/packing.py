@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowlens.llm.common import documents, in_small_batches, joined_ids, saved, slices, tokenizer_file, vocabulary, whole_text
+from flowlens.llm.common import BATCH_BYTES, documents, in_small_batches, joined_ids, saved, slices, tokenizer_file, vocabulary, whole_text
 
 TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 2048
@@ -78,15 +78,22 @@ def _token_ids(path: str) -> TokenIds:
 
 
 def token_pieces(
-    docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None = None, tokenizer: str = TOKENIZER
+    docs: DataFrame,
+    capacity: int = CAPACITY,
+    tokenizer_dir: str | None = None,
+    tokenizer: str = TOKENIZER,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Cut each document's tokens into pieces of at most ``capacity``: ``doc_id, piece, start, length, ids_crc32``."""
+    """Cut each document's tokens into pieces of at most ``capacity``: ``doc_id, piece, start, length, ids_crc32``.
+
+    A task encodes about ``batch_bytes`` of texts at once; fewer take less memory and a little more time.
+    """
 
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
     def pieces(texts: pa.Array) -> pa.Array:
         rows = []
         model = _token_ids(tokenizer_file(tokenizer_dir, tokenizer))
-        for ids in (i for part in slices(texts) for i in model.encode(part)):
+        for ids in (i for part in slices(texts, batch_bytes) for i in model.encode(part)):
             ids += END
             cuts = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
             rows.append([{"start": i * capacity, "length": len(c) // 4, "ids_crc32": zlib.crc32(c)} for i, c in enumerate(cuts)])
@@ -236,15 +243,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None = None, tokenizer: str = TOKENIZER) -> DataFrame:
+def pack_documents(
+    docs: DataFrame,
+    capacity: int = CAPACITY,
+    tokenizer_dir: str | None = None,
+    tokenizer: str = TOKENIZER,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Pack whole documents into sequences of at most ``capacity`` tokens.
 
     A document is its token ids and a final id 0; only a longer one is cut.
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``,
     one row per piece.  A null text counts as empty and is its final id
     alone; repeated rows are packed each; other columns are not read.
+    ``batch_bytes`` bounds the texts that a task encodes at once.
     """
-    return pack(token_pieces(docs, capacity, tokenizer_dir, tokenizer), capacity)
+    return pack(token_pieces(docs, capacity, tokenizer_dir, tokenizer, batch_bytes), capacity)
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
