@@ -1,9 +1,9 @@
 """Call peers: who carried RTP media with whom, and which relay or STUN servers a host used.
 
 RTP rows identify media endpoint pairs; rows on the same port pair without
-an RTP header are STUN or RTCP control traffic.  A peer outside the private
-ranges is a relay (TURN) or a public peer reached through STUN.  The stored
-packet table adds what the rest of the traffic says about each peer address:
+an RTP header are STUN or RTCP control traffic, and a pair with only such rows
+is a server or peer that the host contacted without media.  Media with a public
+peer at a TURN port is relayed; other public peers are direct.  The stored packet table adds what the rest of the traffic says about each peer address:
 the names DNS bound to it and how much other traffic it exchanged.
 """
 
@@ -17,11 +17,12 @@ from flowlens.functions.net import is_private
 from flowlens.operators.names import dns_bindings
 from flowlens.sources.rtp import has_rtp_header
 
+TURN_PORTS = [3478, 3479, 3480, 3481, 5349]  # registered ports, and those that call services use beside them
 PAIR = ["capture_id", "host_ip", "host_port", "peer_ip", "peer_port"]
 
 
 def call_peers(rtp: DataFrame, pkts: DataFrame) -> DataFrame:
-    """One row per capture and endpoint pair that carried RTP, with control traffic and peer context."""
+    """One row per capture and endpoint pair with media or control traffic, and what is known of the peer."""
     up = sender_is_client("src_ip", "src_port", "dst_ip", "dst_port")
     oriented = rtp.withColumn("_up", up).select(
         "capture_id",
@@ -42,7 +43,8 @@ def call_peers(rtp: DataFrame, pkts: DataFrame) -> DataFrame:
         F.count_if(~rtp_row).alias("control_packets"),
         F.min("pkt_timestamp").alias("first_ts"),
         F.max("pkt_timestamp").alias("last_ts"),
-    ).filter(F.col("media_packets") > 0)
+    )
+    relayed = (F.col("media_packets") > 0) & F.col("peer_port").isin(TURN_PORTS) & ~is_private(F.col("peer_ip"))
     names = dns_bindings(pkts).groupBy(F.col("address").alias("peer_ip")).agg(
         F.sort_array(F.collect_set("name")).alias("peer_names")
     )
@@ -52,7 +54,7 @@ def call_peers(rtp: DataFrame, pkts: DataFrame) -> DataFrame:
     out = pairs.join(names, "peer_ip", "left").join(seen, "peer_ip", "left")
     return out.select(
         *PAIR,
-        (~is_private(F.col("peer_ip"))).alias("relayed"),
+        relayed.alias("relayed"),
         "streams", "media_packets", "media_bytes", "control_packets", "first_ts", "last_ts", "peer_names",
         F.coalesce(F.col("peer_packets"), F.lit(0)).alias("peer_packets"),
     )

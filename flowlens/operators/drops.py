@@ -76,6 +76,23 @@ def sequence_repeats(pkts: DataFrame) -> DataFrame:
     )
 
 
+def infer_retransmissions(pkts: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
+    """Data packets with ``tcp_retransmission`` set to 1 where they start below the highest byte sent before in their flow.
+
+    For captures without a dissector's marks.  A reordered packet is marked,
+    too, as the sequence numbers alone do not tell it from a repeated one.
+    A packet without a sequence number is never marked.
+    """
+    data = with_time_us(tcp_only(pkts).filter(_payload() > 0)).select(
+        *FLOW, "ts", "t", "ip_proto", "ip_len", "ip_hdr_len", "tcp_hdr_len", "tcp_seq"
+    )
+    order, bucket = [F.col("t").asc(), F.col("tcp_seq").asc_nulls_first()], time_bucket("t", bucket_us)
+    seq = unwrap_scan(data, FLOW, order, bucket, "tcp_seq", TWO_32, "_start")
+    scanned = ordered_scan(seq, FLOW, order, bucket, prev_max={"_high": F.col("_start") + _payload()})
+    mark = F.when(F.col("_start") < F.col("_high"), F.lit(1).cast("tinyint"))
+    return scanned.withColumn("tcp_retransmission", mark).drop("t", "_start", "_high")
+
+
 def collapse_segments(pkts: DataFrame) -> DataFrame:
     """One row per data sequence number of each directed flow: earliest time, copies, marked."""
     data = with_time_us(tcp_only(pkts).filter(_payload() > 0))

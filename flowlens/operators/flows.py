@@ -109,22 +109,19 @@ def approx_size_quantiles(flows: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int =
 
 
 def _misra_gries(capacity: int):
-    """Per-partition pass: exact partial sums, cut to ``capacity`` counters by the Misra-Gries rule."""
+    """Per-partition pass: sums by address, cut to ``capacity`` counters after each batch by the Misra-Gries rule."""
 
     def run(batches):
-        parts = []
+        sums = pd.Series(dtype="int64")
         total = 0
         for pdf in batches:
             pdf = pdf.dropna(subset=["bytes"])
             total += int(pdf["bytes"].sum())
-            parts.append(pdf.groupby("address", sort=False)["bytes"].sum())
-        if not parts:
-            return
-        sums = pd.concat(parts).groupby(level=0).sum().sort_values(ascending=False)
-        if len(sums) > capacity:
-            cut = int(sums.iloc[capacity])
-            sums = sums.iloc[:capacity] - cut
-            sums = sums[sums > 0]
+            sums = pd.concat([sums, pdf.groupby("address", sort=False)["bytes"].sum()]).groupby(level=0).sum()
+            if len(sums) > capacity:
+                sums = sums.sort_values(ascending=False)
+                sums = sums.iloc[:capacity] - int(sums.iloc[capacity])
+                sums = sums[sums > 0]
         yield pd.DataFrame({"address": sums.index.astype(object), "bytes": sums.values.astype("int64"), "total": 0})
         yield pd.DataFrame({"address": pd.Series([None], dtype=object), "bytes": [0], "total": [total]})
 

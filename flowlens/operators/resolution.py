@@ -5,8 +5,8 @@ resolution at its request time (the latest telemetry sample of the same
 session at or before the request, found by a two-level ordered scan, not a
 per-session window).  A Spark ML random forest learns the resolution from
 chunk size, first-byte delay, download time, duration and throughput.
-Chunks are split into training and held-out sets by a hash of their key
-(conversation and chunk number), so the split is the same on every run.
+Conversations are split into training and held-out sets by a hash of their
+key, so no conversation is on both sides and the split is the same on every run.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.keys import CONV_KEY
-from flowlens.operators.scan import ordered_scan, time_bucket
+from flowlens.operators.scan import ordered_scan, shared, time_bucket
 
 FEATURES = ["size", "ttfb_us", "download_us", "duration_us", "throughput"]
 
@@ -41,12 +41,12 @@ def label_chunks(chunks: DataFrame, stats: DataFrame, bucket_us: int = 60_000_00
 
 
 def resolution_model(labelled: DataFrame, held_out_share: float = 0.3, seed: int = 7) -> DataFrame:
-    """Train on part of the chunks and predict every chunk; ``held_out`` marks the test side."""
+    """Train on part of the conversations and predict every chunk; ``held_out`` marks the test side."""
     data = labelled.filter(F.col("resolution").isNotNull()).withColumn(
         "throughput", F.when(F.col("download_us") > 0, F.col("size") / F.col("download_us")).otherwise(F.lit(0.0))
     )
-    split = F.pmod(F.xxhash64(*CONV_KEY, "chunk_no"), F.lit(1000)) < F.lit(int(held_out_share * 1000))
-    data = data.withColumn("held_out", split)
+    split = F.pmod(F.xxhash64(*CONV_KEY), F.lit(1000)) < F.lit(int(held_out_share * 1000))
+    data = shared(data.withColumn("held_out", split))
     indexer = StringIndexer(inputCol="resolution", outputCol="label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30, maxDepth=6, seed=seed)

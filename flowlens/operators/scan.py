@@ -83,6 +83,7 @@ def ordered_scan(
     sums: dict[str, Column] | None = None,
     prev_last: dict[str, Column] | None = None,
     next_first: dict[str, Column] | None = None,
+    prev_max: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Scan ``df`` within ``keys`` in ``order`` and add the requested columns.
 
@@ -90,11 +91,13 @@ def ordered_scan(
     inclusive running sum of its column (nulls count as 0); each
     ``prev_last`` entry is the last non-null value of its column strictly
     before the row, and each ``next_first`` entry the first non-null value
-    strictly after it.  ``bucket`` must be non-decreasing along ``order``.
+    strictly after it; each ``prev_max`` entry is the largest value of its
+    column strictly before the row.  ``bucket`` must be non-decreasing along ``order``.
     """
     sums = sums or {}
     prev_last = prev_last or {}
     next_first = next_first or {}
+    prev_max = prev_max or {}
     d = df.withColumns({_K: F.struct(*[F.col(k) for k in keys]), _B: F.struct(bucket.alias("b"))})
     local = Window.partitionBy(_K, _B).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -105,6 +108,9 @@ def ordered_scan(
         cols[f"_scan_s_{name}"] = F.coalesce(F.sum(c).over(upto), F.lit(0))
     for name, c in prev_last.items():
         cols[f"_scan_p_{name}"] = F.last(c, ignorenulls=True).over(before)
+    for name, c in prev_max.items():
+        cols[f"_scan_v_{name}"] = c
+        cols[f"_scan_m_{name}"] = F.max(c).over(before)
     d = d.withColumns(cols)
     if next_first:
         backwards = Window.partitionBy(_K, _B).orderBy(F.desc(_RN)).rowsBetween(Window.unboundedPreceding, -1)
@@ -121,6 +127,7 @@ def ordered_scan(
     head_fields = [F.col(f"_scan_h_{n}").alias(f"h_{n}") for n in next_first]
     summary = d.groupBy(_K, _B).agg(
         F.max(_RN).alias("_scan_n"),
+        *[F.max(f"_scan_v_{n}").alias(f"_scan_t_{n}") for n in prev_max],
         *([F.max_by(F.struct(*tail_fields), F.col(_RN)).alias("_scan_tail")] if tail_fields else []),
         *([F.min_by(F.struct(*head_fields), F.col(_RN)).alias("_scan_head")] if head_fields else []),
     )
@@ -130,6 +137,8 @@ def ordered_scan(
         carry[f"_scan_os_{n}"] = F.coalesce(F.sum(f"_scan_tail.s_{n}").over(over_keys), F.lit(0))
     for n in prev_last:
         carry[f"_scan_c_{n}"] = F.last(f"_scan_tail.i_{n}", ignorenulls=True).over(over_keys)
+    for n in prev_max:
+        carry[f"_scan_u_{n}"] = F.max(f"_scan_t_{n}").over(over_keys)
     later = Window.partitionBy(_K).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
     for n in next_first:
         carry[f"_scan_r_{n}"] = F.last(f"_scan_head.h_{n}", ignorenulls=True).over(later)
@@ -145,6 +154,8 @@ def ordered_scan(
         final[n] = F.coalesce(F.col(f"_scan_p_{n}"), F.col(f"_scan_c_{n}"))
     for n in next_first:
         final[n] = F.coalesce(F.col(f"_scan_q_{n}"), F.col(f"_scan_r_{n}"))
+    for n in prev_max:
+        final[n] = F.greatest(f"_scan_m_{n}", f"_scan_u_{n}")
     out = out.withColumns(final)
     drop = [c for c in out.columns if c.startswith("_scan_")]
     return out.drop(*drop)

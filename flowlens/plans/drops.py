@@ -33,6 +33,11 @@ def drop_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.drop_timing(D.collapse_segments(_pkts(spark, data_dir))).drop("seq_u")
 
 
+def inferred_drop_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated drop times with retransmissions told by sequence numbers, for captures without a dissector's marks."""
+    return D.drop_timing(D.collapse_segments(D.infer_retransmissions(_pkts(spark, data_dir)))).drop("seq_u")
+
+
 def drop_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinal and gap of every drop in its flow."""
     return D.drop_gaps(D.drop_timing(D.collapse_segments(_pkts(spark, data_dir))))
@@ -99,6 +104,25 @@ COLLAPSE_SEGMENTS_SQL = _SEGMENTS
 # Same result in DuckDB SQL: estimated drop times.
 DROP_TIMING_SQL = _DROPS + f" SELECT {_FLOW}, tcp_seq, drop_us FROM d"
 
+# Data packets, marked where they start below the highest byte sent before in their flow.
+_INFERRED = f"""
+  SELECT * REPLACE (CASE WHEN start < max(start + ip_len - ip_hdr_len - tcp_hdr_len) OVER (
+      PARTITION BY {_FLOW} ORDER BY t, tcp_seq NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 1 END
+    AS tcp_retransmission)
+  FROM (
+    SELECT *, CASE WHEN tcp_seq IS NOT NULL THEN first_value(tcp_seq) OVER w + sum(
+      CASE WHEN prev IS NULL THEN 0 ELSE ((tcp_seq - prev + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 END)
+      OVER w END AS start
+    FROM (
+      SELECT *, lag(tcp_seq) OVER (PARTITION BY {_FLOW}, tcp_seq IS NULL ORDER BY t, tcp_seq) AS prev
+      FROM (SELECT *, CAST(round(ts * 1000000) AS BIGINT) AS t FROM packets)
+      WHERE ip_proto = 6 AND ip_len - ip_hdr_len - tcp_hdr_len > 0)
+    WINDOW w AS (PARTITION BY {_FLOW}, tcp_seq IS NULL ORDER BY t, tcp_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+# Same result in DuckDB SQL: estimated drop times from inferred retransmissions.
+INFERRED_DROP_TIMING_SQL = _DROPS.replace("FROM packets", f"FROM ({_INFERRED})") + f" SELECT {_FLOW}, tcp_seq, drop_us FROM d"
+
 # Same result in DuckDB SQL: drop ordinals and gaps.
 DROP_GAPS_SQL = _DROPS + " SELECT * FROM g"
 

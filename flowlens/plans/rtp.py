@@ -282,5 +282,5 @@ SELECT *, CASE WHEN share_one >= 0.9 THEN 'sequence' WHEN share_positive >= 0.9
 
 
 def call_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Endpoint pairs carrying RTP media, their control traffic and what the packet table knows of each peer."""
+    """Endpoint pairs of calls, relays and STUN servers included, with their media, control traffic and what the packet table knows of each peer."""
     return _call_peers(_rtp(spark, data_dir), read_table(spark, data_dir, PACKETS))

@@ -36,7 +36,7 @@ def chunk_metric_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolution_from_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolution predicted for every labelled chunk by a model trained on the other conversations."""
+    """Resolution predicted for every labelled chunk by a model trained on part of the conversations."""
     chunks = detect_chunks(read_table(spark, data_dir, PACKETS))
     stats = parse_player_stats(read_table(spark, data_dir, PLAYER_STATS))
     return resolution_model(label_chunks(chunks, stats))

@@ -6,9 +6,11 @@ All rows here are invented for the tests; times are given in milliseconds.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowlens.operators import drops, tcp, video
 from flowlens.operators import rtp as R
+from flowlens.operators.calls import call_peers
 from flowlens.sources.rtp import STREAM_KEY
 
 PACKET_SCHEMA = (
@@ -122,3 +124,25 @@ def test_sequence_wrap_is_unwrapped(spark):
     d = drops.drop_timing(segs).collect()
     base = round(BASE_TS * 1e6)
     assert [(r.tcp_seq, r.drop_us - base) for r in d] == [(seqs[3], 30_000.0)]
+
+
+def test_retransmissions_inferred_from_sequence_numbers(spark):
+    start = 2**32 - 150  # the third packet wraps
+    spec = [(0, 0), (10, 100), (20, 300), (25_000, 200), (25_010, 400), (25_020, None), (25_030, 100)]
+    seqs = [(ms, None if at is None else (start + at) % 2**32) for ms, at in spec]
+    rows = [_packet(ms, False, 140, 6, 24, s, 1) for ms, s in seqs]
+    marked = drops.infer_retransmissions(spark.createDataFrame(rows, PACKET_SCHEMA)).filter("tcp_retransmission = 1")
+    assert sorted(round((r.ts - BASE_TS) * 1000) for r in marked.collect()) == [25_000, 25_030]
+
+
+def test_call_contacts_and_relays(spark):
+    host, relay, peer, stun = ("10.0.0.2", 5000), ("203.0.113.7", 3478), ("198.51.100.4", 6000), ("203.0.113.8", 3478)
+    rows = [("call.pcap", *host, *to, ssrc, 100, 1.0) for to, ssrc in [(relay, "0x1"), (peer, "0x2"), (stun, None)]]
+    packets = spark.createDataFrame(
+        rows, "capture_id string, src_ip string, src_port long, dst_ip string, dst_port long, rtp_ssrc_id string, "
+        "udp_len int, pkt_timestamp double",
+    ).withColumns({"rtp_timestamp": F.when(F.col("rtp_ssrc_id").isNotNull(), F.lit(1)).cast("long")})
+    packets = packets.withColumns({"rtp_seq_num": F.col("rtp_timestamp").cast("int"), "rtp_payload_type": F.when(F.col("rtp_timestamp") > 0, F.lit("96"))})
+    found = call_peers(packets, spark.createDataFrame([], PACKET_SCHEMA)).collect()
+    contacts = {{r.host_ip: r.peer_ip, r.peer_ip: r.host_ip}[host[0]]: (r.relayed, r.media_packets) for r in found}
+    assert contacts == {relay[0]: (True, 1), peer[0]: (False, 1), stun[0]: (False, 0)}
