@@ -167,11 +167,12 @@ def components(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """SimHash fingerprint and component of near-duplicates of each whole text.
 
-    Returns ``doc_id, fingerprint, component_id, text_hash``, one row per
-    input row; ``component_id`` is the smallest ``doc_id`` of the component
-    and ``text_hash`` the xxHash64 of the text.  A text without words, also a
-    null one, has fingerprint 0 and is linked like any other.  Other columns
-    are not read.
+    Returns ``doc_id, fingerprint, component_id, text_hash, root``, one row
+    per input row; ``component_id`` is the smallest ``doc_id`` of the
+    component, ``text_hash`` the xxHash64 of the text, and ``root`` the
+    fingerprint that names the component, also where a ``doc_id`` is null or
+    stands in several components.  A text without words, also a null one, has
+    fingerprint 0 and is linked like any other.  Other columns are not read.
     """
 
     @F.arrow_udf("bigint")
@@ -183,9 +184,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     roots = components(close_fingerprints(distinct.select("fp"), max_bits))
     placed = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = placed.join(smallest, "root").select("fp", "component_id")
+    found = placed.join(smallest, "root").select("fp", "component_id", "root")
     return prints.join(found, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", "text_hash"
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", "text_hash", "root"
     )
 
 
@@ -196,7 +197,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
     stays.  Rows repeated in full are exact duplicates and are left to that step.
     """
     found = near_duplicates(docs, shingle, max_bits)
-    kept = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select("k.*")
+    kept = found.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select("k.*")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64(whole_text()).alias("own_hash"))
     same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))
     return rows.join(kept, same, "left_semi").select("row.*")
@@ -204,4 +205,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all stored documents."""
-    return near_duplicates(documents(spark, data_dir)).drop("text_hash")
+    return near_duplicates(documents(spark, data_dir)).drop("text_hash", "root")

@@ -79,6 +79,15 @@ def test_components_of_a_chain(spark):
     assert {(r["node"], r["root"]) for r in found} == {(i, 0) for i in range(1, 301)}
 
 
+def test_components_that_share_a_doc_id_stay_apart(spark):
+    # Texts made up for the test: unrelated ones under one number or none, and a near copy of the first.
+    draw = random.Random(5)
+    texts = [" ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(300)) for _ in range(5)]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (2, texts[4]), (3, texts[0].upper())]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
 def test_winnowing_by_its_definition():
     text = "".join(random.Random(2).choices("ab ", k=700)) + "abcdef" * 60
     hashes, places = fingerprints.winnow(text)
