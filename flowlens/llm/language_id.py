@@ -170,8 +170,19 @@ def predict_languages(docs: DataFrame) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """Documents with letters of which at least the share ``least`` is in one language, with all their columns."""
+    """Documents with letters of which at least the share ``least`` is in one language, with all their columns.
+
+    Where no labelled document teaches a language, none can be told from
+    another, and every document with letters stays.
+    """
     model = learn_languages(docs.filter(_fold() != 0))
+
+    @F.arrow_udf("boolean")
+    def has_letters(texts: pa.Array) -> pa.Array:
+        return pa.array([len(_letters(t.as_py())[1]) > 0 for t in texts], pa.bool_())
+
+    if not model.languages:
+        return docs.filter(has_letters(whole_text()))
     found = docs.select(F.struct("*").alias("row"), identify_languages(docs, model).alias("l"))
     return found.filter((F.col("l.lang_pred") != UNKNOWN) & (F.col("l.score") >= least)).select("row.*")
 

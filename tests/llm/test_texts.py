@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from flowlens.llm import chat_format, language_id, page_text, quality
 
 
@@ -53,6 +55,14 @@ def test_mixed_text_has_spans(spark):
     assert model.spans("12 !?") == ("und", 0.0, [])
 
 
+def test_documents_stay_where_no_language_is_learnt(spark):
+    rows = [(1, "Some words", None), (2, "слова", None), (3, "12 !?", None), (4, None, None)]
+    unlabelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    held_out = unlabelled.withColumn("lang", F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, "en"))
+    for docs in (unlabelled, held_out):
+        assert sorted(r["doc_id"] for r in language_id.drop_unidentified(docs).collect()) == [1, 2]
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     found = quality.rate_quality(docs).join(labels.withColumnRenamed("quality", "label"), "doc_id").collect()
