@@ -31,6 +31,19 @@ def test_template_texts_are_learnt(spark):
     assert found[25] == "Same\ncopy"
 
 
+def _texts(spark, pages):
+    """Main text of each page of one host."""
+    rows = spark.createDataFrame([(n, "http://a.example/p", p) for n, p in enumerate(pages)], "page_id bigint, url string, html string")
+    return [r["text"] for r in page_text.extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    near = [f"<article><p>Shared paragraph</p><p>Line {n}</p></article>" for n in range(8)]
+    assert _texts(spark, near) == [f"Shared paragraph\nLine {n}" for n in range(8)]
+    copies = ["<p>Shared paragraph</p><p>End</p>"] * 8 + ["<p>Shared paragraph</p><p>Another end</p>"]
+    assert _texts(spark, copies)[-1] == "Shared paragraph\nAnother end"
+
+
 def test_tree_matching_skips_what_is_new():
     page, texts = page_text.parse("<div><p>a</p><ul><li>x</li></ul><p>b</p></div>")
     wrapper, fixed = page_text.parse("<div><p>c</p><p>d</p></div>")
