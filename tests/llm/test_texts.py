@@ -44,6 +44,15 @@ def test_copies_of_an_article_are_no_template(spark):
     assert _texts(spark, copies)[-1] == "Shared paragraph\nAnother end"
 
 
+def test_names_around_the_article_do_not_hide_it():
+    text = "<article><p>Story</p></article>"
+    for start in ('<body class="single has-sidebar">', '<body class="sidebar">', '<div class="post comments-open">', '<div class="widget"><div id=banner>'):
+        assert page_text.main_text(start + text) == "Story"
+    comments = '<div class="comments"><article><p>Nice one</p></article></div>'
+    assert page_text.main_text(text + comments) == "Story"
+    assert page_text.main_text('<p>Story</p><div class="big ad">Buy</div>') == "Story"
+
+
 def test_tree_matching_skips_what_is_new():
     page, texts = page_text.parse("<div><p>a</p><ul><li>x</li></ul><p>b</p></div>")
     wrapper, fixed = page_text.parse("<div><p>c</p><p>d</p></div>")
