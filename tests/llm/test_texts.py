@@ -53,6 +53,11 @@ def test_names_around_the_article_do_not_hide_it():
     assert page_text.main_text('<p>Story</p><div class="big ad">Buy</div>') == "Story"
 
 
+def test_empty_pages_leave_a_host_its_template(spark):
+    pages = [f"<div><p>Please log in</p><p>Story {'x' * n}</p></div>" for n in range(1, 9)]
+    assert _texts(spark, [None, "", "<p></p>", *pages]) == ["", "", "", *(f"Story {'x' * n}" for n in range(1, 9))]
+
+
 def test_tree_matching_skips_what_is_new():
     page, texts = page_text.parse("<div><p>a</p><ul><li>x</li></ul><p>b</p></div>")
     wrapper, fixed = page_text.parse("<div><p>c</p><p>d</p></div>")
