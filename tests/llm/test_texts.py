@@ -58,6 +58,12 @@ def test_empty_pages_leave_a_host_its_template(spark):
     assert _texts(spark, [None, "", "<p></p>", *pages]) == ["", "", "", *(f"Story {'x' * n}" for n in range(1, 9))]
 
 
+def test_deep_nesting_closes_its_own_blocks():
+    deep = "<div>" * 100 + "deep" + "</div>" * 100
+    page = f"<div><article><div><p>Start</p>{deep}<p>Rest</p></div></article></div><p>Outside</p>"
+    assert page_text.main_text(page) == "Start\ndeep\nRest"
+
+
 def test_tree_matching_skips_what_is_new():
     page, texts = page_text.parse("<div><p>a</p><ul><li>x</li></ul><p>b</p></div>")
     wrapper, fixed = page_text.parse("<div><p>c</p><p>d</p></div>")
