@@ -2,66 +2,74 @@
 
 Chat logs often hold the same conversation several times, as snapshots that
 grow by a turn each.  A rolling hash over the turns so far gives every prefix
-of a conversation a name of its own.  A conversation whose full hash is the
-hash of a prefix of a longer one is a snapshot; an anti-join leaves the
-maximal conversations, and only these are rendered.
+of a conversation a name of its own.  Where more conversations pass through
+the name of a whole conversation than end there, it is a snapshot of a longer
+one; only the others, the maximal conversations, are rendered.
+
+Turns are dealt out in order by range, so that a conversation of any length
+is spread over many tasks; what runs along it is carried from piece to piece.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.llm.common import saved
 from flowlens.sources.tables import read_table
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+PART_CHARS = 1 << 20  # a part of a conversation takes turns until it has so many characters
+PLACE = ["conv_id", "lone", "late", "turn", "h1", "h2"]
 
 
 def _turns(conversations: DataFrame) -> DataFrame:
-    """Turns with text and role filled in and the two hashes that stand for their content."""
+    """Turns with text and role filled in, and the ``place`` that tells them apart and orders them.
+
+    ``h1`` and ``h2`` stand for a turn's content; ``lone`` names a turn without ``conv_id`` by it.
+    """
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return conversations.select(
+    h1, h2 = F.xxhash64(role, text), F.xxhash64(text, F.lit(1), role)
+    known = F.col("conv_id").isNotNull()
+    place = F.struct(
         "conv_id",
-        F.col("turn").isNull().alias("late"),
-        "turn",
-        F.xxhash64(role, text).alias("h1"),
-        F.xxhash64(text, F.lit(1), role).alias("h2"),
-        role.alias("role"),
-        text.alias("text"),
+        F.when(known, "").otherwise(F.concat_ws(" ", h1, h2)).alias("lone"),
+        (known & F.col("turn").isNull()).alias("late"),
+        F.when(known, F.col("turn")).alias("turn"),
+        h1.alias("h1"),
+        h2.alias("h2"),
     )
+    return conversations.select(place.alias("place"), role.alias("role"), text.alias("text"))
+
+
+def _running(turns: DataFrame, total: Callable, add: Callable, values: dict[str, Column]) -> DataFrame:
+    """Add running totals of ``values`` along each conversation, across its pieces."""
+    along = Window.partitionBy("piece", "conv_id", "lone").orderBy(*PLACE[2:]).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("conv_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = turns.filter("conv_id is not null").groupBy("piece", "conv_id").agg(*[total(v).alias(n) for n, v in values.items()])
+    earlier = pieces.select("piece", "conv_id", *[total(n).over(before).alias(f"{n}_before") for n in values])
+    earlier = earlier.filter(F.col(f"{next(iter(values))}_before").isNotNull())  # at most one row for each piece
+    found = turns.withColumns({n: total(v).over(along) for n, v in values.items()}).join(F.broadcast(earlier), ["piece", "conv_id"], "left")
+    sums = {n: add(F.col(n), F.coalesce(f"{n}_before", F.lit(0).cast("long"))) for n in values}
+    return found.withColumns(sums).drop(*[f"{n}_before" for n in values])
 
 
-def maximal_conversations(conversations: DataFrame) -> DataFrame:
-    """Conversations that no longer one begins with: ``conv_id, n_turns, n_copies``.
+def _maximal(turns: DataFrame) -> DataFrame:
+    """Conversations that no longer one begins with: ``conv_id, lone, n_turns, n_copies``.
 
     Of conversations with the same turns the smallest ``conv_id`` stays, and
     ``n_copies`` tells how many there were.
     """
-    turns = _turns(conversations).select("conv_id", "late", "turn", "h1", "h2").distinct()
-    order = Window.partitionBy("conv_id").orderBy("late", "turn", "h1", "h2")
-    numbered = turns.select(
-        "conv_id",
-        "h1",
-        "h2",
-        F.row_number().over(order).alias("n_turns"),
-        F.lead(F.lit(True), 1, False).over(order).alias("more"),
-        F.struct("late", "turn", "h1", "h2").alias("place"),
-    )
-    so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prefixes = numbered.select(
-        "conv_id",
-        "n_turns",
-        "more",
-        F.bit_xor(F.xxhash64("n_turns", "h1", "h2")).over(so_far).alias("p1"),
-        F.bit_xor(F.xxhash64("h2", "n_turns", "h1")).over(so_far).alias("p2"),
-    )
-    name = ["n_turns", "p1", "p2"]
-    whole = (
-        prefixes.filter(~F.col("more")).groupBy(*name).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    )
-    longer = prefixes.filter("more").select(*name).distinct()
-    return whole.join(longer, name, "left_anti").select("conv_id", "n_turns", "n_copies")
+    name = ["n", "p1", "p2"]
+    last = turns.groupBy("conv_id", "lone").agg(F.max(F.struct(*name)).alias("last"), F.max("rows").alias("rows"))
+    copies = F.sum(F.when(F.col("conv_id").isNull(), F.col("rows")).otherwise(1)).alias("n_copies")
+    whole = last.select("conv_id", "lone", "rows", "last.*").groupBy(*name)
+    whole = whole.agg(F.min("conv_id").alias("conv_id"), F.min("lone").alias("lone"), F.count("*").alias("ending"), copies)
+    passing = turns.groupBy(*name).agg(F.count("*").alias("passing"))
+    return whole.join(passing, name).filter("passing = ending").select("conv_id", "lone", F.col("n").alias("n_turns"), "n_copies")
 
 
 def _rendered(turn: Column) -> Column:
@@ -72,21 +80,35 @@ def _rendered(turn: Column) -> Column:
     return F.concat(F.lit(TURN_START), turn["role"], F.lit("\n"), text, F.lit(f"{TURN_END}\n"))
 
 
-def format_chats(conversations: DataFrame) -> DataFrame:
-    """Render every maximal conversation as one training text.
+def format_chats(conversations: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """Render every maximal conversation as training text, long ones in parts.
 
-    Returns ``conv_id, n_turns, n_copies, text``.  Turns come in order of
-    ``turn``, those without a number last; of rows repeated in full one
-    counts, and different rows with the same number all stay.  A null role
-    becomes ``unknown``, a null text an empty turn, and rows without a
-    ``conv_id`` form one conversation.  Other columns are not read.  A
-    conversation becomes one string and must fit into one row.
+    Returns ``conv_id, part, n_turns, n_copies, text``; the parts of a
+    conversation in order of ``part`` make up its text.  A part holds whole
+    turns, of which the last begins within ``part_chars`` characters; numbers
+    start at 0 and skip some after a turn longer than that.  Turns come in
+    order of ``turn``, those without a number last; of rows repeated in full
+    one counts, and different rows with the same number all stay.  A null role
+    becomes ``unknown``, a null text an empty turn, and each row without a
+    ``conv_id`` is a conversation of its own.  Other columns are not read.
     """
-    kept = maximal_conversations(conversations).withColumnRenamed("conv_id", "kept_id")
-    turns = _turns(conversations).join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id")))
-    parts = F.array_sort(F.collect_set(F.struct("late", "turn", "h1", "h2", "role", "text")))
-    chats = turns.groupBy("conv_id", "n_turns", "n_copies").agg(parts.alias("turns"))
-    return chats.select("conv_id", "n_turns", "n_copies", F.array_join(F.transform("turns", _rendered), "").alias("text"))
+    turns = _turns(conversations)
+    size = F.char_length("role") + F.char_length("text") + len(TURN_START + TURN_END) + 2
+    placed = turns.groupBy("place").agg(F.count("*").alias("rows"), F.max(size).cast("long").alias("size")).select("place.*", "rows", "size")
+    placed = saved(placed.repartitionByRange(*PLACE).withColumn("piece", F.spark_partition_id()))
+    placed = _running(placed, F.sum, lambda a, b: a + b, {"n": F.lit(1).cast("long"), "end": F.col("size")})
+    names = {"p1": F.xxhash64("n", "h1", "h2"), "p2": F.xxhash64("h2", "n", "h1")}
+    placed = saved(_running(placed, F.bit_xor, lambda a, b: a.bitwiseXOR(b), names))
+
+    # Joined by piece, so that no task gets all turns of a long conversation.
+    key = F.struct("conv_id", "lone").alias("key")
+    pieces = placed.select("piece", key).distinct().join(_maximal(placed).select(key, "n_turns", "n_copies"), "key")
+    part = F.floor((F.col("end") - F.col("size")) / part_chars).alias("part")
+    kept = placed.select("piece", key, F.struct(*PLACE).alias("place"), "n", part).join(pieces, ["piece", "key"])
+    texts = turns.groupBy("place").agg(F.first("role").alias("role"), F.first("text").alias("text"))
+    said = texts.join(kept.drop("piece"), "place").groupBy("key", "part", "n_turns", "n_copies")
+    chats = said.agg(F.array_sort(F.collect_list(F.struct("n", "role", "text"))).alias("turns"))
+    return chats.select("key.conv_id", "part", "n_turns", "n_copies", F.array_join(F.transform("turns", _rendered), "").alias("text"))
 
 
 def conversation_texts(spark: SparkSession, data_dir: str) -> DataFrame:

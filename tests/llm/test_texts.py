@@ -17,6 +17,21 @@ def test_snapshots_collapse(spark):
     assert found[5]["text"] == "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nYes?<|im_end|>\n"
 
 
+def test_long_conversations_come_in_parts(spark):
+    # Chat turns made up for the test; those without a conversation belong to none together.
+    rows = [(1, i, "user", f"Turn {i}") for i in range(300)] + [(2, i, "user", f"Turn {i}") for i in range(200)]
+    rows += [(None, 0, "user", "Alone"), (None, 1, "user", "Alone"), (None, 1, "user", "Also alone"), (None, 0, "user", "Turn 0")]
+    chats = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    found = chat_format.format_chats(chats, part_chars=500).orderBy("conv_id", "part", "text").collect()
+    turn = "<|im_start|>user\n{}<|im_end|>\n".format
+    assert [(r["text"], r["n_copies"]) for r in found if r["conv_id"] is None] == [(turn("Alone"), 2), (turn("Also alone"), 1)]
+    parts = [r for r in found if r["conv_id"] is not None]
+    assert {(r["conv_id"], r["n_turns"]) for r in parts} == {(1, 300)}
+    assert [r["part"] for r in parts] == list(range(len(parts)))
+    assert max(len(r["text"]) for r in parts) < 500 + len(turn("Turn 299"))
+    assert "".join(r["text"] for r in parts) == "".join(turn(f"Turn {i}") for i in range(300))
+
+
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li>Home<li>News</ul></nav>
 <div class="cookie-notice">We use cookies</div><div id=content><p>Share this page</p><h1>Title {n} &amp; more</h1>
 <p>First&nbsp; text {n}<br>goes   on.<p><b>Second {n}</p></div><div class="comments"><p>Nice one</p></div>
