@@ -9,7 +9,7 @@ two ends of each record and aggregates with map-side partial aggregation.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.net import ipv4_to_long, long_to_ipv4
@@ -76,6 +76,56 @@ def as_popularity(flows: DataFrame, prefixes: DataFrame, k: int = 15, internal_p
     return _two_rankings(agg, ["asn"], ["asn", "owner", "flows", "bytes"], k)
 
 
+def volume_timeline(flows: DataFrame, width_s: int = 300, internal_prefix: str = HOME_PREFIX) -> DataFrame:
+    """Records and bytes per time bin and direction, each record's bytes spread evenly over its lifetime.
+
+    A record is not copied into every bin it lasts through.  It leaves at most
+    four marks: its shares of its first and last bin, and where the bins lie
+    that it fills entirely.  Running sums of these marks over the bins give
+    each bin its records and bytes.  The share of a filled bin is a decimal,
+    so what is added at one mark is taken away exactly at the other.
+    """
+    width = width_s * 1_000_000
+    inside = [F.coalesce(F.col(c).startswith(internal_prefix), F.lit(False)) for c in ("src_ip", "dst_ip")]
+    direction = (
+        F.when(inside[0] & inside[1], "internal").when(inside[0], "out").when(inside[1], "in").otherwise("external")
+    )
+    start, end, size = F.col("_start"), F.col("_end"), F.col("_bytes")
+    f = flows.filter(F.col("first_seen").isNotNull()).select(
+        direction.alias("direction"), F.unix_micros("first_seen").alias("_start"), F.unix_micros("last_seen").alias("_end"),
+        F.coalesce("bytes", F.lit(0)).cast("double").alias("_bytes"),
+    )
+    f = f.withColumn("_end", F.when(end > start, end).otherwise(start + 1))
+    f = f.withColumns({"_first": F.floor(start / width), "_last": F.floor((end - 1) / width)})
+    first, last, per_us = F.col("_first"), F.col("_last"), size / (end - start)
+    nothing, exact = F.lit(0).cast("decimal(28,12)"), (per_us * width).cast("decimal(28,12)")
+
+    def mark(bin_no: Column, flows: int, share: Column, filled: Column) -> Column:
+        return F.struct(
+            bin_no.alias("bin"), F.lit(flows).alias("flows"), share.cast("double").alias("share"), filled.alias("filled")
+        )
+
+    short = F.array(mark(first, 1, size, nothing), mark(first + 1, -1, F.lit(0), nothing))
+    long = F.array(
+        mark(first, 1, per_us * ((first + 1) * width - start), nothing),
+        mark(first + 1, 0, F.lit(0), exact),
+        mark(last, 0, per_us * (end - last * width), -exact),
+        mark(last + 1, -1, F.lit(0), nothing),
+    )
+    marks = f.select("direction", F.explode(F.when(first == last, short).otherwise(long)).alias("m")).select("direction", "m.*")
+    bins = marks.groupBy("direction", "bin").agg(*[F.sum(c).alias(c) for c in ("flows", "share", "filled")])
+    order = Window.partitionBy("direction").orderBy("bin")  # one row for each bin, however many records
+    running = bins.select(
+        "direction", "bin", "share", F.sum("flows").over(order).alias("flows"), F.sum("filled").over(order).cast("double").alias("filled"),
+        F.lead("bin").over(order).alias("_next"),
+    ).filter(F.col("flows") > 0)
+    every = running.select("*", F.explode(F.sequence("bin", F.col("_next") - 1)).alias("at"))
+    share = F.when(F.col("at") == F.col("bin"), F.col("share")).otherwise(0.0)
+    return every.select(
+        F.timestamp_micros(F.col("at") * width).alias("bin_start"), "direction", "flows", (F.col("filled") + share).alias("bytes")
+    )
+
+
 def address_integers(flows: DataFrame) -> DataFrame:
     """Every distinct record address as an unsigned integer and back to canonical dotted text."""
     addrs = flows.select(F.explode(F.array("src_ip", "dst_ip")).alias("address")).filter(

@@ -71,6 +71,63 @@ def endpoint_stats(pkts: DataFrame) -> DataFrame:
     )
 
 
+def _flow_volumes(pkts: DataFrame) -> DataFrame:
+    """Packets, bytes and first and last integer time of every directed flow."""
+    p = with_time_us(_int_proto(pkts).select(*DIR_FLOW_KEY, "ts", "ip_len"))
+    return p.groupBy(*DIR_FLOW_KEY).agg(
+        F.count(F.lit(1)).alias("packets"), F.coalesce(F.sum(F.col("ip_len").cast("long")), F.lit(0)).alias("bytes"),
+        F.min("t").alias("first_us"), F.max("t").alias("last_us"),
+    )
+
+
+def _side(flag: Column, value: str) -> Column:
+    return F.coalesce(F.sum(F.when(flag, F.col(value))), F.lit(0))
+
+
+def host_conversations(pkts: DataFrame) -> DataFrame:
+    """Traffic each way between every two addresses of a capture, over all ports and protocols.
+
+    Packets are reduced to flows, flows to conversations and these to pairs of
+    hosts, so conversations are counted exactly without a distinct count, and
+    a busy pair never meets in one task before it is reduced.
+    """
+    a, b = F.struct(F.col("sIP").alias("ip"), F.col("sPort").alias("port")), F.struct(F.col("dIP").alias("ip"), F.col("dPort").alias("port"))
+    hosts = ["capture_id", F.least("sIP", "dIP").alias("host_a"), F.greatest("sIP", "dIP").alias("host_b")]
+    forth = F.col("sIP") <= F.col("dIP")
+    conv = _flow_volumes(pkts).groupBy(*hosts, "ip_proto", F.least(a, b).alias("_a"), F.greatest(a, b).alias("_b")).agg(
+        _side(forth, "packets").alias("packets_ab"), _side(forth, "bytes").alias("bytes_ab"),
+        _side(~forth, "packets").alias("packets_ba"), _side(~forth, "bytes").alias("bytes_ba"),
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
+    )
+    volumes = ["packets_ab", "bytes_ab", "packets_ba", "bytes_ba"]
+    return conv.groupBy("capture_id", "host_a", "host_b").agg(
+        *[F.sum(c).alias(c) for c in volumes], F.count(F.lit(1)).alias("conversations"), F.min("first_us").alias("start_us"),
+        ((F.max("last_us") - F.min("first_us")) / F.lit(1e6)).alias("duration_s"),
+    )
+
+
+def port_endpoints(pkts: DataFrame) -> DataFrame:
+    """Packets, bytes and number of peers of every address, protocol and port of a capture.
+
+    Each end of a flow is first counted by peer, which spreads a busy server
+    over its peers, and these rows are then counted per socket.
+    """
+    ends = F.array(
+        F.struct(F.col("sIP").alias("address"), F.col("sPort").alias("port"), F.col("dIP").alias("peer"), F.lit(True).alias("sent")),
+        F.struct(F.col("dIP").alias("address"), F.col("dPort").alias("port"), F.col("sIP").alias("peer"), F.lit(False).alias("sent")),
+    )
+    sides = _flow_volumes(pkts).select("capture_id", "ip_proto", "packets", "bytes", F.explode(ends).alias("e"))
+    sides = sides.select("capture_id", "ip_proto", "packets", "bytes", "e.*")
+    sent = F.col("sent")
+    socket = ["capture_id", "ip_proto", "address", "port"]
+    by_peer = sides.groupBy(*socket, "peer").agg(
+        _side(sent, "packets").alias("packets_sent"), _side(sent, "bytes").alias("bytes_sent"),
+        _side(~sent, "packets").alias("packets_received"), _side(~sent, "bytes").alias("bytes_received"),
+    )
+    volumes = ["packets_sent", "bytes_sent", "packets_received", "bytes_received"]
+    return by_peer.groupBy(*socket).agg(*[F.sum(c).alias(c) for c in volumes], F.count(F.lit(1)).alias("peers"))
+
+
 def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each ``keys`` group in ``order``, numbered from 1.
 
@@ -319,6 +376,21 @@ def segment_summary(pieces: DataFrame) -> DataFrame:
     )
 
 
+def split_by_duration(pkts: DataFrame, length_s: float = 60) -> DataFrame:
+    """Every packet with the number ``piece``, from 0, of the ``length_s`` seconds of its capture that it falls in."""
+    p = with_time_us(pkts).join(capture_origins(pkts), "capture_id")
+    piece = F.floor((F.col("t") - F.col("origin")) / F.lit(round(length_s * 1e6))).cast("long")
+    return p.withColumn("piece", piece).drop("t", "origin")
+
+
+def duration_summary(pieces: DataFrame) -> DataFrame:
+    """One row per capture and piece: packets, first and last integer time, bytes."""
+    return with_time_us(pieces).groupBy("capture_id", "piece").agg(
+        F.count(F.lit(1)).alias("packets"), F.min("t").alias("first_us"), F.max("t").alias("last_us"),
+        F.sum(F.col("ip_len").cast("long")).alias("bytes"),
+    )
+
+
 def capture_overview(pkts: DataFrame) -> DataFrame:
     """One row per capture: span, volume, protocol mix, conversations, hosts, names and marks."""
     a, b = endpoint_text("sIP", "sPort"), endpoint_text("dIP", "dPort")

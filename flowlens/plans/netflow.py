@@ -34,6 +34,11 @@ def as_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.as_popularity(_flows(spark, data_dir), read_table(spark, data_dir, NET_PREFIXES))
 
 
+def flow_volume_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic into, out of and within the campus per five minutes."""
+    return W.volume_timeline(_flows(spark, data_dir))
+
+
 def address_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct record address as an integer and back."""
     return W.address_integers(_flows(spark, data_dir))
@@ -119,3 +124,22 @@ SELECT address, value,
   CASE WHEN value IS NOT NULL THEN (value >> 24) || '.' || ((value >> 16) & 255) || '.' || ((value >> 8) & 255) || '.' || (value & 255) END
     AS canonical
 FROM v"""
+
+
+_SEEN = """CASE WHEN regexp_full_match(trim(date_{w}_seen), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         AND regexp_full_match(trim(time_{w}_seen), '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
+    THEN epoch_us(try_strptime(trim(date_{w}_seen) || ' ' || trim(time_{w}_seen), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S'])) END"""
+
+# Same result in DuckDB SQL: every record copied into each five minutes that it lasts through.
+FLOW_VOLUME_TIMELINE_SQL = f"""
+WITH r AS (
+  SELECT {_SEEN.format(w='first')} AS s, {_SEEN.format(w='last')} AS l, coalesce({_BYTES}, 0) AS bytes,
+    CASE WHEN starts_with(trim(src_ip), '10.8.') AND starts_with(trim(dst_ip), '10.8.') THEN 'internal'
+         WHEN starts_with(trim(src_ip), '10.8.') THEN 'out' WHEN starts_with(trim(dst_ip), '10.8.') THEN 'in'
+         ELSE 'external' END AS direction
+  FROM flow_records
+), f AS (SELECT s, CASE WHEN l > s THEN l ELSE s + 1 END AS e, bytes, direction FROM r WHERE s IS NOT NULL),
+b AS (SELECT *, unnest(range(s // 300000000, (e - 1) // 300000000 + 1)) AS bin FROM f)
+SELECT make_timestamp(bin * 300000000) AS bin_start, direction, count(*) AS flows,
+       sum(bytes::DOUBLE * (least(e, (bin + 1) * 300000000) - greatest(s, bin * 300000000)) / (e - s)) AS bytes
+FROM b GROUP BY ALL"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators import traffic as T
 from flowlens.plans.sqlparts import CONV, oriented_packets
+from flowlens.session import new_folder
+from flowlens.sources.sinks import write_balanced
 from flowlens.sources.tables import PACKETS, read_table
 
 
@@ -105,6 +107,28 @@ def write_segments(spark: SparkSession, data_dir: str, out: str, size: int = 20)
     pieces.write.mode("errorifexists").partitionBy("capture_id", "piece").parquet(out)
 
 
+def write_pieces(spark: SparkSession, data_dir: str, out: str, length_s: float = 60, rows_per_file: int = 1_000_000) -> None:
+    """Write each ``length_s`` seconds of every capture as its own Parquet partition; fails if ``out`` exists."""
+    write_balanced(T.split_by_duration(_pkts(spark, data_dir), length_s), out, ["capture_id", "piece"], rows_per_file)
+
+
+def split_by_duration(spark: SparkSession, data_dir: str, length_s: float = 60) -> DataFrame:
+    """Split each capture into pieces of one minute, written as partitions, and report each piece."""
+    out = new_folder(spark, "pieces")
+    write_pieces(spark, data_dir, out, length_s)
+    return T.duration_summary(spark.read.schema(_pkts(spark, data_dir).schema.add("piece", "long")).parquet(out))
+
+
+def host_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who talks to whom: traffic each way between every two addresses of a capture."""
+    return T.host_conversations(_pkts(spark, data_dir))
+
+
+def port_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packets, bytes and peers of every socket of a capture."""
+    return T.port_endpoints(_pkts(spark, data_dir))
+
+
 def capture_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per capture."""
     return T.capture_overview(_pkts(spark, data_dir))
@@ -297,3 +321,39 @@ SELECT capture_id, count(*) AS packets, CAST(sum(ip_len) AS BIGINT) AS bytes,
   count(tcp_retransmission) AS marked
 FROM packets JOIN h USING (capture_id)
 GROUP BY capture_id"""
+
+
+# Same result in DuckDB SQL: one row per capture and minute since its first packet.
+SPLIT_BY_DURATION_SQL = """
+WITH p AS (SELECT *, CAST(round(ts * 1000000) AS BIGINT) AS t FROM packets)
+SELECT capture_id, (t - origin) // 60000000 AS piece, count(*) AS packets, min(t) AS first_us, max(t) AS last_us,
+       CAST(sum(ip_len) AS BIGINT) AS bytes
+FROM p JOIN (SELECT capture_id, min(t) AS origin FROM p GROUP BY ALL) USING (capture_id)
+GROUP BY ALL"""
+
+# Same result in DuckDB SQL: traffic between every two addresses.
+HOST_CONVERSATIONS_SQL = """
+WITH p AS (
+  SELECT capture_id, CAST(round(ts * 1000000) AS BIGINT) AS t, ip_len, sIP <= dIP AS forth,
+         least(sIP, dIP) AS host_a, greatest(sIP, dIP) AS host_b,
+         coalesce(sPort, -1) AS sp, coalesce(dPort, -1) AS dp, sIP, dIP, ip_proto
+  FROM packets
+)
+SELECT capture_id, host_a, host_b,
+  count(*) FILTER (forth) AS packets_ab, CAST(coalesce(sum(ip_len) FILTER (forth), 0) AS BIGINT) AS bytes_ab,
+  count(*) FILTER (NOT forth) AS packets_ba, CAST(coalesce(sum(ip_len) FILTER (NOT forth), 0) AS BIGINT) AS bytes_ba,
+  count(DISTINCT CASE WHEN sIP < dIP OR (sIP = dIP AND sp <= dp) THEN (ip_proto, sp, dp) ELSE (ip_proto, dp, sp) END) AS conversations,
+  min(t) AS start_us, (max(t) - min(t)) / 1e6 AS duration_s
+FROM p GROUP BY ALL"""
+
+# Same result in DuckDB SQL: traffic and distinct peers of every address, protocol and port.
+PORT_ENDPOINTS_SQL = """
+WITH e AS (
+  SELECT capture_id, CAST(ip_proto AS INTEGER) AS ip_proto, sIP AS address, sPort AS port, dIP AS peer, TRUE AS sent, ip_len FROM packets
+  UNION ALL SELECT capture_id, ip_proto, dIP, dPort, sIP, FALSE, ip_len FROM packets
+)
+SELECT capture_id, ip_proto, address, port,
+  count(*) FILTER (sent) AS packets_sent, CAST(coalesce(sum(ip_len) FILTER (sent), 0) AS BIGINT) AS bytes_sent,
+  count(*) FILTER (NOT sent) AS packets_received, CAST(coalesce(sum(ip_len) FILTER (NOT sent), 0) AS BIGINT) AS bytes_received,
+  count(DISTINCT peer) AS peers
+FROM e GROUP BY ALL"""

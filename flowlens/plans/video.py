@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators.resolution import label_chunks, resolution_model
+from flowlens.operators.sessions import viewing_sessions
 from flowlens.operators.stats import ecdf_long
 from flowlens.operators.video import chunk_interarrivals as _chunk_gaps
 from flowlens.operators.video import detect_chunks
@@ -47,6 +48,11 @@ def player_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return _player_states(parse_player_stats(read_table(spark, data_dir, PLAYER_STATS)))
 
 
+def viewing_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stalls, buffer and resolution of every viewing session beside the video chunks of its capture."""
+    return viewing_sessions(parse_player_stats(read_table(spark, data_dir, PLAYER_STATS)), read_table(spark, data_dir, PACKETS))
+
+
 _CHUNK_ROWS = f"""
 WITH r AS (
   SELECT *, sum(CASE WHEN is_req THEN 1 ELSE 0 END) OVER (
@@ -123,3 +129,37 @@ WITH s AS (
 SELECT session, viewport_frames, current_optimal_res, buffer_health, state, playback_progress,
        min(ts) AS first_ts, count(*) AS samples
 FROM s GROUP BY ALL"""
+
+
+_NUMBER = """CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim({c}) AS DOUBLE) END"""
+
+# Same result in DuckDB SQL: one row per viewing session.
+VIEWING_SESSION_REPORT_SQL = (
+    _CHUNK_ROWS
+    + f""", d AS (
+  SELECT DISTINCT session, {_NUMBER.format(c='timestamp')} AS ts, {_NUMBER.format(c='buffer_health')} AS health,
+    {_NUMBER.format(c='playback_progress')} AS progress, viewport_frames, current_optimal_res, state
+  FROM player_stats
+), q AS (
+  SELECT *, CAST(round(ts * 1000000) AS BIGINT) AS t,
+    CASE WHEN contains(current_optimal_res, ' / ') THEN trim(split_part(current_optimal_res, ' / ', 1)) END AS res
+  FROM d WHERE ts IS NOT NULL
+), h AS (
+  SELECT session, t, health <= 0 AS stalled, lag(health <= 0, 1, FALSE) OVER w AS before, lead(t) OVER w AS next
+  FROM q WHERE health IS NOT NULL WINDOW w AS (PARTITION BY session ORDER BY t, health, res NULLS FIRST)
+), st AS (
+  SELECT session, count(*) FILTER (NOT before) AS stalls, sum(coalesce(next - t, 0)) / 1e6 AS stall_s FROM h WHERE stalled GROUP BY ALL
+), sw AS (
+  SELECT session, count(*) AS switches FROM (
+    SELECT session, res, lag(res) OVER (PARTITION BY session ORDER BY t, health NULLS FIRST, res) AS before FROM q WHERE res IS NOT NULL
+  ) WHERE res <> before GROUP BY ALL
+), ch AS (
+  SELECT capture_id AS session, count(*) AS chunks, CAST(sum(size) AS BIGINT) AS chunk_bytes, avg(first_us - request_us) / 1e3 AS mean_ttfb_ms
+  FROM k GROUP BY ALL
+), t AS (
+  SELECT session, count(*) AS samples, min(t) AS start_us, (max(t) - min(t)) / 1e6 AS watch_s, avg(health) AS mean_buffer_s FROM q GROUP BY ALL
+)
+SELECT session, samples, start_us, watch_s, coalesce(stalls, 0) AS stalls, coalesce(stall_s, 0.0) AS stall_s, mean_buffer_s,
+       coalesce(switches, 0) AS switches, coalesce(chunks, 0) AS chunks, coalesce(chunk_bytes, 0) AS chunk_bytes, mean_ttfb_ms
+FROM t LEFT JOIN st USING (session) LEFT JOIN sw USING (session) LEFT JOIN ch USING (session)"""
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowlens-checkpoints-"))
         return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+
+
+def new_folder(spark: SparkSession, job: str) -> str:
+    """Path of a new folder for the tables of one run of ``job``, below the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid4()}"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from flowlens.functions.net import epoch_us
+from flowlens.operators.scan import materialize, ordered_scan
 
 
 def write_packets(df: DataFrame, out: str, merge: bool = False, partition: str = "capture_id") -> None:
@@ -15,6 +16,27 @@ def write_packets(df: DataFrame, out: str, merge: bool = False, partition: str =
     (writer.parquet(out) if merge else writer.partitionBy(partition).parquet(out))
 
 
+def write_balanced(df: DataFrame, out: str, keys: list[str], rows_per_file: int = 1_000_000) -> None:
+    """Write one Parquet partition per value of ``keys`` from tasks of about equal size; fails if ``out`` exists.
+
+    Laid end to end, the partitions are cut every ``rows_per_file`` rows, and
+    each cut is one task.  A large partition is so spread over several files,
+    while small ones share a task and get one file each, or two where a cut
+    falls inside.  A row's place within its partition is drawn from its hash,
+    so nothing but the sizes of the partitions is sorted.
+    """
+    key = F.struct(*keys)
+    sizes = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = sizes.withColumn("_part", F.pmod(F.xxhash64("_key"), F.lit(1024)))
+    order = [F.col("_part"), F.col("_key")]
+    laid = materialize(ordered_scan(sizes, [], order, F.col("_part"), sums={"_upto": F.col("_rows")}), reliable=True)
+    total = laid.agg(F.sum("_rows")).first()[0] or 0
+    place = F.col("_upto") - 1 - F.pmod(F.xxhash64(*df.columns), F.col("_rows"))
+    placed = df.withColumn("_key", key).join(laid.select("_key", "_rows", "_upto"), "_key")
+    tasks = placed.withColumn("_task", F.floor(place / rows_per_file).cast("int")).repartitionById(max(1, -(-total // rows_per_file)), "_task")
+    tasks.select(*df.columns).write.mode("errorifexists").partitionBy(*keys).parquet(out)
+
+
 def tsv_fields(df: DataFrame, decimals: int = 6) -> list:
     """Every column as text: integers in base 10, doubles with fixed decimals, null as empty text."""
     out = []
