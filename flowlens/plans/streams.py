@@ -34,11 +34,10 @@ def stream_packet_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_video_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Video chunks emitted as they close, then the open ones at end of input."""
+    """Video chunks written as they close and corrected by late packets, with the open ones at the end of input."""
     work = work_folder(spark, "video-chunks")
     chunks.chunk_stream(spark, table_path(data_dir, PACKETS), work)
-    chunks.close_all(spark, work)
-    return chunks.emitted_chunks(spark, work)
+    return chunks.emitted_chunks(spark, work, ended=True)
 
 
 def stream_external_volume(spark: SparkSession, data_dir: str) -> DataFrame:

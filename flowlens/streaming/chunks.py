@@ -1,134 +1,143 @@
-"""Incremental video chunk detection as packets stream in.
-
-Each micro-batch adds its requests and responses to the *pending* rows of
-their conversations and recomputes the chunks of the pending rows with the
-batch operators.  A chunk is final once the next request has been seen and
-the conversation's event time has moved ``lateness_us`` past that request:
-no row older than that is expected, so the chunk cannot change and is
-emitted.  Pending rows before the first open request are then dropped, which
-keeps the state bounded by the lateness horizon.  At the end of the input
-every conversation is closed and its open chunks are emitted too.
-
-State (pending rows and per-conversation counters) and emitted chunks are
-written per micro-batch under the job's folder; a re-run batch replaces its
-own output, so no chunk is emitted twice across stops and restarts.
+"""Video chunks as packets stream in, corrected when late packets arrive.
+
+Each conversation keeps its requests and responses in the stream's state,
+packed by ``BUCKET_US`` of their own time.  A batch loads only the buckets that
+its packets fall in, and those up to the requests around them: a packet that is
+days late costs no more than a recent one, and idle conversations are not
+touched.
+
+What a batch changes is written as one row per request, with the responses it
+has so far and the time of the next request, which closes it.  The newest row
+of a request replaces earlier ones, so chunks that were written too early are
+corrected; they are numbered as they are read.  A batch that is run again after
+a failure overwrites its own rows.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from flowlens.functions.keys import CONV_KEY
-from flowlens.operators.video import (
-    CHUNK_COLS,
-    RELEVANT_COLS,
-    index_requests,
-    number_chunks,
-    relevant_packets,
-    request_chunks,
-)
-from flowlens.operators.scan import release_shared
-from flowlens.streaming.common import latest_batch, read_batches, read_stream, run_to_end, write_batch
-
-PENDING_DDL = (
-    "capture_id string, ip_proto int, client_ip string, client_port int, server_ip string, server_port int, "
-    "t long, tcp_seq long, tcp_ack long, ip_len int, sIP string, is_req boolean, is_resp boolean"
-)
-STATE_DDL = (
-    "capture_id string, ip_proto int, client_ip string, client_port int, server_ip string, server_port int, "
-    "emitted long, boundary_us long, max_us long"
-)
-CHUNK_DDL = (
-    "capture_id string, ip_proto int, client_ip string, client_port int, server_ip string, server_port int, "
-    "chunk_no long, request_us long, size long, packets long, ttfb_us long, download_us long, duration_us long"
+from flowlens.operators.video import CHUNK_COLS, number_chunks, relevant_packets
+from flowlens.streaming.common import latest_per_key, read_batches, read_stream, run_to_end, write_batch
+
+BUCKET_US = 10_000_000
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+CONV_DDL = "capture_id string, ip_proto int, client_ip string, client_port int, server_ip string, server_port int"
+# A packet in the state; its first columns are the packet order, with -1 for null.
+PACKED = ["t", "tcp_seq", "tcp_ack", "ip_len", "from_higher", "is_req"]
+REQUEST = ["request_us", "tcp_seq", "tcp_ack", "ip_len"]
+REQUEST_DDL = (
+    "conversation string, request_us long, tcp_seq long, tcp_ack long, ip_len long, "
+    "packets long, size long, first_us long, last_us long, next_request_us long"
 )
 
 
-def _key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_ck", F.struct(*[F.col(k) for k in CONV_KEY]))
-
-
-def _chunks_of(pending: DataFrame, state: DataFrame, chunk_min: int) -> DataFrame:
-    """Every request chunk of the pending rows, with kept chunks numbered after those already emitted."""
-    indexed = index_requests(pending).filter(F.col("req_idx") > 0)
-    per_request = request_chunks(indexed, chunk_min)
-    return _key(per_request).join(_key(state).select("_ck", "emitted", "max_us"), "_ck", "left").drop("_ck")
-
-
-def _step(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, chunk_min: int, lateness_us: int,
-          close: bool = False) -> None:
-    pending_dir, state_dir, chunk_dir = (os.path.join(folder, n) for n in ("pending", "state", "chunks"))
-    previous = latest_batch(spark, pending_dir, PENDING_DDL, batch_id)
-    state = latest_batch(spark, state_dir, STATE_DDL, batch_id)
-    pending = previous.unionByName(batch.select(*RELEVANT_COLS))
-    seen = pending.groupBy(*CONV_KEY).agg(F.max("t").alias("_m"))
-    state = (
-        _key(seen).join(_key(state).drop(*CONV_KEY), "_ck", "left").drop("_ck")
-        .select(
-            *CONV_KEY,
-            F.coalesce(F.col("emitted"), F.lit(0)).alias("emitted"),
-            "boundary_us",
-            F.greatest(F.col("_m"), F.coalesce(F.col("max_us"), F.col("_m"))).alias("max_us"),
-        )
-    )
-    chunks = _chunks_of(pending, state, chunk_min)
-    final = F.lit(True) if close else (
-        F.col("next_request_us").isNotNull() & (F.col("next_request_us") + lateness_us <= F.col("max_us"))
-    )
-    done = chunks.filter(final)
-    kept = number_chunks(done.filter(F.col("kept")))
-    emitted = kept.withColumn("chunk_no", F.col("chunk_no") + F.col("emitted")).select(*CHUNK_COLS)
-    write_batch(emitted, chunk_dir, batch_id)
-    if close:
-        release_shared()
-        return
-    progress = done.groupBy(*CONV_KEY).agg(
-        F.count_if("kept").alias("_new"), F.max("next_request_us").alias("_boundary")
-    )
-    new_state = _key(state).join(_key(progress).drop(*CONV_KEY), "_ck", "left").select(
-        *CONV_KEY,
-        (F.col("emitted") + F.coalesce(F.col("_new"), F.lit(0))).alias("emitted"),
-        F.coalesce(F.col("_boundary"), F.col("boundary_us")).alias("boundary_us"),
-        "max_us",
+def requests(packets: np.ndarray, count: int) -> pd.DataFrame:
+    """The first ``count`` requests among the given packets, each with the responses up to the next request."""
+    packets = packets[np.lexsort(packets.T[len(PACKED) - 2 :: -1])]
+    starts = np.flatnonzero(packets[:, 5])
+    ends = np.append(starts[1:], len(packets))
+    sizes = np.append(0, np.where(packets[:, 5], 0, packets[:, 3]).cumsum())
+    found = pd.DataFrame(packets[starts, :4], columns=REQUEST)
+    found["packets"] = ends - starts - 1
+    found["size"] = sizes[ends] - sizes[starts]
+    answered = found["packets"] > 0
+    found["first_us"] = pd.Series(packets[np.minimum(starts + 1, len(packets) - 1), 0], dtype="Int64").where(answered)
+    found["last_us"] = pd.Series(packets[ends - 1, 0], dtype="Int64").where(answered)
+    found["next_request_us"] = found["request_us"].shift(-1).astype("Int64")
+    return found[:count].drop_duplicates(REQUEST, keep="last")  # of a repeated request only the last has responses
+
+
+class ChunkState(StatefulProcessor):
+    """Packets of one conversation by time bucket, and the number of requests in each bucket."""
+
+    def init(self, handle) -> None:
+        self.packets = handle.getMapState("packets", "bucket long", "rows binary")
+        self.buckets = handle.getValueState("buckets", "counts binary")
+
+    def close(self) -> None:
+        pass
+
+    def _load(self, bucket: int) -> np.ndarray:
+        known = self.packets.containsKey((bucket,))
+        rows = self.packets.getValue((bucket,))[0] if known else b""
+        return np.frombuffer(rows, np.int64).reshape(-1, len(PACKED))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = np.concatenate([r[PACKED].to_numpy(np.int64) for r in rows])
+        counts = dict(np.frombuffer(self.buckets.get()[0], np.int64).reshape(-1, 2).tolist()) if self.buckets.exists() else {}
+        at, loaded = new[:, 0] // BUCKET_US, {}
+        order = np.argsort(at, kind="stable")
+        touched, first = np.unique(at[order], return_index=True)
+        for bucket, part in zip(touched.tolist(), np.split(new[order], first[1:])):
+            loaded[bucket] = np.concatenate([self._load(bucket), part])
+            self.packets.updateValue((bucket,), (loaded[bucket].tobytes(),))
+            counts[bucket] = int(loaded[bucket][:, 5].sum())
+        every = np.array(sorted(counts.items()), np.int64)
+        self.buckets.update((every.tobytes(),))
+
+        # Requests change in touched buckets, and in the last bucket with a request before each of them.
+        asked = every[every[:, 1] > 0, 0]
+        before = np.searchsorted(asked, touched) - 1
+        changed = np.union1d(asked[before[before >= 0]], np.intersect1d(asked, touched))
+        found = []
+        for bucket in changed.tolist():
+            place = np.searchsorted(asked, bucket) + 1
+            until = asked[place] if place < len(asked) else every[-1, 0]
+            span = every[np.searchsorted(every[:, 0], bucket) : np.searchsorted(every[:, 0], until) + 1, 0]
+            found.append(requests(np.concatenate([loaded[b] if b in loaded else self._load(b) for b in span.tolist()]), counts[bucket]))
+        if found:
+            yield pd.concat(found).assign(conversation=key[0])[[c.split()[0] for c in REQUEST_DDL.split(", ")]]
+
+
+def chunk_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None, available_now: bool = True):
+    """Start the chunk detector over the packet files of ``source``; state and results are kept in ``folder``."""
+    packets = relevant_packets(read_stream(spark, source, spark.read.parquet(source).schema, files_per_batch))
+    higher = F.when(F.col("is_up"), F.col("client_ip") > F.col("server_ip")).otherwise(F.col("server_ip") > F.col("client_ip"))
+    packed = packets.select(
+        F.to_json(F.struct(*CONV_KEY)).alias("conversation"), "t",
+        *[F.coalesce(F.col(c).cast("long"), F.lit(-1)).alias(c) for c in ("tcp_seq", "tcp_ack", "ip_len")],
+        F.coalesce(higher, F.lit(False)).cast("long").alias("from_higher"), F.col("is_req").cast("long").alias("is_req"),
     )
-    write_batch(new_state, state_dir, batch_id)
-    kept_rows = _key(pending).join(_key(new_state).select("_ck", "boundary_us"), "_ck", "left").filter(
-        F.col("boundary_us").isNull() | (F.col("t") >= F.col("boundary_us"))
-    )
-    write_batch(kept_rows.select(*RELEVANT_COLS), pending_dir, batch_id)
-    release_shared()
-
-
-def chunk_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None,
-                 chunk_min: int = 80_000, lateness_us: int = 600_000_000, available_now: bool = True):
-    """Start the incremental chunk detector over the packet files of ``source``."""
-    schema = spark.read.parquet(source).schema
-    rel = relevant_packets(read_stream(spark, source, schema, files_per_batch)).select(*RELEVANT_COLS)
+    changed = packed.groupBy("conversation").transformWithStateInPandas(ChunkState(), REQUEST_DDL, "Update", "None")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _step(spark, batch, batch_id, folder, chunk_min, lateness_us)
+        write_batch(batch, os.path.join(folder, "requests"), batch_id)
 
-    writer = rel.writeStream.foreachBatch(each).option("checkpointLocation", os.path.join(folder, "checkpoint"))
+    writer = changed.writeStream.outputMode("update").foreachBatch(each)
+    writer = writer.option("checkpointLocation", os.path.join(folder, "checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    q = writer.start()
+    own = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)  # the query keeps the setting it was started with
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(PROVIDER, own)
     if available_now:
-        run_to_end(q)
-    return q
-
-
-def close_all(spark: SparkSession, folder: str, chunk_min: int = 80_000) -> None:
-    """End of input: emit every open chunk of every conversation, numbered after the emitted ones."""
-    batches = read_batches(spark, os.path.join(folder, "state"), STATE_DDL)
-    last = batches.agg(F.max("batch_id")).first()[0]
-    nxt = 0 if last is None else int(last) + 1
-    empty = spark.createDataFrame([], PENDING_DDL)
-    _step(spark, empty, nxt, folder, chunk_min, 0, close=True)
-
-
-def emitted_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every chunk emitted so far."""
-    return read_batches(spark, os.path.join(folder, "chunks"), CHUNK_DDL).drop("batch_id")
+        run_to_end(query)
+    return query
+
+
+def emitted_chunks(spark: SparkSession, folder: str, ended: bool = False, chunk_min: int = 80_000) -> DataFrame:
+    """Every chunk that a next request has closed so far; with ``ended`` input the open ones, too."""
+    written = read_batches(spark, os.path.join(folder, "requests"), REQUEST_DDL)
+    newest = latest_per_key(written, ["conversation", *REQUEST])
+    kept = newest.filter((F.col("packets") > 0) & (F.col("size") >= chunk_min))
+    chunks = kept.select(
+        F.from_json("conversation", CONV_DDL).alias("c"), "request_us", "size", "packets", "next_request_us",
+        F.struct(*REQUEST).alias("req_idx"), (F.col("first_us") - F.col("request_us")).alias("ttfb_us"),
+        (F.col("last_us") - F.col("first_us")).alias("download_us"),
+        (F.coalesce("next_request_us", "last_us") - F.col("request_us")).alias("duration_us"),
+    ).select("c.*", "*")
+    chunks = number_chunks(chunks)
+    return (chunks if ended else chunks.filter("next_request_us is not null")).select(*CHUNK_COLS)

@@ -7,8 +7,10 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
+from flowlens.operators.video import CHUNK_COLS, detect_chunks
 from flowlens.plans import ingest, streams, video
 from flowlens.streaming import aggregates, chunks, export, media
 
@@ -76,18 +78,14 @@ def test_external_volume_stream_restart(spark, sf_dir, work):
     assert_same_rows(aggregates.external_volume_result(spark, out), sf_dir, streams.STREAM_EXTERNAL_VOLUME_SQL)
 
 
-def test_video_chunk_stream_emits_final_chunks_once(spark, sf_dir, work):
+def test_video_chunk_stream_restart(spark, sf_dir, work):
     names, landing = _staged(os.path.join(sf_dir, "packets.parquet"), 5)
     _arrive(names, landing, 3)
     chunks.chunk_stream(spark, landing, work, files_per_batch=1)
-    early = chunks.emitted_chunks(spark, work).collect()
+    assert not chunks.emitted_chunks(spark, work).isEmpty()
     _arrive(names, landing, 5)
     chunks.chunk_stream(spark, landing, work, files_per_batch=1)
-    chunks.close_all(spark, work)
-    final = chunks.emitted_chunks(spark, work)
-    assert_same_rows(final, sf_dir, video.VIDEO_CHUNKS_SQL)
-    final_rows = {tuple(r) for r in final.collect()}
-    assert all(tuple(r) in final_rows for r in early), "a chunk emitted early changed later"
+    assert_same_rows(chunks.emitted_chunks(spark, work, ended=True), sf_dir, video.VIDEO_CHUNKS_SQL)
 
 
 def test_rtp_quality_stream_revises_to_batch_result(spark, sf_dir, work):
@@ -99,27 +97,33 @@ def test_rtp_quality_stream_revises_to_batch_result(spark, sf_dir, work):
     assert_same_rows(media.current_quality(spark, work), sf_dir, streams.STREAM_RTP_QUALITY_SQL)
 
 
-def test_video_chunk_stream_emits_closed_chunks_early(spark, work):
+def _video(spark, requests, responses, capture="example.pcap"):
+    """A made-up video conversation: 70 responses after each of ``responses``, times in seconds."""
     from test_worked_examples import PACKET_SCHEMA, _packet
 
-    from flowlens.operators.video import CHUNK_COLS, detect_chunks
-
-    # A made-up video conversation: one request every 10 s, each answered by 70 responses.
-    rows = []
-    for i in range(12):
-        rows.append(_packet(i * 10_000, True, 1200))
-        rows += [_packet(i * 10_000 + 5 + k, False, 1400) for k in range(70)]
-    df = spark.createDataFrame(rows, PACKET_SCHEMA)
-    landing = tempfile.mkdtemp(prefix="landing-")
-    first = df.filter(df.ts < 1_772_000_000.0 + 60.0)
-    first.write.parquet(os.path.join(landing, "part-000"))
-    chunks.chunk_stream(spark, os.path.join(landing, "*"), work, lateness_us=15_000_000)
-    early = {tuple(r) for r in chunks.emitted_chunks(spark, work).collect()}
-    assert {r[6] for r in early} == {1, 2, 3}
-    df.subtract(first).write.parquet(os.path.join(landing, "part-001"))
-    chunks.chunk_stream(spark, os.path.join(landing, "*"), work, lateness_us=15_000_000)
-    chunks.close_all(spark, work)
-    final = [tuple(r) for r in chunks.emitted_chunks(spark, work).collect()]
-    batch = [tuple(r) for r in detect_chunks(df).select(*CHUNK_COLS).collect()]
-    assert sorted(final) == sorted(batch) and len(final) == 12
-    assert early <= set(final)
+    rows = [_packet(t * 1000, True, 1200) for t in requests]
+    rows += [_packet(t * 1000 + 5 + k, False, 1400) for t in responses for k in range(70)]
+    return spark.createDataFrame(rows, PACKET_SCHEMA).withColumn("capture_id", F.lit(capture))
+
+
+def test_late_packets_correct_written_chunks(spark, work):
+    """Packets that are days late add to a chunk, split one and start one; other conversations stay as they are."""
+    batches = [
+        _video(spark, range(0, 60, 10), range(0, 60, 10)).union(_video(spark, [0, 9], [0], "idle.pcap")),
+        _video(spark, [4 * 86_400], [4 * 86_400]),
+        _video(spark, [35], [21, 36]),  # within the chunks of 20 and 30
+        _video(spark, [], [200_000]),  # long after the last request before it
+        _video(spark, [-50], []),
+    ]
+    landing, seen = tempfile.mkdtemp(prefix="landing-"), None
+    for i, batch in enumerate(batches):
+        batch.write.parquet(os.path.join(landing, f"part-{i}"))
+        chunks.chunk_stream(spark, os.path.join(landing, "*"), work)
+        seen = batch if seen is None else seen.union(batch)
+        for ended in (True, False):
+            found = sorted(tuple(r) for r in chunks.emitted_chunks(spark, work, ended).collect())
+            whole = sorted(tuple(r) for r in detect_chunks(seen).select(*CHUNK_COLS).collect())
+            last = {r[0]: max(w[7] for w in whole if w[0] == r[0]) for r in whole}
+            assert found == [r for r in whole if ended or r[0] == "idle.pcap" or r[7] < last[r[0]]]
+    written = spark.read.parquet(os.path.join(work, "requests")).filter("conversation like '%idle%'")
+    assert [r["batch_id"] for r in written.select("batch_id").distinct().collect()] == [0]
