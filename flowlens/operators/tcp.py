@@ -2,11 +2,8 @@
 
 A window starts at a conversation's first packet; the first packet at least
 ``width`` after the current start opens the next window at its own time.
-Each boundary depends on the previous one, so window starts come from one
-ordered pass per conversation (``repartition`` + ``sortWithinPartitions`` +
-``mapInArrow``) that keeps only the current start as state and emits one
-row per window; memory stays bounded by an Arrow batch however long the
-conversation is.
+Each boundary depends on the previous one; ``operators.anchors`` finds them
+for all time buckets of a conversation side by side.
 
 Everything else is native and parallel:
 
@@ -23,19 +20,16 @@ Everything else is native and parallel:
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.keys import CONV_KEY, orient_conversation, packet_order, with_time_us
 from flowlens.functions.net import TWO_32, flag_is
+from flowlens.operators.anchors import anchored_starts
 from flowlens.operators.scan import materialize, ordered_scan, time_bucket, unwrap_scan
 
 WIDTH_US = 500_000
 KEY_OUT = ["capture_id", "client_ip", "client_port", "server_ip", "server_port"]
-_KEY_SCHEMA = "capture_id string, ip_proto int, client_ip string, client_port int, server_ip string, server_port int"
 _ACK_FLAGS = (16, 18, 24)
 
 
@@ -57,133 +51,13 @@ def tcp_packets(pkts: DataFrame) -> DataFrame:
     )
 
 
-_WINDOW_SCHEMA = pa.schema(
-    [
-        ("capture_id", pa.string()), ("ip_proto", pa.int32()), ("client_ip", pa.string()),
-        ("client_port", pa.int32()), ("server_ip", pa.string()), ("server_port", pa.int32()),
-        ("burst_us", pa.int64()), ("window_no", pa.int64()), ("start_us", pa.int64()),
-        ("next_start_us", pa.int64()),
-    ]
-)
-
-
-_PASS_KEY = CONV_KEY + ["burst_us"]
-
-
-def _key_changes(batch: pa.RecordBatch) -> np.ndarray:
-    """Row positions where the conversation or burst differs from the row before."""
-    n = batch.num_rows
-    changed = np.zeros(n, dtype=bool)
-    if n < 2:
-        return np.flatnonzero(changed)
-    for c in _PASS_KEY:
-        col = batch.column(c)
-        a, b = col.slice(1), col.slice(0, n - 1)
-        diff = pc.fill_null(pc.not_equal(a, b), False)
-        nulls = pc.xor(pc.is_null(a), pc.is_null(b))
-        changed[1:] |= pc.or_(diff, nulls).to_numpy(zero_copy_only=False)
-    return np.flatnonzero(changed)
-
-
-def _starts_pass(width: int):
-    """Per-partition pass over Arrow batches sorted by conversation and time; one row per anchored window."""
-
-    def run(batches):
-        cur, start, no = None, 0, 0
-        rows: list[tuple] = []
-
-        def flush():
-            cols = list(zip(*rows))
-            out = pa.RecordBatch.from_arrays(
-                [pa.array(cols[i], type=_WINDOW_SCHEMA.field(i).type) for i in range(len(_WINDOW_SCHEMA))],
-                schema=_WINDOW_SCHEMA,
-            )
-            rows.clear()
-            return out
-
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            times = batch.column("t").to_numpy(zero_copy_only=False).astype(np.int64)
-            cuts = _key_changes(batch)
-            lows = np.concatenate(([0], cuts))
-            highs = np.concatenate((cuts, [n]))
-            key_cols = [batch.column(c) for c in _PASS_KEY]
-            for lo, hi in zip(lows, highs):
-                seg = times[lo:hi]
-                key = tuple(col[int(lo)].as_py() for col in key_cols)
-                if key != cur:
-                    if cur is not None:
-                        rows.append((*cur, no, start, None))
-                    cur, start, no = key, int(seg[0]), 1
-                while True:
-                    j = int(np.searchsorted(seg, start + width, side="left"))
-                    if j >= len(seg):
-                        break
-                    nxt = int(seg[j])
-                    rows.append((*cur, no, start, nxt))
-                    start, no = nxt, no + 1
-            if len(rows) >= 10_000:
-                yield flush()
-        if cur is not None:
-            rows.append((*cur, no, start, None))
-        if rows:
-            yield flush()
-
-    return run
-
-
-def burst_starts(tp: DataFrame, width: int = WIDTH_US, bucket_us: int = 10_000_000) -> DataFrame:
-    """Packets with ``burst_us``: the start of their burst, a run of packets less than ``width`` apart.
-
-    After a gap of at least ``width`` the next packet always opens a new
-    window, whatever came before, so bursts can be cut into windows
-    independently.
-    """
-    d = tp.select(*CONV_KEY, "t")
-    bucket = time_bucket("t", bucket_us)
-    gaps = ordered_scan(d, CONV_KEY, [F.col("t")], bucket, prev_last={"_prev": F.col("t")})
-    gaps = gaps.withColumn("_new", F.col("_prev").isNull() | (F.col("t") - F.col("_prev") >= width))
-    opened = F.when(F.col("_new"), F.col("t"))
-    bursts = ordered_scan(
-        gaps, CONV_KEY, [F.col("t"), F.col("_new").desc()], bucket, prev_last={"_open": opened}
-    )
-    return bursts.select(*CONV_KEY, "t", F.coalesce(opened, F.col("_open")).alias("burst_us"))
-
-
 def window_starts(tp: DataFrame, width: int = WIDTH_US) -> DataFrame:
     """One row per anchored window: conversation key, ``window_no`` from 1, ``start_us`` and ``next_start_us``.
 
-    Each burst is cut into windows by one ordered pass over its packet times
-    (``mapInArrow``, bounded memory), spread over the session's shuffle
-    partitions (an explicit count, so adaptive coalescing cannot fold the
-    pass into a few tasks).  Window numbers are then made global per
-    conversation from a small table of window counts per burst.  The window
-    table is read by several branches, so it is computed once and
-    checkpointed.
+    The table is read by several branches, so it is computed once and checkpointed.
     """
-    parts = int(tp.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    timed = burst_starts(tp, width)
-    ordered = timed.repartition(parts, *CONV_KEY, "burst_us").sortWithinPartitions(*_PASS_KEY, "t")
-    schema = _KEY_SCHEMA + ", burst_us long, window_no long, start_us long, next_start_us long"
-    local = ordered.mapInArrow(_starts_pass(width), schema)
-    per_burst = local.groupBy(*_PASS_KEY).agg(F.max("window_no").alias("_n"))
-    in_conv = Window.partitionBy(*CONV_KEY).orderBy("burst_us")
-    per_burst = per_burst.select(
-        *_PASS_KEY,
-        F.coalesce(F.sum("_n").over(in_conv.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.lead("burst_us").over(in_conv).alias("_next_burst"),
-    )
-    key = F.struct(*_PASS_KEY)
-    joined = local.withColumn("_bk", key).join(per_burst.withColumn("_bk", key).drop(*_PASS_KEY), "_bk")
-    starts = joined.select(
-        *CONV_KEY,
-        (F.col("window_no") + F.col("_off")).alias("window_no"),
-        "start_us",
-        F.coalesce(F.col("next_start_us"), F.col("_next_burst")).alias("next_start_us"),
-    )
-    return materialize(starts.withColumn("k", F.struct(*CONV_KEY)), reliable=True)
+    starts = anchored_starts(tp.select("k", "t"), width)
+    return materialize(starts.select("k.*", "k", "window_no", "start_us", "next_start_us"), reliable=True)
 
 
 def assign_windows(tp: DataFrame, starts: DataFrame, width: int = WIDTH_US) -> DataFrame:
@@ -222,17 +96,25 @@ def anchored_windows(pkts: DataFrame, width: int = WIDTH_US) -> DataFrame:
     )
 
 
-def _window_means(assigned: DataFrame) -> DataFrame:
+# The metrics that come from one aggregate over a window's packets, and those that need a branch of their own.
+MEAN_METRICS = ["rwnd_up", "rwnd_down", "size_up", "size_down", "goodput_up", "goodput_down"]
+RTT_METRICS, RETRANSMISSION_METRICS = ["rtt_ms", "samples"], ["retransmissions"]
+DUPLICATE_METRICS = ["dup_acks_up", "dup_acks_down"]
+QOS_METRICS = [*MEAN_METRICS, "rtt_ms", *RETRANSMISSION_METRICS, *DUPLICATE_METRICS]
+
+
+def _window_means(assigned: DataFrame, metrics: list[str]) -> DataFrame:
     up = F.col("is_up")
     pay = F.col("payload_len").cast("long")
-    return assigned.groupBy("k", "window_no").agg(
-        F.avg(F.when(up, F.col("tcp_rwnd"))).alias("rwnd_up"),
-        F.avg(F.when(~up, F.col("tcp_rwnd"))).alias("rwnd_down"),
-        F.avg(F.when(up, F.col("segment_len"))).alias("size_up"),
-        F.avg(F.when(~up, F.col("segment_len"))).alias("size_down"),
-        F.coalesce(F.sum(F.when(up, pay)), F.lit(0)).alias("_pay_up"),
-        F.coalesce(F.sum(F.when(~up, pay)), F.lit(0)).alias("_pay_down"),
-    )
+    means = {
+        "rwnd_up": F.avg(F.when(up, F.col("tcp_rwnd"))),
+        "rwnd_down": F.avg(F.when(~up, F.col("tcp_rwnd"))),
+        "size_up": F.avg(F.when(up, F.col("segment_len"))),
+        "size_down": F.avg(F.when(~up, F.col("segment_len"))),
+        "goodput_up": F.coalesce(F.sum(F.when(up, pay)), F.lit(0)),  # bytes, until the window's length is known
+        "goodput_down": F.coalesce(F.sum(F.when(~up, pay)), F.lit(0)),
+    }
+    return assigned.groupBy("k", "window_no").agg(*[means[m].alias(m) for m in metrics])
 
 
 def _duplicate_acks(assigned: DataFrame) -> DataFrame:
@@ -290,50 +172,44 @@ def upstream_retransmissions(assigned: DataFrame, bucket_us: int = 10_000_000) -
     return scanned.filter(marked).select("k", "window_no")
 
 
-def tcp_qos(pkts: DataFrame, width: int = WIDTH_US, bucket_us: int = 10_000_000) -> DataFrame:
-    """Ten quality metrics per anchored window of every TCP conversation."""
+def tcp_qos(pkts: DataFrame, metrics: list[str] | None = None, width: int = WIDTH_US, bucket_us: int = 10_000_000) -> DataFrame:
+    """Quality metrics per anchored window of every TCP conversation, by default all ten.
+
+    Only what ``metrics`` ask for is computed; ``samples`` is the number of round-trip times behind ``rtt_ms``.
+    """
+    metrics = list(metrics or QOS_METRICS)
     tp = tcp_packets(pkts)
     starts = window_starts(tp, width)
-    assigned = materialize(assign_windows(tp, starts, width))
-    means = _window_means(assigned)
-    dup = _duplicate_acks(assigned)
-    rtt = rtt_samples(assigned).groupBy("k", "window_no").agg(
-        (F.avg("rtt_us") / F.lit(1000.0)).alias("rtt_ms"), F.count(F.lit(1)).alias("samples")
-    )
-    retx = upstream_retransmissions(assigned, bucket_us).groupBy("k", "window_no").agg(
-        F.count(F.lit(1)).alias("retransmissions")
-    )
-    w = (
-        windows_with_keys(starts)
-        .join(means, ["k", "window_no"], "left")
-        .join(dup, ["k", "window_no"], "left")
-        .join(rtt, ["k", "window_no"], "left")
-        .join(retx, ["k", "window_no"], "left")
-    )
+    assigned = assign_windows(tp, starts, width)
+    kinds = [MEAN_METRICS, RTT_METRICS, RETRANSMISSION_METRICS, DUPLICATE_METRICS]
+    wanted = [[m for m in kind if m in metrics] for kind in kinds]
+    if sum(map(bool, wanted)) > 1:
+        assigned = materialize(assigned)
+    window = ["k", "window_no"]
+    found = windows_with_keys(starts)
+    if wanted[0]:
+        found = found.join(_window_means(assigned, wanted[0]), window, "left")
+    if wanted[1]:
+        rtt = rtt_samples(assigned).groupBy(*window).agg(
+            (F.avg("rtt_us") / F.lit(1000.0)).alias("rtt_ms"), F.count(F.lit(1)).alias("samples")
+        )
+        found = found.join(rtt, window, "left")
+    if wanted[2]:
+        marked = upstream_retransmissions(assigned, bucket_us).groupBy(*window).agg(F.count(F.lit(1)).alias("retransmissions"))
+        found = found.join(marked, window, "left")
+    if wanted[3]:
+        found = found.join(_duplicate_acks(assigned), window, "left")
+    complete = F.col("next_start_us").isNotNull()
     span = (F.col("next_start_us") - F.col("start_us")) / F.lit(1_000_000.0)
-    return w.select(
-        *KEY_OUT,
-        "window_no",
-        "start_us",
-        F.col("next_start_us").isNotNull().alias("is_complete"),
-        "rwnd_up",
-        "rwnd_down",
-        "size_up",
-        "size_down",
-        F.when(F.col("next_start_us").isNotNull(), F.col("_pay_up") / span).alias("goodput_up"),
-        F.when(F.col("next_start_us").isNotNull(), F.col("_pay_down") / span).alias("goodput_down"),
-        "rtt_ms",
-        F.coalesce(F.col("samples"), F.lit(0)).cast("long").alias("samples"),
-        F.coalesce(F.col("retransmissions"), F.lit(0)).cast("long").alias("retransmissions"),
-        F.coalesce(F.col("dup_acks_up"), F.lit(0)).cast("long").alias("dup_acks_up"),
-        F.coalesce(F.col("dup_acks_down"), F.lit(0)).cast("long").alias("dup_acks_down"),
-    )
 
+    def value(metric: str) -> Column:
+        if metric.startswith("goodput"):
+            return F.when(complete, F.col(metric) / span).alias(metric)
+        if metric in ("samples", *RETRANSMISSION_METRICS, *DUPLICATE_METRICS):
+            return F.coalesce(F.col(metric), F.lit(0)).cast("long").alias(metric)
+        return F.col(metric)
 
-QOS_METRICS = [
-    "rwnd_up", "rwnd_down", "size_up", "size_down", "goodput_up", "goodput_down", "rtt_ms", "retransmissions",
-    "dup_acks_up", "dup_acks_down",
-]
+    return found.select(*KEY_OUT, "window_no", "start_us", complete.alias("is_complete"), *[value(m) for m in metrics])
 
 
 def metric_series(qos: DataFrame) -> DataFrame:

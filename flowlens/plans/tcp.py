@@ -12,8 +12,9 @@ from flowlens.sources.tables import PACKETS, read_table
 _WINDOW_KEY = Q.KEY_OUT + ["window_no"]
 
 
-def _qos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.tcp_qos(read_table(spark, data_dir, PACKETS))
+def _qos(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
+    """Key and number of each window with the given metrics only."""
+    return Q.tcp_qos(read_table(spark, data_dir, PACKETS), list(metrics)).select(*_WINDOW_KEY, *metrics)
 
 
 def anchored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def anchored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tcp_qos_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten quality metrics per window."""
-    return _qos(spark, data_dir).drop("samples")
+    return Q.tcp_qos(read_table(spark, data_dir, PACKETS))
 
 
 def write_tcp_qos_windows(spark: SparkSession, data_dir: str, out: str) -> None:
@@ -33,32 +34,32 @@ def write_tcp_qos_windows(spark: SparkSession, data_dir: str, out: str) -> None:
 
 def tcp_receive_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean advertised receive window per window and direction."""
-    return _qos(spark, data_dir).select(*_WINDOW_KEY, "rwnd_up", "rwnd_down")
+    return _qos(spark, data_dir, "rwnd_up", "rwnd_down")
 
 
 def tcp_packet_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean segment length per window and direction."""
-    return _qos(spark, data_dir).select(*_WINDOW_KEY, "size_up", "size_down")
+    return _qos(spark, data_dir, "size_up", "size_down")
 
 
 def tcp_goodput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload bytes per second per window and direction."""
-    return _qos(spark, data_dir).select(*_WINDOW_KEY, "goodput_up", "goodput_down")
+    return _qos(spark, data_dir, "goodput_up", "goodput_down")
 
 
 def tcp_rtt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean RTT sample per window."""
-    return _qos(spark, data_dir).select(*_WINDOW_KEY, "rtt_ms", "samples")
+    return _qos(spark, data_dir, "rtt_ms", "samples")
 
 
 def tcp_retransmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upstream retransmissions per window by the last-byte rule."""
-    return _qos(spark, data_dir).select(*_WINDOW_KEY, "retransmissions")
+    return _qos(spark, data_dir, "retransmissions")
 
 
 def tcp_duplicate_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     """ACK values seen three or more times per window and direction."""
-    return _qos(spark, data_dir).select(*_WINDOW_KEY, "dup_acks_up", "dup_acks_down")
+    return _qos(spark, data_dir, "dup_acks_up", "dup_acks_down")
 
 
 def tcp_handshake_rtt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +69,12 @@ def tcp_handshake_rtt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qos_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-format numbered metric series for charting."""
-    return Q.metric_series(_qos(spark, data_dir))
+    return Q.metric_series(tcp_qos_windows(spark, data_dir))
 
 
 def rtt_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empirical distribution of per-window mean RTT."""
-    return ecdf(_qos(spark, data_dir).select("rtt_ms"), "rtt_ms")
+    return ecdf(_qos(spark, data_dir, "rtt_ms").select("rtt_ms"), "rtt_ms")
 
 
 _M32 = 4294967296

@@ -6,6 +6,8 @@ import importlib
 
 import pytest
 
+from flowlens.plans import tcp
+
 MODULES = ["video", "traffic", "names", "ingest", "tcp", "drops", "rtp", "netflow", "wlan"]
 PYTHON_ALLOWED = {"anchored_windows", "tcp_qos_windows", "tcp_receive_window", "tcp_packet_size", "tcp_goodput",
                   "tcp_rtt", "tcp_retransmissions", "tcp_duplicate_acks", "qos_metric_series", "rtt_cdf",
@@ -31,3 +33,8 @@ def test_plan_is_native(spark, sf_dir, module, job):
     assert "BatchEvalPython" not in plan
     if job not in PYTHON_ALLOWED:
         assert "MapInPandas" not in plan and "PythonUDF" not in plan
+
+
+def test_single_tcp_metric_has_no_other_branch(spark, small_dir):
+    plan = tcp.tcp_receive_window(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rtt" not in plan and "retransmissions" not in plan and "payload_len" not in plan
