@@ -35,7 +35,12 @@ def sender_is_client(src_ip="sIP", src_port="sPort", dst_ip="dIP", dst_port="dPo
 def orient_conversation(
     pkts: DataFrame, src_ip="sIP", src_port="sPort", dst_ip="dIP", dst_port="dPort"
 ) -> DataFrame:
-    """Add ``is_up`` and the client and server ends of each packet's conversation."""
+    """Add ``is_up`` and the client and server ends of each packet's conversation.
+
+    Packets that have them, as those of a conversation table, stay as they are.
+    """
+    if {"is_up", *CONV_KEY} <= set(pkts.columns):
+        return pkts
     up = sender_is_client(src_ip, src_port, dst_ip, dst_port)
     with_up = pkts.withColumn("is_up", up)
     return with_up.withColumns(

@@ -9,7 +9,7 @@ two-level ordered scans, so a long flow is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.keys import with_time_us
@@ -122,13 +122,10 @@ def drop_timing(segments: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
     )
 
 
-def drop_gaps(drops: DataFrame) -> DataFrame:
-    """Ordinal of each drop in its flow (null times first) and the time since the previous drop.
-
-    Drops are a small share of segments, so one window per flow over the drop table suffices.
-    """
-    w = Window.partitionBy(*FLOW).orderBy(F.col("drop_us").asc_nulls_first(), F.col("seq_u").asc_nulls_first())
-    return drops.select(
-        *FLOW, "tcp_seq", "drop_us", F.row_number().over(w).cast("long").alias("ordinal"),
-        (F.col("drop_us") - F.lag("drop_us").over(w)).alias("gap_us"),
+def drop_gaps(drops: DataFrame, bucket_us: int = 60_000_000) -> DataFrame:
+    """Ordinal of each drop in its flow (null times first) and the time since the previous drop."""
+    order = [F.col("drop_us").asc_nulls_first(), F.col("seq_u").asc_nulls_first()]
+    scanned = ordered_scan(
+        drops, FLOW, order, time_bucket("drop_us", bucket_us), position="ordinal", prev_last={"_before": F.col("drop_us")}
     )
+    return scanned.select(*FLOW, "tcp_seq", "drop_us", "ordinal", (F.col("drop_us") - F.col("_before")).alias("gap_us"))

@@ -8,11 +8,12 @@ they are joined to flows, so flows never multiply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.keys import CONV_KEY, orient_conversation
 from flowlens.functions.net import ipv4_to_long, split_list
+from flowlens.operators.scan import ordered_scan
 from flowlens.operators.traffic import conversations, top_k
 
 ROOT_NAME = "<Root>"
@@ -108,40 +109,51 @@ def distinct_names(pkts: DataFrame, fields=("dns_hostname", "dns_ip", "tls_hostn
     return long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _mask(value: str, length: str):
+def _mask(value: str, length: str) -> Column:
     """Keep the top ``length`` bits of a 32-bit address held in a long."""
     block = F.pow(F.lit(2.0), F.lit(32) - F.col(length)).cast("long")
     return F.col(value) - F.pmod(F.col(value), block)
 
 
-def longest_prefix_match(addresses: DataFrame, prefixes: DataFrame, address_col: str = "address") -> DataFrame:
-    """Map dotted addresses to the covering prefix with the largest length (ties to the smallest ASN).
+def flatten_prefixes(prefixes: DataFrame) -> DataFrame:
+    """Nested prefixes as ranges without overlap: ``start`` and the prefix ``m`` that holds from there to the next start.
 
-    Each address is masked once for every prefix length 0 to 32 and
-    equi-joined on ``(masked network, length)``; no range join is needed.
-    Addresses that nothing covers keep null match columns.
+    Ranges can only change where a prefix begins or has just ended.  At each
+    of these points the longest covering prefix holds, of equal ones that with
+    the smallest ASN; it is found by masking the point once for every length.
     """
-    a = addresses.select(address_col).filter(F.col(address_col).isNotNull()).distinct()
-    a = a.withColumn("_v", ipv4_to_long(address_col)).filter(F.col("_v").isNotNull())
-    cand = a.select(address_col, "_v", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("_len")).withColumn(
-        "_net", _mask("_v", "_len")
-    )
     p = prefixes.select(
-        "network",
-        F.col("prefix_len").cast("int").alias("prefix_len"),
-        "asn",
-        F.trim("owner").alias("owner"),
+        "network", F.col("prefix_len").cast("int").alias("prefix_len"), "asn", F.trim("owner").alias("owner")
     ).filter((F.col("prefix_len") >= 0) & (F.col("prefix_len") <= 32))
     p = p.withColumn("_net", _mask("network", "prefix_len")).withColumn("_len", F.col("prefix_len"))
-    hits = cand.join(p, ["_net", "_len"], "inner")
-    best = hits.groupBy(address_col).agg(
+    after = F.col("_net") + F.pow(F.lit(2.0), F.lit(32) - F.col("_len")).cast("long")
+    points = p.select(F.explode(F.array("_net", after)).alias("start")).distinct()
+    masked = points.select("start", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("_len"))
+    hits = masked.withColumn("_net", _mask("start", "_len")).join(p, ["_net", "_len"])
+    best = hits.groupBy("start").agg(
         F.min_by(
             F.struct("network", "prefix_len", "asn", "owner"),
             F.struct(-F.col("prefix_len"), F.col("asn"), F.col("network"), F.col("owner")),
         ).alias("m")
     )
-    out = a.select(address_col).join(best, address_col, "left")
-    return out.select(address_col, "m.network", "m.prefix_len", "m.asn", "m.owner")
+    return points.join(best, "start", "left")
+
+
+def longest_prefix_match(addresses: DataFrame, prefixes: DataFrame, address_col: str = "address") -> DataFrame:
+    """Map dotted addresses to the covering prefix with the largest length (ties to the smallest ASN).
+
+    Prefixes are flattened to disjoint ranges first, so one ordered scan over
+    range starts and addresses tells each address the range it lies in.
+    Addresses that nothing covers keep null match columns.
+    """
+    a = addresses.select(address_col).filter(F.col(address_col).isNotNull()).distinct()
+    a = a.withColumn("_v", ipv4_to_long(address_col))
+    starts = flatten_prefixes(prefixes).select(F.lit(None).cast("string").alias(address_col), F.col("start").alias("_v"), F.struct("m").alias("_range"))
+    both = a.filter(F.col("_v").isNotNull()).unionByName(starts, allowMissingColumns=True)
+    order = [F.col("_v"), F.col(address_col).asc_nulls_first()]  # a range start comes before an equal address
+    found = ordered_scan(both, [], order, F.floor(F.col("_v") / (1 << 16)), prev_last={"_in": F.col("_range")})
+    found = found.filter(F.col(address_col).isNotNull())
+    return found.select(address_col, *[F.col(f"_in.m.{c}").alias(c) for c in ("network", "prefix_len", "asn", "owner")])
 
 
 def packet_addresses(pkts: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ timestamps and sequence numbers wrap, so both are unwrapped per stream in
 arrival order (two-level scan) before anything is ordered by them.  A
 *frame* is a stream plus an unwrapped RTP timestamp.  Frame-level windows
 (frame rate, clock span, jitter) run on the frame table, which is already
-reduced to one row per media frame; frame numbering and transit changes
-use per-stream windows on that table, while the one-second frame windows
-are split by second so that no task holds a whole stream.
+reduced to one row per media frame.  Frames are numbered and compared with the
+frame before by two-level scans, and the one-second frame windows are split by
+second, so that no task holds a whole stream.
 """
 
 from __future__ import annotations
@@ -75,17 +75,27 @@ def frames_per_stream(rtp: DataFrame) -> DataFrame:
     return rtp_rows(rtp).groupBy(*STREAM_KEY).agg(F.count_distinct("rtp_timestamp").alias("frames"))
 
 
-def rtp_frames(rows: DataFrame) -> DataFrame:
-    """One row per media frame: raw and unwrapped timestamp, start, end, packets, size, ``frame_no``."""
+def _frame_times() -> Column:
+    return F.struct("end_us", "rtp_ts_unwrapped")
+
+
+def rtp_frames(rows: DataFrame, bucket: int = 90_000 * 60) -> DataFrame:
+    """One row per media frame: raw and unwrapped timestamp, start, end, packets, size, ``frame_no``.
+
+    ``previous`` holds the end and unwrapped timestamp of the frame before.
+    Frames are numbered by stretches of ``bucket`` clock ticks.
+    """
     frames = rows.groupBy(*STREAM_KEY, "ts_u").agg(
         F.min_by("rtp_timestamp", F.struct("t", "rtp_seq_num")).alias("rtp_ts"),
         F.min("t").alias("start_us"),
         F.max("t").alias("end_us"),
         F.count(F.lit(1)).alias("packets"),
         F.sum("udp_len").alias("frame_size"),
+    ).withColumnRenamed("ts_u", "rtp_ts_unwrapped")
+    ticks = F.col("rtp_ts_unwrapped")
+    return ordered_scan(
+        frames, STREAM_KEY, [ticks], F.floor(ticks / bucket), position="frame_no", prev_last={"previous": _frame_times()}
     )
-    numbered = frames.withColumn("frame_no", F.row_number().over(Window.partitionBy(*STREAM_KEY).orderBy("ts_u")).cast("long"))
-    return numbered.withColumnRenamed("ts_u", "rtp_ts_unwrapped")
 
 
 def frame_windows(frames: DataFrame) -> DataFrame:
@@ -175,19 +185,26 @@ def stream_clocks(rtp: DataFrame) -> DataFrame:
     return per.select(*STREAM_KEY, clock.cast("int").alias("clock_hz")).filter(F.col("clock_hz").isNotNull())
 
 
+def frame_deltas(frames: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Frames with ``delta_s``, the absolute change of transit time from the frame before."""
+    if "previous" not in frames.columns:  # numbered frames from elsewhere
+        number = F.col("frame_no")
+        frames = ordered_scan(frames, STREAM_KEY, [number], F.floor(number / 4096), prev_last={"previous": _frame_times()})
+    passed = (F.col("end_us") - F.col("previous.end_us")) / F.lit(1e6)
+    played = (F.col("rtp_ts_unwrapped") - F.col("previous.rtp_ts_unwrapped")) / F.col("clock_hz")
+    return frames.join(clocks, STREAM_KEY).withColumn("delta_s", F.abs(passed - played)).drop("previous")
+
+
 def transit_deltas(frames: DataFrame, clocks: DataFrame) -> DataFrame:
     """Relative transit time of every frame and its absolute change from the previous frame."""
-    f = frames.join(clocks, STREAM_KEY)
+    f = frame_deltas(frames, clocks)
     first = f.groupBy(*STREAM_KEY).agg(
         F.min_by("end_us", "frame_no").alias("_e1"), F.min_by("rtp_ts_unwrapped", "frame_no").alias("_r1")
     )
-    f = f.join(first, STREAM_KEY)
     transit = (F.col("end_us") - F.col("_e1")) / F.lit(1e6) - (
         F.col("rtp_ts_unwrapped") - F.col("_r1")
     ) / F.col("clock_hz")
-    f = f.withColumn("transit_s", transit)
-    prev = F.lag("transit_s").over(Window.partitionBy(*STREAM_KEY).orderBy("frame_no"))
-    return f.withColumn("delta_s", F.abs(F.col("transit_s") - prev)).drop("_e1", "_r1")
+    return f.join(first, STREAM_KEY).withColumn("transit_s", transit).drop("_e1", "_r1")
 
 
 def frame_jitter(deltas: DataFrame, block: int = JITTER_TERMS) -> DataFrame:

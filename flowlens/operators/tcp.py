@@ -173,11 +173,11 @@ def upstream_retransmissions(assigned: DataFrame, bucket_us: int = 10_000_000) -
 
 
 def tcp_qos(pkts: DataFrame, metrics: list[str] | None = None, width: int = WIDTH_US, bucket_us: int = 10_000_000) -> DataFrame:
-    """Quality metrics per anchored window of every TCP conversation, by default all ten.
+    """Quality metrics per anchored window of every TCP conversation, by default all.
 
     Only what ``metrics`` ask for is computed; ``samples`` is the number of round-trip times behind ``rtt_ms``.
     """
-    metrics = list(metrics or QOS_METRICS)
+    metrics = list(metrics or [*MEAN_METRICS, *RTT_METRICS, *RETRANSMISSION_METRICS, *DUPLICATE_METRICS])
     tp = tcp_packets(pkts)
     starts = window_starts(tp, width)
     assigned = assign_windows(tp, starts, width)

@@ -64,19 +64,15 @@ def approx_clock_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_clock_rate(R.frame_windows(_frames(spark, data_dir)))
 
 
-def _deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    rtp = _rtp(spark, data_dir)
-    return R.transit_deltas(R.rtp_frames(R.unwrapped_rows(rtp)), R.stream_clocks(rtp))
-
-
 def transit_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative transit time of every frame and its change from the previous one."""
-    return _deltas(spark, data_dir).select(*_FRAME_KEY, "clock_hz", "transit_s", "delta_s")
+    deltas = R.transit_deltas(_frames(spark, data_dir), R.stream_clocks(_rtp(spark, data_dir)))
+    return deltas.select(*_FRAME_KEY, "clock_hz", "transit_s", "delta_s")
 
 
 def frame_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running interarrival jitter of every frame."""
-    return R.frame_jitter(_deltas(spark, data_dir)).select(*_FRAME_KEY, "delta_s", "jitter_s")
+    return R.frame_jitter(R.frame_deltas(_frames(spark, data_dir), R.stream_clocks(_rtp(spark, data_dir)))).select(*_FRAME_KEY, "delta_s", "jitter_s")
 
 
 def media_bytes_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +101,7 @@ def stream_quality(rtp: DataFrame) -> DataFrame:
     rows = materialize(R.unwrapped_rows(rtp))
     frames = materialize(R.rtp_frames(rows))
     windows = R.frame_windows(frames)
-    jitter = R.frame_jitter(R.transit_deltas(frames, R.stream_clocks(rtp)))
+    jitter = R.frame_jitter(R.frame_deltas(frames, R.stream_clocks(rtp)))
     pkt = rows.groupBy(*STREAM_KEY).agg(
         F.count(F.lit(1)).alias("packets"),
         (F.max("seq_u") - F.min("seq_u") + 1 - F.count_distinct("seq_u")).alias("lost"),

@@ -24,7 +24,7 @@ def anchored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tcp_qos_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten quality metrics per window."""
-    return Q.tcp_qos(read_table(spark, data_dir, PACKETS))
+    return Q.tcp_qos(read_table(spark, data_dir, PACKETS), Q.QOS_METRICS)
 
 
 def write_tcp_qos_windows(spark: SparkSession, data_dir: str, out: str) -> None:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from flowlens.functions.keys import CONV_KEY, orient_conversation
 from flowlens.functions.net import epoch_us
 from flowlens.operators.scan import materialize, ordered_scan
 
@@ -16,6 +17,34 @@ def write_packets(df: DataFrame, out: str, merge: bool = False, partition: str =
     (writer.parquet(out) if merge else writer.partitionBy(partition).parquet(out))
 
 
+# Columns that a conversation table is dealt out by.
+CONVERSATION = [c for c in CONV_KEY if c != "ip_proto"]
+
+
+def write_conversation_table(pkts: DataFrame, table: str, path: str, buckets: int = 256) -> None:
+    """Save packets as the table ``table`` at ``path``, bucketed and sorted by conversation; fails if it exists.
+
+    Summaries by conversation and joins of such tables then need no shuffle.
+    Each bucket is one file, and a conversation lies in one bucket: choose
+    this layout for many queries by conversation, and :func:`write_packets`
+    where a few conversations hold most of the packets.
+    """
+    rows = orient_conversation(pkts.withColumn("ip_proto", F.col("ip_proto").cast("int"))).repartition(buckets, *CONVERSATION)
+    writer = rows.write.mode("errorifexists").option("path", path)
+    writer.bucketBy(buckets, CONVERSATION).sortBy([*CONVERSATION, "ts"]).saveAsTable(table)
+
+
+def register_conversation_table(spark: SparkSession, table: str, path: str, buckets: int = 256) -> DataFrame:
+    """Make a written conversation table known to another session by its name, buckets included."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    by = ", ".join(CONVERSATION)
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({by}) SORTED BY ({by}, ts) INTO {buckets} BUCKETS "
+        f"LOCATION '{path}'"
+    )
+    return spark.table(table)
+
+
 def write_balanced(df: DataFrame, out: str, keys: list[str], rows_per_file: int = 1_000_000) -> None:
     """Write one Parquet partition per value of ``keys`` from tasks of about equal size; fails if ``out`` exists.
 

@@ -29,7 +29,7 @@ def stream_frames(rtp: DataFrame) -> DataFrame:
     """Frame rate and jitter of every frame of every stream that has a clock."""
     frames = R.rtp_frames(R.unwrapped_rows(rtp))
     rate = R.frame_windows(frames).select(*STREAM_KEY, "frame_no", "fps")
-    jitter = R.frame_jitter(R.transit_deltas(frames, R.stream_clocks(rtp))).select(*STREAM_KEY, "frame_no", "jitter_s")
+    jitter = R.frame_jitter(R.frame_deltas(frames, R.stream_clocks(rtp))).select(*STREAM_KEY, "frame_no", "jitter_s")
     return jitter.join(rate, STREAM_KEY + ["frame_no"]).select(*STREAM_KEY, "frame_no", "fps", "jitter_s")
 
 

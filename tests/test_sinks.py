@@ -8,10 +8,17 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.operators.names import flatten_prefixes, longest_prefix_match
+from flowlens.operators.traffic import conversations
 from flowlens.plans import ingest
 from flowlens.sources import export as E
 from flowlens.sources.netflow import FLOW_SCHEMA, read_netflow
-from flowlens.sources.sinks import packet_tsv_lines, write_packet_tsv
+from flowlens.sources.sinks import (
+    packet_tsv_lines,
+    register_conversation_table,
+    write_conversation_table,
+    write_packet_tsv,
+)
 from flowlens.sources.tables import FIELD_EXPORT, FLOW_RECORDS, PACKETS, read_table
 
 
@@ -77,3 +84,29 @@ def test_text_readers(spark):
         f.write("frame.time_relative\n0.0\n0.5\n1.25\n")
     got = read_field_series(spark, series, "rel_s", header=True)
     assert got.columns == ["rel_s"] and [r.rel_s for r in got.collect()] == [0.0, 0.5, 1.25]
+
+
+def test_conversation_table_needs_no_shuffle(spark, small_dir, tmp_path):
+    """Summaries by conversation read the buckets as they lie, also where another session finds the files."""
+    pkts, path = read_table(spark, small_dir, "packets"), str(tmp_path / "conversations")
+    write_conversation_table(pkts, "by_conversation", path, buckets=8)
+    expected = conversations(pkts)
+    try:
+        for table in (spark.table("by_conversation"), register_conversation_table(spark, "found_again", path, buckets=8)):
+            found = conversations(table)
+            assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+            assert found.exceptAll(expected).isEmpty() and found.count() == expected.count()
+    finally:
+        for table in ("by_conversation", "found_again"):
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_prefixes_flatten_to_ranges(spark):
+    """Made-up prefixes: nested three deep, one announced twice, one that ends with the address space."""
+    rows = [(10 << 24, 8, 1, "a"), (10 << 24, 16, 2, "b"), ((10 << 24) + 256, 24, 3, "c "), (10 << 24, 16, 1, "d"), (255 << 24, 8, 4, "e")]
+    prefixes = spark.createDataFrame(rows, "network long, prefix_len int, asn long, owner string")
+    ranges = {r["start"] - (10 << 24): r["m"] and r["m"]["owner"] for r in flatten_prefixes(prefixes).collect()}
+    assert ranges == {0: "d", 256: "c", 512: "d", 1 << 16: "a", 1 << 24: None, 245 << 24: "e", 246 << 24: None}
+    texts = ["10.0.0.0", "10.0.1.255", "10.0.2.0", "10.1.0.0", "11.0.0.0", "255.255.255.255", "9.9.9.9", "x"]
+    found = longest_prefix_match(spark.createDataFrame([(t,) for t in texts], "address string"), prefixes)
+    assert {r["address"]: r["owner"] for r in found.collect()} == dict(zip(texts, ["d", "c", "d", "a", None, "e", None]))  # not "x"
