@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.keys import with_time_us
 from flowlens.functions.net import TWO_32
-from flowlens.operators.scan import ordered_scan, time_bucket, unwrap_scan
+from flowlens.operators.scan import ordered_scan, shared, time_bucket, unwrap_scan
 
 FLOW = ["capture_id", "sIP", "sPort", "dIP", "dPort"]
 SEQ_BUCKET = 1 << 24
@@ -84,9 +84,10 @@ def infer_retransmissions(pkts: DataFrame, bucket_us: int = 10_000_000) -> DataF
     A packet without a sequence number is never marked.
     """
     data = with_time_us(tcp_only(pkts).filter(_payload() > 0)).select(
-        *FLOW, "ts", "t", "ip_proto", "ip_len", "ip_hdr_len", "tcp_hdr_len", "tcp_seq"
+        *FLOW, "ts", "t", "ip_proto", "ip_len", "ip_hdr_len", "tcp_hdr_len", "tcp_seq", "tcp_ack"
     )
-    order, bucket = [F.col("t").asc(), F.col("tcp_seq").asc_nulls_first()], time_bucket("t", bucket_us)
+    order = [F.col(c).asc_nulls_first() for c in ("t", "tcp_seq", "tcp_ack", "ip_len")]
+    bucket = time_bucket("t", bucket_us)
     seq = unwrap_scan(data, FLOW, order, bucket, "tcp_seq", TWO_32, "_start")
     scanned = ordered_scan(seq, FLOW, order, bucket, prev_max={"_high": F.col("_start") + _payload()})
     mark = F.when(F.col("_start") < F.col("_high"), F.lit(1).cast("tinyint"))
@@ -129,3 +130,33 @@ def drop_gaps(drops: DataFrame, bucket_us: int = 60_000_000) -> DataFrame:
         drops, FLOW, order, time_bucket("drop_us", bucket_us), position="ordinal", prev_last={"_before": F.col("drop_us")}
     )
     return scanned.select(*FLOW, "tcp_seq", "drop_us", "ordinal", (F.col("drop_us") - F.col("_before")).alias("gap_us"))
+
+
+def marked_packets(pkts: DataFrame) -> DataFrame:
+    """Every data packet with a sequence number, and whether that lies below the highest byte sent before in its flow."""
+    marked = with_time_us(infer_retransmissions(pkts).filter(F.col("tcp_seq").isNotNull()))
+    return marked.select(
+        *FLOW, "tcp_seq", F.col("t").alias("t_us"), _payload().cast("int").alias("payload"),
+        F.col("tcp_retransmission").isNotNull().alias("retransmitted"),
+    )
+
+
+def loss_report(pkts: DataFrame) -> DataFrame:
+    """How often and how regularly each directed flow lost packets, from ``pkts`` without retransmission marks."""
+    data = infer_retransmissions(pkts).filter(F.col("tcp_seq").isNotNull())
+    segments = shared(collapse_segments(data))
+    volume = with_time_us(data).groupBy(*FLOW).agg(
+        F.sum(_payload().cast("long")).alias("payload_bytes"), ((F.max("t") - F.min("t")) / F.lit(1e6)).alias("duration_s")
+    )
+    counts = segments.groupBy(*FLOW).agg(F.count(F.lit(1)).alias("segments"), F.count_if("marked").alias("drops"))
+    gaps = drop_gaps(drop_timing(segments)).groupBy(*FLOW).agg(
+        F.count("gap_us").alias("gaps"),
+        (F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap_us)") / F.lit(1e3)).alias("median_gap_ms"),
+        (F.avg("gap_us") / F.lit(1e3)).alias("mean_gap_ms"),
+    )
+    keyed = [df.withColumn("_flow", F.struct(*FLOW)) for df in (volume, counts, gaps)]
+    out = keyed[0].join(keyed[1].drop(*FLOW), "_flow").join(keyed[2].drop(*FLOW), "_flow", "left")
+    return out.select(
+        *FLOW, "segments", "payload_bytes", "duration_s", "drops", (F.col("drops") / F.col("segments")).alias("drop_ratio"),
+        F.coalesce("gaps", F.lit(0).cast("long")).alias("gaps"), "median_gap_ms", "mean_gap_ms",
+    )

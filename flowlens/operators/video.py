@@ -156,6 +156,20 @@ def chunk_interarrivals(
     return out.select(*CONV_KEY, "chunk_no", "gaps", "min_gap_us", "max_gap_us")
 
 
+def chunk_report(chunks: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per conversation with chunks: its service, volume and mean times.
+
+    ``labels`` has one ``label`` per conversation.
+    """
+    means = [(F.avg(f"{m}_us") / F.lit(1e3)).alias(f"mean_{m}_ms") for m in ("ttfb", "download", "duration")]
+    totals = chunks.groupBy(*CONV_KEY).agg(
+        F.min("request_us").alias("first_request_us"), F.count(F.lit(1)).alias("chunks"), F.sum("size").alias("bytes"),
+        F.sum("packets").alias("packets"), *means,
+    )
+    named = _struct_key(totals, CONV_KEY).join(_struct_key(labels, CONV_KEY).select("_ck", "label"), "_ck", "left")
+    return named.select(*CONV_KEY, "label", *totals.columns[len(CONV_KEY):])
+
+
 def player_states(stats: DataFrame) -> DataFrame:
     """First time and sample count of each distinct player state per session.
 

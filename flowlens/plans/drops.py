@@ -38,6 +38,11 @@ def inferred_drop_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.drop_timing(D.collapse_segments(D.infer_retransmissions(_pkts(spark, data_dir)))).drop("seq_u")
 
 
+def high_water_retransmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every TCP data packet, and whether its sequence number was sent before in its flow."""
+    return D.marked_packets(_pkts(spark, data_dir))
+
+
 def drop_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinal and gap of every drop in its flow."""
     return D.drop_gaps(D.drop_timing(D.collapse_segments(_pkts(spark, data_dir))))
@@ -105,9 +110,9 @@ COLLAPSE_SEGMENTS_SQL = _SEGMENTS
 DROP_TIMING_SQL = _DROPS + f" SELECT {_FLOW}, tcp_seq, drop_us FROM d"
 
 # Data packets, marked where they start below the highest byte sent before in their flow.
-_INFERRED = f"""
+INFERRED_SQL = f"""
   SELECT * REPLACE (CASE WHEN start < max(start + ip_len - ip_hdr_len - tcp_hdr_len) OVER (
-      PARTITION BY {_FLOW} ORDER BY t, tcp_seq NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 1 END
+      PARTITION BY {_FLOW} ORDER BY t, tcp_seq NULLS FIRST, tcp_ack NULLS FIRST, ip_len ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 1 END
     AS tcp_retransmission)
   FROM (
     SELECT *, CASE WHEN tcp_seq IS NOT NULL THEN first_value(tcp_seq) OVER w + sum(
@@ -121,7 +126,12 @@ _INFERRED = f"""
 """
 
 # Same result in DuckDB SQL: estimated drop times from inferred retransmissions.
-INFERRED_DROP_TIMING_SQL = _DROPS.replace("FROM packets", f"FROM ({_INFERRED})") + f" SELECT {_FLOW}, tcp_seq, drop_us FROM d"
+INFERRED_DROP_TIMING_SQL = _DROPS.replace("FROM packets", f"FROM ({INFERRED_SQL})") + f" SELECT {_FLOW}, tcp_seq, drop_us FROM d"
+
+# Same result in DuckDB SQL: data packets with inferred marks.
+HIGH_WATER_RETRANSMISSIONS_SQL = f"""
+SELECT {_FLOW}, tcp_seq, t AS t_us, ip_len - ip_hdr_len - tcp_hdr_len AS payload, tcp_retransmission IS NOT NULL AS retransmitted
+FROM ({INFERRED_SQL}) WHERE tcp_seq IS NOT NULL"""
 
 # Same result in DuckDB SQL: drop ordinals and gaps.
 DROP_GAPS_SQL = _DROPS + " SELECT * FROM g"

@@ -104,6 +104,24 @@ def parse_field_export(raw: DataFrame) -> DataFrame:
     )
 
 
+def stored_packets(converted: DataFrame) -> DataFrame:
+    """Converted export rows in the layout of the stored packet table, which all packet analyses read.
+
+    Times are rounded down to microseconds.  Rows without a time, an address
+    or a port belong to no conversation and are left out.  An export has no
+    retransmission marks; see ``operators.drops.infer_retransmissions``.
+    """
+    whole = converted.dropna(subset=["ts_ns", "src_ip", "src_port", "dst_ip", "dst_port"])
+    return whole.select(
+        "capture_id",
+        (F.expr("(ts_ns - pmod(ts_ns, 1000)) div 1000") / F.lit(1e6)).alias("ts"),
+        F.col("src_ip").alias("sIP"), F.col("src_port").alias("sPort"), F.col("dst_ip").alias("dIP"), F.col("dst_port").alias("dPort"),
+        "ip_len", "ip_hdr_len", "ip_proto", "tcp_flags", "tcp_seq", "tcp_ack", "tcp_hdr_len", "tcp_rwnd",
+        F.lit(None).cast("tinyint").alias("tcp_retransmission"), F.lit(None).cast("int").alias("udp_len"),
+        F.col("sni").alias("tls_hostname"), F.array_join("dns_names", ",").alias("dns_hostname"), F.array_join("dns_ips", ",").alias("dns_ip"),
+    )
+
+
 def _bad(text: str, parsed: Column) -> Column:
     return F.col(text).isNotNull() & parsed.isNull()
 

@@ -8,7 +8,7 @@ import pytest
 
 from flowlens.plans import tcp
 
-MODULES = ["video", "traffic", "names", "ingest", "tcp", "drops", "rtp", "netflow", "wlan"]
+MODULES = ["video", "traffic", "names", "ingest", "tcp", "drops", "rtp", "netflow", "wlan", "reports"]
 PYTHON_ALLOWED = {"anchored_windows", "tcp_qos_windows", "tcp_receive_window", "tcp_packet_size", "tcp_goodput",
                   "tcp_rtt", "tcp_retransmissions", "tcp_duplicate_acks", "qos_metric_series", "rtt_cdf",
                   "approx_heavy_hitters"}
