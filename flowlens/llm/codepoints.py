@@ -58,6 +58,12 @@ def lowered() -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=1)
+def marks() -> np.ndarray:
+    """Whether a code point is a combining mark: it belongs to a word, but is no letter by itself."""
+    return np.array([unicodedata.category(chr(i))[0] == "M" for i in range(SIZE - 1)] + [False])
+
+
 @lru_cache(maxsize=1)
 def scripts() -> np.ndarray:
     """Number of each code point's script in ``SCRIPTS``, from 1; 0 for the rest."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.codepoints import SCRIPTS, lowered, points, scripts
+from flowlens.llm.codepoints import SCRIPTS, lowered, marks, points, scripts
 from flowlens.llm.common import documents, in_small_batches, whole_text
 
 DIMENSIONS = 1 << 14
@@ -32,8 +32,9 @@ def _letters(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     padded = np.concatenate([[32], lowered()[raw], [32]]).astype(np.uint32)
     hashed = padded[:-2] * np.uint32(0x9E3779B1) + padded[1:-1] * np.uint32(0x85EBCA77) + padded[2:] * np.uint32(0xC2B2AE3D)
     hashed = (hashed ^ (hashed >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(18)
-    letter = padded[1:-1] != 32
-    places = np.flatnonzero(letter)
+    places = np.flatnonzero(padded[1:-1] != 32)
+    if marks()[raw[places]].all():
+        places = places[:0]  # marks alone, as in emoji, are no letters
     first = np.flatnonzero(np.diff(places, prepend=-2) > 1)
     return hashed[places], places, first, scripts()[raw[places[first]]]
 

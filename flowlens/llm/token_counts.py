@@ -3,8 +3,8 @@
 The count of a prefix that ends with chunk ``j`` is the count of the prefix
 before it plus the tokens of chunk ``j``.  The stored table of these counts
 answers how long a text is, and where to cut it for a token budget, without
-encoding the text again: only the chunk in which a budget runs out is looked
-at prefix by prefix.
+encoding the text again: only where a budget runs out within a chunk, the
+prefixes around that place are counted one by one.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ class PrefixCounts:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, int] = {}
+        self.longest = max(map(len, self.tokenizer.get_vocab()))  # bytes of the longest token
 
     def encoded(self, texts: list[str]) -> list[int]:
         """Token count of each text; the tokenizer's large result objects live for one part at a time."""
@@ -55,9 +56,20 @@ class PrefixCounts:
             return len(text)
         # White space before the cut may join white space after it, so the chunk before is counted again.
         start, base = (int(ends[at - 2]), int(counts[at - 2])) if at > 1 else (0, 0)
-        cuts = range(int(ends[at - 1]) if at else 0, int(ends[at]))
-        inside = self.encoded([text[start : cut + 1] for cut in cuts])
-        return max((cut + 1 for cut, n in zip(cuts, inside) if base + n <= limit), default=cuts.start)
+        low, high, room = int(ends[at - 1]) if at else 0, int(ends[at]), limit - base
+        best = first = low
+        if high - low > 2 * self.longest:
+            # In a long chunk the limit falls near the place that the tokens of its beginning reach.
+            part = text[start : min(high, start + (room + 1) * self.longest)]
+            reached = self.tokenizer.encode(part, add_special_tokens=False).offsets[:room]
+            first = max(low, start + (reached[-1][1] if reached else 0) - self.longest)
+        for cut in range(first, high, self.longest):
+            cuts = range(cut + 1, min(cut + self.longest, high) + 1)
+            fits = [c for c, n in zip(cuts, self.encoded([text[start:c] for c in cuts])) if n <= room]
+            if not fits and cut >= first + self.longest:
+                break  # any longer prefix adds a token to one of these
+            best = max([best, *fits])
+        return best
 
 
 @lru_cache(maxsize=2)

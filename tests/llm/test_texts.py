@@ -73,6 +73,27 @@ def test_empty_pages_leave_a_host_its_template(spark):
     assert _texts(spark, [None, "", "<p></p>", *pages]) == ["", "", "", *(f"Story {'x' * n}" for n in range(1, 9))]
 
 
+def test_hidden_is_an_attribute_and_not_a_word():
+    for shown in ('title="The hidden cost"', 'class="mt-2 hidden md:block"', "data-x='display: none'"):
+        assert page_text.main_text(f"<article {shown}><p>Story</p></article>") == "Story"
+    for gone in ("hidden", 'hidden=""', "aria-hidden = TRUE", 'style="color: red; DISPLAY : none"'):
+        assert page_text.main_text(f"<article><p>Story</p><p {gone}>Gone</p></article>") == "Story"
+
+
+def test_a_teaser_is_not_the_article():
+    page = "<div><p>A long story in a plain block.</p><p>Its second part.</p></div><article><p>Read more</p></article>"
+    assert page_text.main_text(page) == "A long story in a plain block.\nIts second part.\nRead more"
+
+
+def test_pages_of_very_many_blocks_align():
+    """Template at both ends of 20,000 blocks is still found."""
+    frame = "<div><p>Menu</p>{}<p>Imprint</p></div>"
+    page, texts = page_text.parse(frame.format("".join(f"<p>{i}</p>" for i in range(20_000))))
+    wrapper, fixed = page_text.parse(frame.format("<p>x</p>" * 15_000))
+    same = [texts[i] for i, j in page_text.align(page, wrapper) if texts[i] == fixed[j]]
+    assert same == ["Menu", "Imprint"] or sorted(same) == ["Imprint", "Menu"]
+
+
 def test_deep_nesting_closes_its_own_blocks():
     deep = "<div>" * 100 + "deep" + "</div>" * 100
     page = f"<div><article><div><p>Start</p>{deep}<p>Rest</p></div></article></div><p>Outside</p>"
@@ -85,6 +106,11 @@ def test_tree_matching_skips_what_is_new():
     assert sorted((texts[i], fixed[j]) for i, j in page_text.align(page, wrapper)) == [("a", "c"), ("b", "d")]
 
 
+def test_marks_are_no_letters():
+    letters = language_id._letters
+    assert len(letters("❤\ufe0f ❤\ufe0f")[1]) == 0 and len(letters("e\u0301 \u0301")[1]) == 3
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language_id.predict_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out and lang is not null").collect()

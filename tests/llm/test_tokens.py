@@ -40,6 +40,18 @@ def test_longest_prefix_within_a_budget(texts):
         assert model.within(text, ends, counts, 9) == fits[-1]
 
 
+@pytest.mark.parametrize("word", ["漢字仮名交じり文", "ab", "x1-", "a", "é", "\n\n!"])
+def test_budget_within_a_text_without_spaces(word):
+    """A million characters in bounded memory; the answer is the last of all prefixes that fit."""
+    model = token_counts.PrefixCounts(tokenizer_file(None, token_counts.TOKENIZER))
+    text = "Start " + word * (1_000_000 // len(word))
+    (ends, counts), = model.tables(pa.array([text]))
+    for limit in (3, 100):
+        found = model.within(text, ends, counts, limit)
+        tokens = model.encoded([text[:i] for i in range(found + 2 * model.longest)])
+        assert found == max(i for i, n in enumerate(tokens) if n <= limit)
+
+
 def test_merge_replay_equals_the_library(texts):
     model = byte_pairs.MergeReplay(tokenizer_file(None, byte_pairs.RANKS))
     ranks = {model.bytes[o : o + s].tobytes(): i for i, (o, s) in enumerate(zip(model.offsets, model.sizes))}
