@@ -4,8 +4,9 @@ Normalised texts are range-partitioned by sampled splitters and sorted, which
 puts equal texts next to each other; the sort spills to disk where it must.
 Spark's window operator then compares each text in full with its neighbour.
 
-A text with very many copies would fill one range.  The sort key therefore
-ends with one of ``PARTS`` numbers drawn from the identifier, so that such
+Texts that begin alike are told apart by a hash within the sort key, so that a
+common beginning does not fill one range.  A text with very many copies would
+still do so.  The sort key therefore ends with one of ``PARTS`` numbers drawn from the identifier, so that such
 copies form up to ``PARTS`` runs in different ranges.  Each run keeps the row
 with its largest identifier, and these few rows are compared by the digest of
 their text.
@@ -28,9 +29,10 @@ def _runs(docs: DataFrame) -> DataFrame:
     Adds ``number``, the place within the run of equal rows, and ``more``,
     false for the last row of a run, which has its largest ``doc_id``.
     """
-    keys = {"part": F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)), "lead": F.substring("content", 1, LEAD)}
-    content = docs.withColumns(keys).repartitionByRange("lead", "part")
-    run = Window.partitionBy("lead", "part", "content").orderBy("doc_id")
+    part, order = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)), ["lead", "mixed", "part"]
+    keys = {"part": part, "lead": F.substring("content", 1, LEAD), "mixed": F.xxhash64("content")}
+    content = docs.withColumns(keys).repartitionByRange(*order)
+    run = Window.partitionBy(*order, "content").orderBy("doc_id")
     return content.select(
         *[c for c in docs.columns if c != "content"],
         "part",

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.common import documents, in_small_batches, saved, whole_text
 
 SHINGLE, MAX_BITS, BLOCKS = 4, 4, 6
+PLACES = 32  # tasks that the members of one component are spread over
 UNIT = 1024  # fingerprints of a larger trie node are dealt out to several tasks
 
 
@@ -180,12 +181,19 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
         return pa.array(np.array([simhash(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
 
     prints = saved(in_small_batches(docs).select("doc_id", hashed(whole_text()).alias("fp"), F.xxhash64(whole_text()).alias("text_hash")))
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     roots = components(close_fingerprints(distinct.select("fp"), max_bits))
-    placed = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = placed.join(smallest, "root").select("fp", "component_id", "root")
-    return prints.join(found, "fp").select(
+    placed = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "n", "first_id", F.coalesce("root", "fp").alias("root"))
+    # A component may have very many members, so each finds it in one of several places.
+    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members")).filter("members > 1")
+    smallest = smallest.select("root", "component_id", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))).alias("place"))
+    place = F.pmod(F.xxhash64("fp"), F.lit(PLACES)).cast("int")
+    found = placed.withColumn("place", place).join(smallest, ["root", "place"], "left")
+    found = saved(found.select("fp", "n", F.coalesce("component_id", "first_id").alias("component_id"), "root"))
+    # Fewer than 1000 fingerprints can each belong to over a thousandth of all texts; these go to every task.
+    common = F.broadcast(found.filter(F.col("n") * 1000 > prints.count()).drop("n"))
+    rest = prints.join(common, "fp", "left_anti").join(found.drop("n"), "fp")
+    return prints.join(common, "fp").unionByName(rest).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", "text_hash", "root"
     )
 

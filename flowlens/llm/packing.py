@@ -83,21 +83,26 @@ def token_pieces(
     tokenizer_dir: str | None = None,
     tokenizer: str = TOKENIZER,
     batch_bytes: int = BATCH_BYTES,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Cut each document's tokens into pieces of at most ``capacity``: ``doc_id, piece, start, length, ids_crc32``.
 
+    ``with_ids`` adds the token ids themselves as ``ids``, little-endian unsigned 32-bit integers.
+
     A task encodes about ``batch_bytes`` of texts at once; fewer take less memory and a little more time.
     """
 
-    @F.arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
+    kind = "start: bigint, length: bigint, ids_crc32: bigint" + ", ids: binary" * with_ids
+
+    @F.arrow_udf(f"array<struct<{kind}>>")
     def pieces(texts: pa.Array) -> pa.Array:
         rows = []
         model = _token_ids(tokenizer_file(tokenizer_dir, tokenizer))
         for ids in (i for part in slices(texts, batch_bytes) for i in model.encode(part)):
             ids += END
             cuts = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
-            rows.append([{"start": i * capacity, "length": len(c) // 4, "ids_crc32": zlib.crc32(c)} for i, c in enumerate(cuts)])
-        row = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+            rows.append([{"start": i * capacity, "length": len(c) // 4, "ids_crc32": zlib.crc32(c), "ids": c} for i, c in enumerate(cuts)])
+        row = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())][: 3 + with_ids])
         return pa.array(rows, pa.list_(row))
 
     return in_small_batches(docs).select("doc_id", F.posexplode(pieces(whole_text())).alias("piece", "p")).select("doc_id", "piece", "p.*")
@@ -249,6 +254,7 @@ def pack_documents(
     tokenizer_dir: str | None = None,
     tokenizer: str = TOKENIZER,
     batch_bytes: int = BATCH_BYTES,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Pack whole documents into sequences of at most ``capacity`` tokens.
 
@@ -256,9 +262,10 @@ def pack_documents(
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``,
     one row per piece.  A null text counts as empty and is its final id
     alone; repeated rows are packed each; other columns are not read.
-    ``batch_bytes`` bounds the texts that a task encodes at once.
+    ``batch_bytes`` bounds the texts that a task encodes at once, and
+    ``with_ids`` adds the token ids of each piece as :func:`token_pieces` does.
     """
-    return pack(token_pieces(docs, capacity, tokenizer_dir, tokenizer, batch_bytes), capacity)
+    return pack(token_pieces(docs, capacity, tokenizer_dir, tokenizer, batch_bytes, with_ids), capacity)
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
