@@ -41,11 +41,11 @@ def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of the documents that are left.
+    """Token sequences of the documents that are left, with the ids of each piece.
 
     Python workers still hold memory of the earlier stages, so each encodes fewer texts at once.
     """
-    return pack_documents(docs, batch_bytes=6 << 20)
+    return pack_documents(docs, batch_bytes=6 << 20, with_ids=True)
 
 
 STAGES = [
