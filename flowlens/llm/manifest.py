@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from flowlens.llm.common import documents, in_small_batches, saved, whole_text
+from flowlens.llm.common import documents, in_small_batches, saved
 
 FANOUT, DEPTH = 3, 5
 WIDTH = FANOUT**DEPTH
