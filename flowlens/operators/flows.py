@@ -126,6 +126,43 @@ def volume_timeline(flows: DataFrame, width_s: int = 300, internal_prefix: str =
     )
 
 
+def _middle(values: Column) -> Column:
+    """Median of an array of numbers, null if it is empty."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / F.lit(2.0)
+
+
+def external_baseline(flows: DataFrame, days: int = 7, internal_prefix: str = HOME_PREFIX) -> DataFrame:
+    """Traffic of every external address per UTC day beside its median over the ``days`` days before.
+
+    A record counts once for each of its external ends.  Days on which the
+    address was not seen count as 0 from the first day of all records on;
+    ``usual_flows`` and ``usual_bytes`` are null on that first day.
+    """
+    dated = flows.filter(F.col("first_seen").isNotNull()).withColumn("day", F.to_date("first_seen"))
+    ends = F.array(*[F.struct(F.col(a).alias("address"), F.col(b).alias("peer")) for a, b in (("src_ip", "dst_ip"), ("dst_ip", "src_ip"))])
+    seen = dated.select("day", F.coalesce("bytes", F.lit(0)).alias("bytes"), F.explode(ends).alias("end")).select("day", "bytes", "end.*")
+    seen = seen.filter(F.col("address").isNotNull() & ~F.col("address").startswith(internal_prefix))
+    # One row per pair of addresses first, so that a busy address is counted by many tasks.
+    pairs = seen.groupBy("address", "day", "peer").agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"))
+    daily = pairs.groupBy("address", "day").agg(
+        F.sum("flows").alias("flows"), F.sum("bytes").alias("bytes"),
+        F.count_if(F.col("peer").startswith(internal_prefix)).alias("campus_hosts"),
+    ).withColumn("_no", F.unix_date("day"))
+    known = Window.partitionBy("address").orderBy("_no")
+    week = known.rangeBetween(-days, -1)
+    recorded = F.least(F.lit(days), F.col("_no") - F.unix_date(dated.agg(F.min("day")).scalar()))
+
+    def usual(measure: str) -> Column:
+        found = F.collect_list(measure).over(week)
+        return F.concat(found, F.array_repeat(F.lit(0).cast("long"), recorded - F.size(found)))
+
+    listed = daily.withColumns({"_f": usual("flows"), "_b": usual("bytes"), "is_new": F.row_number().over(known) == 1})
+    return listed.select(
+        "address", "day", "flows", "bytes", "campus_hosts", "is_new", _middle(F.col("_f")).alias("usual_flows"), _middle(F.col("_b")).alias("usual_bytes")
+    )
+
+
 def address_integers(flows: DataFrame) -> DataFrame:
     """Every distinct record address as an unsigned integer and back to canonical dotted text."""
     addrs = flows.select(F.explode(F.array("src_ip", "dst_ip")).alias("address")).filter(

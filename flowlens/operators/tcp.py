@@ -37,7 +37,7 @@ def tcp_packets(pkts: DataFrame) -> DataFrame:
     """TCP packets with orientation, integer time, lengths and the conversation key struct ``k``."""
     cols = [
         "capture_id", "ts", "sIP", "sPort", "dIP", "dPort", "ip_proto", "ip_len", "ip_hdr_len", "tcp_flags",
-        "tcp_seq", "tcp_ack", "tcp_hdr_len", "tcp_rwnd",
+        "tcp_seq", "tcp_ack", "tcp_hdr_len", "tcp_rwnd", "tcp_retransmission",
     ]
     p = pkts.filter(F.col("ip_proto") == 6).select(*cols).withColumn("ip_proto", F.col("ip_proto").cast("int"))
     p = orient_conversation(with_time_us(p))

@@ -39,6 +39,11 @@ def flow_volume_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.volume_timeline(_flows(spark, data_dir))
 
 
+def external_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each external address's traffic per day beside what was usual for it in the week before."""
+    return W.external_baseline(_flows(spark, data_dir))
+
+
 def address_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct record address as an integer and back."""
     return W.address_integers(_flows(spark, data_dir))
@@ -143,3 +148,26 @@ b AS (SELECT *, unnest(range(s // 300000000, (e - 1) // 300000000 + 1)) AS bin F
 SELECT make_timestamp(bin * 300000000) AS bin_start, direction, count(*) AS flows,
        sum(bytes::DOUBLE * (least(e, (bin + 1) * 300000000) - greatest(s, bin * 300000000)) / (e - s)) AS bytes
 FROM b GROUP BY ALL"""
+
+# Same result in DuckDB SQL: every day of the week before is looked up on its own.
+EXTERNAL_BASELINE_REPORT_SQL = f"""
+WITH r AS (
+  SELECT trim(src_ip) AS s, trim(dst_ip) AS d, coalesce({_BYTES}, 0) AS b, CAST(
+    CASE WHEN regexp_full_match(trim(date_first_seen), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+          AND regexp_full_match(trim(time_first_seen), '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
+    THEN try_strptime(trim(date_first_seen) || ' ' || trim(time_first_seen), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS DATE) AS day
+  FROM flow_records
+), e AS (
+  SELECT s AS address, d AS peer, b, day FROM r WHERE day IS NOT NULL AND NOT starts_with(s, '10.8.')
+  UNION ALL SELECT d, s, b, day FROM r WHERE day IS NOT NULL AND NOT starts_with(d, '10.8.')
+), a AS (
+  SELECT address, day, count(*) AS flows, CAST(sum(b) AS BIGINT) AS bytes,
+    count(DISTINCT peer) FILTER (starts_with(peer, '10.8.')) AS campus_hosts
+  FROM e GROUP BY ALL
+), u AS (
+  SELECT a.address, a.day, median(coalesce(p.flows, 0)) AS usual_flows, median(coalesce(p.bytes, 0)) AS usual_bytes
+  FROM a CROSS JOIN range(1, 8) AS w(back) LEFT JOIN a p ON p.address = a.address AND p.day = a.day - CAST(back AS INTEGER)
+  WHERE a.day - CAST(back AS INTEGER) >= (SELECT min(day) FROM r) GROUP BY ALL
+)
+SELECT a.*, a.day = min(a.day) OVER (PARTITION BY address) AS is_new, CAST(usual_flows AS DOUBLE) AS usual_flows, CAST(usual_bytes AS DOUBLE) AS usual_bytes
+FROM a LEFT JOIN u USING (address, day)"""

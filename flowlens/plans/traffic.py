@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators import traffic as T
-from flowlens.plans.sqlparts import CONV, oriented_packets
+from flowlens.operators.shaping import replay_shaper
+from flowlens.plans.sqlparts import CONV, is_private, oriented_packets
 from flowlens.session import new_folder
 from flowlens.sources.sinks import write_balanced
 from flowlens.sources.tables import PACKETS, read_table
@@ -25,6 +26,11 @@ def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.conversations(_pkts(spark, data_dir))
 
 
+def shaper_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay that a token bucket of 25 Mbit/s would have added to the traffic each private host received."""
+    return replay_shaper(_pkts(spark, data_dir))
+
+
 def endpoint_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packets and bytes sent and received per address and capture."""
     return T.endpoint_stats(_pkts(spark, data_dir))
@@ -357,3 +363,16 @@ SELECT capture_id, ip_proto, address, port,
   count(*) FILTER (NOT sent) AS packets_received, CAST(coalesce(sum(ip_len) FILTER (NOT sent), 0) AS BIGINT) AS bytes_received,
   count(DISTINCT peer) AS peers
 FROM e GROUP BY ALL"""
+
+# Same result in DuckDB SQL: backlog in bits from one running sum and one running maximum per host.
+SHAPER_REPLAY_SQL = f"""
+WITH p AS (
+  SELECT capture_id, dIP AS host, CAST(round(ts * 1000000) AS BIGINT) AS t, 8 * CAST(ip_len AS BIGINT) AS bits FROM packets WHERE {is_private('dIP')}
+), s AS (
+  SELECT *, sum(bits) OVER w - 25 * t AS level FROM p WINDOW w AS (PARTITION BY capture_id, host ORDER BY t, bits ROWS UNBOUNDED PRECEDING)
+), b AS (
+  SELECT *, level - min(level - bits) OVER (PARTITION BY capture_id, host ORDER BY t, bits ROWS UNBOUNDED PRECEDING) AS backlog FROM s
+)
+SELECT capture_id, host, count(*) AS packets, CAST(sum(bits) // 8 AS BIGINT) AS bytes, count(*) FILTER (backlog > 800000) AS delayed,
+  avg(greatest(backlog - 800000, 0)) / 25000 AS mean_delay_ms, max(greatest(backlog - 800000, 0)) / 25000 AS max_delay_ms, max(backlog) / 8 AS needed_depth
+FROM b GROUP BY ALL"""

@@ -131,14 +131,14 @@ SELECT session, viewport_frames, current_optimal_res, buffer_health, state, play
 FROM s GROUP BY ALL"""
 
 
-_NUMBER = """CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim({c}) AS DOUBLE) END"""
+NUMBER_SQL = """CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim({c}) AS DOUBLE) END"""
 
 # Same result in DuckDB SQL: one row per viewing session.
 VIEWING_SESSION_REPORT_SQL = (
     _CHUNK_ROWS
     + f""", d AS (
-  SELECT DISTINCT session, {_NUMBER.format(c='timestamp')} AS ts, {_NUMBER.format(c='buffer_health')} AS health,
-    {_NUMBER.format(c='playback_progress')} AS progress, viewport_frames, current_optimal_res, state
+  SELECT DISTINCT session, {NUMBER_SQL.format(c='timestamp')} AS ts, {NUMBER_SQL.format(c='buffer_health')} AS health,
+    {NUMBER_SQL.format(c='playback_progress')} AS progress, viewport_frames, current_optimal_res, state
   FROM player_stats
 ), q AS (
   SELECT *, CAST(round(ts * 1000000) AS BIGINT) AS t,
