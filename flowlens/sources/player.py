@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.net import parse_double
+from flowlens.sources.text import read_named_csv
 
 PLAYER_TEXT_COLS = [
     "session",
@@ -41,10 +42,12 @@ def parse_player_stats(raw: DataFrame) -> DataFrame:
 
 
 def read_player_stats(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read telemetry stored as Parquet, or as CSV with a header, and type it."""
+    """Read telemetry stored as Parquet, or as CSV whose header names its columns, and type it.
+
+    Each CSV file is a session of its own unless it has a column ``session``.
+    """
     if fmt == "csv":
-        schema = ", ".join(f"{c} string" for c in PLAYER_TEXT_COLS)
-        raw = spark.read.schema(schema).option("header", True).csv(path)
+        raw = read_named_csv(spark, path, ", ".join(f"{c} string" for c in PLAYER_TEXT_COLS), "session")
     else:
         raw = spark.read.parquet(path)
     return parse_player_stats(raw)

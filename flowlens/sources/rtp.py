@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.net import epoch_us, parse_int
+from flowlens.sources.text import read_named_csv
 
 # Declared schema of a stored RTP export.
 RTP_SCHEMA = (
@@ -64,8 +65,8 @@ def type_rtp_export(rtp: DataFrame) -> DataFrame:
 
 
 def read_rtp_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read an RTP export with its declared schema (Parquet, or CSV with a header)."""
+    """Read an RTP export with its declared schema: Parquet, or CSV whose header names the columns it has."""
     if fmt == "csv":
-        flat = ", ".join(p for p in RTP_SCHEMA.split(", ") if not p.startswith("rtp_extensions"))
-        return spark.read.schema(flat).option("header", True).option("ignoreLeadingWhiteSpace", True).csv(path)
+        flat, extensions = RTP_SCHEMA.split(", rtp_extensions ")
+        return read_named_csv(spark, path, flat, "capture_id").withColumn("rtp_extensions", F.lit(None).cast(extensions))
     return spark.read.schema(RTP_SCHEMA).parquet(path)
