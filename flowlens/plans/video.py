@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.operators.recognition import recognise_service
 from flowlens.operators.resolution import label_chunks, resolution_model
 from flowlens.operators.sessions import viewing_sessions
 from flowlens.operators.stats import ecdf_long
 from flowlens.operators.video import chunk_interarrivals as _chunk_gaps
 from flowlens.operators.video import detect_chunks
 from flowlens.operators.video import player_states as _player_states
+from flowlens.plans.names import VIDEO_DOMAIN_SUFFIX
 from flowlens.plans.sqlparts import CONV, T_ORDER, oriented_packets
 from flowlens.sources.player import parse_player_stats
 from flowlens.sources.tables import PACKETS, PLAYER_STATS, read_table
@@ -48,6 +50,11 @@ def player_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return _player_states(parse_player_stats(read_table(spark, data_dir, PLAYER_STATS)))
 
 
+def recognise_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which conversations carry video, told from packet sizes, directions and times where names are hidden."""
+    return recognise_service(read_table(spark, data_dir, PACKETS), VIDEO_DOMAIN_SUFFIX)
+
+
 def viewing_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stalls, buffer and resolution of every viewing session beside the video chunks of its capture."""
     return viewing_sessions(parse_player_stats(read_table(spark, data_dir, PLAYER_STATS)), read_table(spark, data_dir, PACKETS))
