@@ -226,25 +226,23 @@ def metric_series(qos: DataFrame) -> DataFrame:
 def handshake_rtt(pkts: DataFrame) -> DataFrame:
     """Passive RTT from the three-way handshake of every TCP conversation that has one.
 
-    ``server_rtt_us`` is the first downstream SYN-ACK minus the first upstream
-    SYN; ``client_rtt_us`` is the first upstream packet acknowledging the
-    SYN-ACK (ACK bit set, ACK number = SYN-ACK sequence + 1) minus the
-    SYN-ACK.  Later copies of SYN or SYN-ACK are retransmissions and ignored.
+    ``server_rtt_us`` runs from the first upstream SYN to the first later
+    SYN-ACK that acknowledges it; ``client_rtt_us`` from there to the first
+    upstream packet that acknowledges the SYN-ACK (ACK bit set).  Where a port
+    is used again, only its first connection counts.
     """
-    tp = tcp_packets(pkts)
-    syn, synack = flag_is("tcp_flags", 2) & F.col("is_up"), flag_is("tcp_flags", 18) & ~F.col("is_up")
-    first = tp.groupBy("k").agg(
-        F.min(F.when(syn, F.col("t"))).alias("syn_us"),
-        F.min_by(F.col("t"), F.when(synack, F.struct("t", "tcp_seq"))).alias("synack_us"),
-        F.min_by(F.col("tcp_seq"), F.when(synack, F.struct("t", "tcp_seq"))).alias("_synack_seq"),
-    ).filter(F.col("syn_us").isNotNull() & F.col("synack_us").isNotNull())
+    tp = tcp_packets(pkts).select("k", "t", "tcp_seq", "tcp_ack", "tcp_flags", "is_up")
+    follows = F.pmod(F.col("_seq") + 1, F.lit(TWO_32)) == F.col("tcp_ack")
+    syn = tp.filter(F.col("is_up") & flag_is("tcp_flags", 2)).groupBy("k").agg(F.min(F.struct("t", "tcp_seq")).alias("_syn"))
+    syn = syn.select("k", F.col("_syn.t").alias("syn_us"), F.col("_syn.tcp_seq").alias("_seq"))
+    synack = tp.filter(~F.col("is_up") & flag_is("tcp_flags", 18)).join(syn, "k").filter(follows & (F.col("t") >= F.col("syn_us")))
+    synack = synack.groupBy("k", "syn_us").agg(F.min(F.struct("t", "tcp_seq")).alias("_synack"))
+    synack = synack.select("k", "syn_us", F.col("_synack.t").alias("synack_us"), F.col("_synack.tcp_seq").alias("_seq"))
     acks = tp.filter(F.col("is_up") & (F.col("tcp_flags").bitwiseAND(16) != 0)).select("k", "t", "tcp_ack")
-    done = acks.join(first.select("k", "synack_us", "_synack_seq"), "k").filter(
-        (F.col("tcp_ack") == F.pmod(F.col("_synack_seq") + 1, F.lit(TWO_32))) & (F.col("t") >= F.col("synack_us"))
-    ).groupBy("k").agg(F.min("t").alias("ack_us"))
-    out = first.join(done, "k", "left").withColumn("_key", F.col("k"))
+    done = acks.join(synack.select("k", "synack_us", "_seq"), "k").filter(follows & (F.col("t") >= F.col("synack_us")))
+    out = synack.join(done.groupBy("k").agg(F.min("t").alias("ack_us")), "k", "left")
     return out.select(
-        *[F.col(f"_key.{c}").alias(c) for c in KEY_OUT], "syn_us", "synack_us", "ack_us",
+        *[F.col(f"k.{c}").alias(c) for c in KEY_OUT], "syn_us", "synack_us", "ack_us",
         (F.col("synack_us") - F.col("syn_us")).alias("server_rtt_us"),
         (F.col("ack_us") - F.col("synack_us")).alias("client_rtt_us"),
     )

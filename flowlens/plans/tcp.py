@@ -188,24 +188,17 @@ RTT_CDF_SQL = _CHAIN + """, c AS (SELECT rtt_ms, count(*) AS count FROM q WHERE
 
 # Same result in DuckDB SQL: handshake RTT per TCP conversation.
 TCP_HANDSHAKE_RTT_SQL = f"""
-WITH p AS ({oriented_packets(where='ip_proto = 6')}),
-f AS (
-  SELECT capture_id, client_ip, client_port, server_ip, server_port,
-    min(t) FILTER (WHERE is_up AND tcp_flags = 2) AS syn_us,
-    min(t) FILTER (WHERE NOT is_up AND tcp_flags = 18) AS synack_us,
-    arg_min(tcp_seq, (t, tcp_seq)) FILTER (WHERE NOT is_up AND tcp_flags = 18) AS sseq
-  FROM p GROUP BY ALL
-), g AS (SELECT * FROM f WHERE syn_us IS NOT NULL AND synack_us IS NOT NULL),
-a AS (
-  SELECT g.capture_id, g.client_ip, g.client_port, g.server_ip, g.server_port, min(p.t) AS ack_us
-  FROM g JOIN p ON p.capture_id = g.capture_id AND p.client_ip = g.client_ip
-    AND p.client_port IS NOT DISTINCT FROM g.client_port AND p.server_ip = g.server_ip
-    AND p.server_port IS NOT DISTINCT FROM g.server_port
-  WHERE p.is_up AND (p.tcp_flags & 16) <> 0 AND p.tcp_ack = (g.sseq + 1) % 4294967296 AND p.t >= g.synack_us
-  GROUP BY ALL
+WITH p AS (
+  SELECT *, (capture_id, client_ip, client_port, server_ip, server_port) AS k FROM ({oriented_packets(where='ip_proto = 6')})
+), s AS (
+  SELECT k, min((t, tcp_seq)) AS syn FROM p WHERE is_up AND tcp_flags = 2 GROUP BY k
+), a AS (
+  SELECT k, syn[1] AS syn_us, min((t, tcp_seq)) AS synack FROM p JOIN s USING (k)
+  WHERE NOT is_up AND tcp_flags = 18 AND t >= syn[1] AND tcp_ack = (syn[2] + 1) % 4294967296 GROUP BY ALL
+), d AS (
+  SELECT k, min(t) AS ack_us FROM p JOIN a USING (k)
+  WHERE is_up AND tcp_flags & 16 <> 0 AND t >= synack[1] AND tcp_ack = (synack[2] + 1) % 4294967296 GROUP BY k
 )
-SELECT g.capture_id, g.client_ip, g.client_port, g.server_ip, g.server_port, syn_us, synack_us, ack_us,
-  synack_us - syn_us AS server_rtt_us, ack_us - synack_us AS client_rtt_us
-FROM g LEFT JOIN a ON a.capture_id = g.capture_id AND a.client_ip = g.client_ip
-  AND a.client_port IS NOT DISTINCT FROM g.client_port AND a.server_ip = g.server_ip
-  AND a.server_port IS NOT DISTINCT FROM g.server_port"""
+SELECT k[1] AS capture_id, k[2] AS client_ip, k[3] AS client_port, k[4] AS server_ip, k[5] AS server_port, syn_us, synack[1] AS synack_us, ack_us,
+  synack[1] - syn_us AS server_rtt_us, ack_us - synack[1] AS client_rtt_us
+FROM a LEFT JOIN d USING (k)"""

@@ -39,14 +39,16 @@ def packet_rates_stream(spark: SparkSession, source: str, out: str, work: str, f
     """Packets and bytes per capture and one-second event-time window."""
     schema = spark.read.parquet(source).schema
     pk = read_stream(spark, source, schema, files_per_batch).select(
-        "capture_id", "ts", "ip_len", F.timestamp_seconds(F.floor("ts")).alias("event_time")
+        "capture_id", "ip_len", F.timestamp_seconds(F.floor("ts")).alias("event_time")
     )
     if lateness:
         pk = pk.withWatermark("event_time", lateness)
-    agg = pk.groupBy("capture_id", F.floor("ts").cast("long").alias("second")).agg(
+    # Grouped by the column with the watermark, so that the state of old seconds is dropped.
+    agg = pk.groupBy("capture_id", "event_time").agg(
         F.count(F.lit(1)).alias("packets"), F.sum(F.col("ip_len").cast("long")).alias("bytes")
     )
-    return _run_update(agg, out, work, available_now)
+    seconds = agg.select("capture_id", F.unix_seconds("event_time").alias("second"), "packets", "bytes")
+    return _run_update(seconds, out, work, available_now)
 
 
 def packet_rates_result(spark: SparkSession, out: str) -> DataFrame:

@@ -127,3 +127,14 @@ def test_late_packets_correct_written_chunks(spark, work):
             assert found == [r for r in whole if ended or r[0] == "idle.pcap" or r[7] < last[r[0]]]
     written = spark.read.parquet(os.path.join(work, "requests")).filter("conversation like '%idle%'")
     assert [r["batch_id"] for r in written.select("batch_id").distinct().collect()] == [0]
+
+
+def test_bounded_lateness_drops_old_state(spark, tmp_path):
+    source = str(tmp_path / "packets")
+    for hour in range(4):  # made up: one packet in each of 50 seconds, an hour apart
+        rows = spark.range(50).select(F.lit("a").alias("capture_id"), (F.col("id") + 1_772_000_000 + 3600.5 * hour).alias("ts"), F.lit(100).alias("ip_len"))
+        rows.coalesce(1).write.mode("append").parquet(source)
+    work, out = str(tmp_path / "work"), str(tmp_path / "rates")
+    query = aggregates.packet_rates_stream(spark, source, out, work, files_per_batch=1, lateness="10 seconds")
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 150
+    assert aggregates.packet_rates_result(spark, out).agg(F.sum("packets")).first()[0] == 200

@@ -146,3 +146,12 @@ def test_call_contacts_and_relays(spark):
     found = call_peers(packets, spark.createDataFrame([], PACKET_SCHEMA)).collect()
     contacts = {{r.host_ip: r.peer_ip, r.peer_ip: r.host_ip}[host[0]]: (r.relayed, r.media_packets) for r in found}
     assert contacts == {relay[0]: (True, 1), peer[0]: (False, 1), stun[0]: (False, 0)}
+
+
+def test_handshake_ignores_another_connection_on_the_same_ports(spark):
+    rows = [
+        _packet(0, False, 40, 6, 18, 70, 5), _packet(10, True, 40, 6, 2, 100, 0), _packet(20, False, 40, 6, 18, 80, 55),
+        _packet(35, False, 40, 6, 18, 900, 101), _packet(36, True, 40, 6, 16, 101, 81), _packet(39, True, 40, 6, 16, 101, 901),
+    ]
+    found = tcp.handshake_rtt(spark.createDataFrame(rows, PACKET_SCHEMA)).collect()
+    assert [(r["server_rtt_us"], r["client_rtt_us"]) for r in found] == [(25_000, 4_000)]
