@@ -2,9 +2,9 @@
 
 Chat logs often hold the same conversation several times, as snapshots that
 grow by a turn each.  A rolling hash over the turns so far gives every prefix
-of a conversation a name of its own.  Where more conversations pass through
-the name of a whole conversation than end there, it is a snapshot of a longer
-one; only the others, the maximal conversations, are rendered.
+of a conversation a name of its own.  A conversation whose own name is that of
+a shorter prefix of another one is a snapshot of it; an anti-join leaves only
+the others, the maximal conversations, to be rendered.
 
 Turns are dealt out in order by range, so that a conversation of any length
 is spread over many tasks; what runs along it is carried from piece to piece.
@@ -57,6 +57,11 @@ def _running(turns: DataFrame, total: Callable, add: Callable, values: dict[str,
     return found.withColumns(sums).drop(*[f"{n}_before" for n in values])
 
 
+def turn_hashes() -> dict[str, Column]:
+    """Hashes of a turn and its number; those of all turns so far, combined by XOR, name a prefix."""
+    return {"p1": F.xxhash64("n", "h1", "h2"), "p2": F.xxhash64("h2", "n", "h1")}
+
+
 def _maximal(turns: DataFrame) -> DataFrame:
     """Conversations that no longer one begins with: ``conv_id, lone, n_turns, n_copies``.
 
@@ -67,9 +72,11 @@ def _maximal(turns: DataFrame) -> DataFrame:
     last = turns.groupBy("conv_id", "lone").agg(F.max(F.struct(*name)).alias("last"), F.max("rows").alias("rows"))
     copies = F.sum(F.when(F.col("conv_id").isNull(), F.col("rows")).otherwise(1)).alias("n_copies")
     whole = last.select("conv_id", "lone", "rows", "last.*").groupBy(*name)
-    whole = whole.agg(F.min("conv_id").alias("conv_id"), F.min("lone").alias("lone"), F.count("*").alias("ending"), copies)
-    passing = turns.groupBy(*name).agg(F.count("*").alias("passing"))
-    return whole.join(passing, name).filter("passing = ending").select("conv_id", "lone", F.col("n").alias("n_turns"), "n_copies")
+    whole = whole.agg(F.min("conv_id").alias("conv_id"), F.min("lone").alias("lone"), copies)
+    # Taking a turn's own hash out of a name leaves the name of the prefix before it.
+    before = [F.col(p).bitwiseXOR(h).alias(p) for p, h in turn_hashes().items()]
+    continued = turns.filter("n > 1").select((F.col("n") - 1).alias("n"), *before).distinct()
+    return whole.join(continued, name, "left_anti").select("conv_id", "lone", F.col("n").alias("n_turns"), "n_copies")
 
 
 def _rendered(turn: Column) -> Column:
@@ -97,8 +104,7 @@ def format_chats(conversations: DataFrame, part_chars: int = PART_CHARS) -> Data
     placed = turns.groupBy("place").agg(F.count("*").alias("rows"), F.max(size).cast("long").alias("size")).select("place.*", "rows", "size")
     placed = saved(placed.repartitionByRange(*PLACE).withColumn("piece", F.spark_partition_id()))
     placed = _running(placed, F.sum, lambda a, b: a + b, {"n": F.lit(1).cast("long"), "end": F.col("size")})
-    names = {"p1": F.xxhash64("n", "h1", "h2"), "p2": F.xxhash64("h2", "n", "h1")}
-    placed = saved(_running(placed, F.bit_xor, lambda a, b: a.bitwiseXOR(b), names))
+    placed = saved(_running(placed, F.bit_xor, lambda a, b: a.bitwiseXOR(b), turn_hashes()))
 
     # Joined by piece, so that no task gets all turns of a long conversation.
     key = F.struct("conv_id", "lone").alias("key")

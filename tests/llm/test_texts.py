@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from flowlens.llm import chat_format, language_id, page_text, quality
@@ -17,6 +21,18 @@ def test_snapshots_collapse(spark):
     assert found[5]["text"] == "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nYes?<|im_end|>\n"
 
 
+def test_collapse_equals_comparing_every_two_conversations(spark):
+    draw = random.Random(3)  # chats made up for the test, of few different turns, so that many begin alike
+    chats = {c: [draw.choice("ab") for _ in range(draw.randint(1, 6))] for c in range(150)}
+    rows = [(c, i, "user", t) for c, said in chats.items() for i, t in enumerate(said)]
+    found = chat_format.format_chats(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).collect()
+    kept = {
+        c: (len(a), sum(a == b for b in chats.values())) for c, a in chats.items()
+        if not any(len(b) > len(a) and b[: len(a)] == a or b == a and d < c for d, b in chats.items())
+    }
+    assert {r["conv_id"]: (r["n_turns"], r["n_copies"]) for r in found} == kept and len(kept) < 100
+
+
 def test_long_conversations_come_in_parts(spark):
     # Chat turns made up for the test; those without a conversation belong to none together.
     rows = [(1, i, "user", f"Turn {i}") for i in range(300)] + [(2, i, "user", f"Turn {i}") for i in range(200)]
@@ -106,6 +122,23 @@ def test_tree_matching_skips_what_is_new():
     assert sorted((texts[i], fixed[j]) for i, j in page_text.align(page, wrapper)) == [("a", "c"), ("b", "d")]
 
 
+def test_language_labels_equal_the_best_of_all_paths():
+    draw = np.random.default_rng(4)
+    switched = 0
+    for _ in range(400):
+        scores = draw.normal(0, 20, (draw.integers(1, 7), 3))
+
+        def value(path):
+            changes = sum(a != b for a, b in itertools.pairwise(path))
+            return scores[range(len(path)), path].sum() - language_id.SWITCH * changes
+
+        labels = language_id.LanguageModel(["a", "b", "c"], scores, scores > 0).labels(scores).tolist()
+        best = max(map(value, map(list, itertools.product(range(3), repeat=len(scores)))))
+        assert abs(value(labels) - best) < 1e-6
+        switched += len(set(labels)) > 1
+    assert 50 < switched < 400
+
+
 def test_marks_are_no_letters():
     letters = language_id._letters
     assert len(letters("❤\ufe0f ❤\ufe0f")[1]) == 0 and len(letters("e\u0301 \u0301")[1]) == 3
