@@ -12,11 +12,12 @@ adverts, forms or comments are left out everywhere.
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from functools import lru_cache
-from itertools import takewhile
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,22 +53,21 @@ EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param sour
 DEEPEST = 60  # texts nested deeper belong to the block at this depth
 PAGES, SHARE = 5, 0.6  # a template text stands on so many different pages and this share of a host's different pages
 MAIN_SHARE = 0.5  # ``article`` and ``main`` elements with less of a page's text are teasers, not its article
-PAIRS = 250_000  # rows of children with more possible pairs are matched from both ends inwards
 WRAPPERS_MB = 32  # wrappers up to this size together are sent to every task, larger ones are joined
 
 
 class Node:
-    """Block element with its children; a leaf holds the number of a text.
+    """Block element with its children; a leaf holds a text and its number.
 
     ``side`` tells that the element or one around it is not the article,
     ``fixed`` that this doesn't rest on names alone, and ``named`` is the
     place in the page of an element whose own names say so.
     """
 
-    __slots__ = ("tag", "children", "text", "side", "fixed", "named", "main")
+    __slots__ = ("tag", "children", "text", "words", "side", "fixed", "named", "main", "shape", "content")
 
-    def __init__(self, tag: str, text: int = -1):
-        self.tag, self.text, self.children = tag, text, []
+    def __init__(self, tag: str, text: int = -1, words: str = ""):
+        self.tag, self.text, self.words, self.children = tag, text, words, []
         self.side, self.fixed, self.named, self.main = False, False, -1, False
 
 
@@ -106,7 +106,7 @@ def parse(page: str, around: frozenset[int] = frozenset()) -> tuple[Node, list[s
         text = " ".join(html.unescape("".join(buffer)).split())
         buffer.clear()
         if text and not stack[-1].side:
-            stack[min(len(stack), DEEPEST) - 1].children.append(Node("#text", len(texts)))
+            stack[min(len(stack), DEEPEST) - 1].children.append(Node("#text", len(texts), text))
             texts.append(text)
             in_main.append(stack[-1].main)
 
@@ -166,60 +166,97 @@ def parse(page: str, around: frozenset[int] = frozenset()) -> tuple[Node, list[s
     return root, texts
 
 
-def _shape(node: Node) -> str:
-    return node.tag if not node.children else f"{node.tag}({' '.join(map(_shape, node.children))})"
+def _number(node: Node, shapes: dict[tuple, int], contents: dict[tuple, int]) -> None:
+    """Give equal trees equal numbers: ``shape`` by their elements alone, ``content`` by their texts as well."""
+    for child in node.children:
+        _number(child, shapes, contents)
+    node.shape = shapes.setdefault((node.tag, *(c.shape for c in node.children)), len(shapes))
+    node.content = contents.setdefault((node.tag, node.words, *(c.content for c in node.children)), len(contents))
 
 
-def _matched(a: list[Node], b: list[Node], sizes: dict) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching of two rows of children: size of the largest match in order, and the pairs in it.
+def _equal_ends(a: list[int], b: list[int]) -> int:
+    """How many numbers two rows have in common at their beginnings."""
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
-    Of very long rows, which differ in the middle if anywhere, the same elements at either end are matched.
+
+def _largest_match(a: list[int], b: list[int], trees: list[tuple], sizes: dict, placed: bool = True) -> tuple[int, list[tuple[int, int]]]:
+    """Simple tree matching of two rows of shapes: size of the largest match in order and, if ``placed``, its pairs.
+
+    Of several largest matches it is the one whose pairs stand furthest back.
+    The table of all pairs is computed line by line; only some lines are kept,
+    and those between them are found again on the way back.
     """
-    if len(a) * len(b) > PAIRS:
-        same = lambda pairs: list(takewhile(lambda pair: pair[0].tag == pair[1].tag, pairs))
-        half = min(len(a), len(b)) // 2
-        pairs = same(zip(a[:half], b)) + same(zip(a[: -half - 1 : -1], b[::-1]))[::-1]
-        return sum(_size(x, y, sizes) for x, y in pairs), pairs
-    table = [[0] * (len(b) + 1)]
-    weights = [[_size(x, y, sizes) for y in b] for x in a]
-    for row in weights:
-        above, line = table[-1], [0]
-        for j, weight in enumerate(row):
-            line.append(max(above[j + 1], line[j], above[j] + weight))
-        table.append(line)
-    pairs, i, j = [], len(a), len(b)
-    while i and j:
-        if weights[i - 1][j - 1] and table[i][j] == table[i - 1][j - 1] + weights[i - 1][j - 1]:
-            i, j = i - 1, j - 1
-            pairs.append((a[i], b[j]))
-        elif table[i][j] == table[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return table[-1][-1], pairs[::-1]
-
-
-def _size(a: Node, b: Node, sizes: dict) -> int:
-    """Nodes in the largest match of two trees, 0 if their roots differ."""
-    if a.tag != b.tag:
+    ends = _equal_ends(a[::-1], b[::-1])  # always in that match
+    pairs = [(len(a) - i, len(b) - i) for i in range(1, ends + 1)]
+    total = sum(_size(x, x, trees, sizes) for x in a[len(a) - ends :])
+    a, b = a[: len(a) - ends], b[: len(b) - ends]
+    if not a or not b:
+        return total, pairs
+    rows, row = np.unique(a, return_inverse=True)
+    columns, column = np.unique(b, return_inverse=True)
+    weights = np.array([[_size(x, y, trees, sizes) for y in columns.tolist()] for x in rows.tolist()], np.int32)
+
+    def following(line: np.ndarray, i: int) -> np.ndarray:
+        found = np.zeros_like(line)
+        np.maximum(line[1:], line[:-1] + weights[row[i]][column[: len(line) - 1]], out=found[1:])
+        return np.maximum.accumulate(found)
+
+    step = math.isqrt(len(a)) + 1
+    line, kept = np.zeros(len(b) + 1, np.int32), []
+    for i in range(len(a)):
+        if placed and i % step == 0:
+            kept.append(line)
+        line = following(line, i)
+    total, j = total + int(line[-1]), len(b)
+    for first in range((len(kept) - 1) * step, -1, -step):
+        lines = [kept.pop()[: j + 1]]
+        for i in range(first, min(first + step, len(a))):
+            lines.append(following(lines[-1], i))
+        i = len(lines) - 1
+        while i and j:
+            weight = weights[row[first + i - 1], column[j - 1]]
+            if weight and lines[i][j] == lines[i - 1][j - 1] + weight:
+                i, j = i - 1, j - 1
+                pairs.append((first + i, j))
+            elif lines[i][j] == lines[i - 1][j]:
+                i -= 1
+            else:
+                j -= 1
+    return total, pairs
+
+
+def _size(a: int, b: int, trees: list[tuple], sizes: dict) -> int:
+    """Nodes in the largest match of two trees, given by their shapes; 0 if their roots differ."""
+    (tag, *inner), (other, *others) = trees[a], trees[b]
+    if tag != other:
         return 0
-    if not a.children or not b.children:
+    if not inner or not others:
         return 1
-    key = (id(a), id(b)) if len(a.children) + len(b.children) > 6 else (_shape(a), _shape(b))
-    if key not in sizes:
-        sizes[key] = 1 + _matched(a.children, b.children, sizes)[0]
-    return sizes[key]
+    if (a, b) not in sizes:
+        sizes[a, b] = 1 + _largest_match(inner, others, trees, sizes, placed=False)[0]
+    return sizes[a, b]
+
+
+def _matched(a: list[Node], b: list[Node], trees: list[tuple], sizes: dict) -> list[tuple[Node, Node]]:
+    """Pairs of the largest match of two rows of children; what is wholly unchanged at either end stays together."""
+    start = _equal_ends([x.content for x in a], [y.content for y in b])
+    pairs, a, b = list(zip(a[:start], b)), a[start:], b[start:]
+    return pairs + [(a[i], b[j]) for i, j in _largest_match([x.shape for x in a], [y.shape for y in b], trees, sizes)[1]]
 
 
 def align(page: Node, wrapper: Node) -> list[tuple[int, int]]:
     """Numbers of the texts of a page and of the wrapper that stand at matching nodes."""
+    shapes, contents = {}, {}
+    _number(page, shapes, contents)
+    _number(wrapper, shapes, contents)
+    trees = list(shapes)
     found, open_pairs, sizes = [], [(page, wrapper)], {}
     while open_pairs:
         a, b = open_pairs.pop()
         if a.text >= 0:
             found.append((a.text, b.text))
         elif a.children and b.children:
-            open_pairs.extend(_matched(a.children, b.children, sizes)[1])
+            open_pairs.extend(_matched(a.children, b.children, trees, sizes))
     return found
 
 

@@ -110,6 +110,19 @@ def test_pages_of_very_many_blocks_align():
     assert same == ["Menu", "Imprint"] or sorted(same) == ["Imprint", "Menu"]
 
 
+def test_alignment_is_the_same_for_few_and_very_many_blocks():
+    """A notice between the paragraphs, behind a block that only the page has, is found at any length."""
+    for n in (5, 1_000):
+        page, texts = page_text.parse("<div><p>Menu</p><h2>New</h2>" + "<p>a</p>" * n + "<ul><li>Notice</li></ul>" + "<p>b</p>" * n + "<h3>End</h3></div>")
+        wrapper, fixed = page_text.parse("<div><p>Menu</p>" + "<p>c</p>" * n + "<ul><li>Notice</li></ul>" + "<p>d</p>" * n + "</div>")
+        pairs = page_text.align(page, wrapper)
+        assert sorted(texts[i] for i, j in pairs if texts[i] == fixed[j]) == ["Menu", "Notice"]
+        assert len(pairs) == 2 * n + 2
+        page, texts = page_text.parse("<p>Menu</p>" + "".join(f"<p>{i}</p>" for i in range(n + 5)) + "<p>Imprint</p>")
+        wrapper, fixed = page_text.parse("<p>Menu</p>" + "<p>x</p>" * n + "<p>Imprint</p>")
+        assert sorted(texts[i] for i, j in page_text.align(page, wrapper) if texts[i] == fixed[j]) == ["Imprint", "Menu"]
+
+
 def test_deep_nesting_closes_its_own_blocks():
     deep = "<div>" * 100 + "deep" + "</div>" * 100
     page = f"<div><article><div><p>Start</p>{deep}<p>Rest</p></div></article></div><p>Outside</p>"
