@@ -34,7 +34,7 @@ def service_quality(pkts: DataFrame) -> DataFrame:
         F.max(F.col("tcp_flags").bitwiseAND(4) != 0).alias("reset"),
     )
     # Every packet lies in some window, so samples over all windows need no window at all.
-    round_trips = rtt_samples(tp.withColumn("window_no", F.lit(0).cast("long"))).groupBy("k").agg(
+    round_trips = rtt_samples(tp.withColumn("window", F.lit(0).cast("long"))).groupBy("k").agg(
         F.count(F.lit(1)).alias("rtt_samples"), F.sum("rtt_us").alias("rtt_us")
     )
     services = labels.join(conversations, "k").join(round_trips, "k", "left").groupBy("label").agg(

@@ -54,31 +54,37 @@ def tcp_packets(pkts: DataFrame) -> DataFrame:
 def window_starts(tp: DataFrame, width: int = WIDTH_US) -> DataFrame:
     """One row per anchored window: conversation key, ``window_no`` from 1, ``start_us`` and ``next_start_us``.
 
-    The table is read by several branches, so it is computed once and checkpointed.
+    ``window`` tells the windows of all conversations apart by one number, so
+    that whatever is counted per window need not carry the conversation.  The
+    table is read by several branches, so it is computed once and checkpointed.
     """
     starts = anchored_starts(tp.select("k", "t"), width)
-    return materialize(starts.select("k.*", "k", "window_no", "start_us", "next_start_us"), reliable=True)
+    numbered = starts.withColumn("window", F.monotonically_increasing_id())
+    return materialize(numbered.select("k.*", "k", "window", "window_no", "start_us", "next_start_us"), reliable=True)
 
 
 def assign_windows(tp: DataFrame, starts: DataFrame, width: int = WIDTH_US) -> DataFrame:
-    """Give every packet its window number by an equi-join on ``(k, width bucket)``."""
+    """Give every packet its ``window`` by an equi-join on ``(k, width bucket)``.
+
+    There are far fewer windows than packets, so they are hashed and the packets need no sorting.
+    """
     here = starts.select(
         "k", F.floor(F.col("start_us") / width).alias("_b"), F.col("start_us").alias("_hs"),
-        F.col("window_no").alias("_hn"),
+        F.col("window").alias("_hn"),
     )
     prev = starts.select(
-        "k", (F.floor(F.col("start_us") / width) + 1).alias("_b"), F.col("window_no").alias("_pn"),
+        "k", (F.floor(F.col("start_us") / width) + 1).alias("_b"), F.col("window").alias("_pn"),
     )
     lookup = here.join(prev, ["k", "_b"], "full")
     p = tp.withColumn("_b", F.floor(F.col("t") / width))
-    joined = p.join(lookup, ["k", "_b"], "left")
+    joined = p.join(lookup.hint("shuffle_hash"), ["k", "_b"], "left")
     no = F.when(F.col("_hs") <= F.col("t"), F.col("_hn")).otherwise(F.col("_pn"))
-    return joined.withColumn("window_no", no).drop("_b", "_hs", "_hn", "_pn")
+    return joined.withColumn("window", no).drop("_b", "_hs", "_hn", "_pn")
 
 
 def windows_with_keys(starts: DataFrame) -> DataFrame:
     """Window rows with their conversation columns."""
-    return starts.select("k", *CONV_KEY, "window_no", "start_us", "next_start_us")
+    return starts.select("window", *CONV_KEY, "window_no", "start_us", "next_start_us")
 
 
 def anchored_windows(pkts: DataFrame, width: int = WIDTH_US) -> DataFrame:
@@ -86,10 +92,10 @@ def anchored_windows(pkts: DataFrame, width: int = WIDTH_US) -> DataFrame:
     tp = tcp_packets(pkts)
     starts = window_starts(tp, width)
     assigned = assign_windows(tp, starts, width)
-    counts = assigned.groupBy("k", "window_no").agg(
+    counts = assigned.groupBy("window").agg(
         F.count(F.lit(1)).alias("packets"), F.sum(F.col("ip_len").cast("long")).alias("bytes")
     )
-    w = windows_with_keys(starts).join(counts, ["k", "window_no"], "left")
+    w = windows_with_keys(starts).join(counts, "window", "left")
     return w.select(
         *KEY_OUT, "window_no", "start_us", "next_start_us", "packets", "bytes",
         F.col("next_start_us").isNotNull().alias("is_complete"),
@@ -114,14 +120,14 @@ def _window_means(assigned: DataFrame, metrics: list[str]) -> DataFrame:
         "goodput_up": F.coalesce(F.sum(F.when(up, pay)), F.lit(0)),  # bytes, until the window's length is known
         "goodput_down": F.coalesce(F.sum(F.when(~up, pay)), F.lit(0)),
     }
-    return assigned.groupBy("k", "window_no").agg(*[means[m].alias(m) for m in metrics])
+    return assigned.groupBy("window").agg(*[means[m].alias(m) for m in metrics])
 
 
 def _duplicate_acks(assigned: DataFrame) -> DataFrame:
     acks = assigned.filter(F.col("tcp_flags").isin(*_ACK_FLAGS) & F.col("tcp_ack").isNotNull())
-    per_value = acks.groupBy("k", "window_no", "is_up", "tcp_ack").agg(F.count(F.lit(1)).alias("n"))
+    per_value = acks.groupBy("window", "is_up", "tcp_ack").agg(F.count(F.lit(1)).alias("n"))
     dup = per_value.filter(F.col("n") >= 3)
-    return dup.groupBy("k", "window_no").agg(
+    return dup.groupBy("window").agg(
         F.count_if(F.col("is_up")).alias("dup_acks_up"), F.count_if(~F.col("is_up")).alias("dup_acks_down")
     )
 
@@ -134,19 +140,19 @@ def rtt_samples(assigned: DataFrame) -> DataFrame:
     )
     order_cols = ["t", "tcp_seq", "tcp_ack", "ip_len", "sIP"]
     sends = assigned.filter(F.col("is_up")).withColumn("_v", expect).filter(F.col("_v").isNotNull()).select(
-        "k", "_v", *order_cols, F.lit(None).cast("long").alias("window_no"), F.col("t").alias("_send_t"),
+        "k", "_v", *order_cols, F.lit(None).cast("long").alias("window"), F.col("t").alias("_send_t"),
     )
     acks = assigned.filter(~F.col("is_up") & F.col("tcp_flags").isin(*_ACK_FLAGS) & F.col("tcp_ack").isNotNull())
     acks = acks.select(
-        "k", F.col("tcp_ack").alias("_v"), *order_cols, "window_no", F.lit(None).cast("long").alias("_send_t")
+        "k", F.col("tcp_ack").alias("_v"), *order_cols, "window", F.lit(None).cast("long").alias("_send_t")
     )
     both = sends.unionByName(acks)
     w = Window.partitionBy("k", "_v").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     latest = F.last("_send_t", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     matched = both.withColumn("_last_send", latest).filter(
-        F.col("window_no").isNotNull() & F.col("_last_send").isNotNull()
+        F.col("window").isNotNull() & F.col("_last_send").isNotNull()
     )
-    return matched.select("k", "window_no", (F.col("t") - F.col("_last_send")).alias("rtt_us"))
+    return matched.select("k", "window", (F.col("t") - F.col("_last_send")).alias("rtt_us"))
 
 
 def upstream_retransmissions(assigned: DataFrame, bucket_us: int = 10_000_000) -> DataFrame:
@@ -158,7 +164,7 @@ def upstream_retransmissions(assigned: DataFrame, bucket_us: int = 10_000_000) -
     retransmission.
     """
     up = assigned.filter(F.col("is_up")).select(
-        "k", "window_no", "t", "tcp_seq", "tcp_ack", "ip_len", "sIP", "tcp_flags", "payload_len"
+        "k", "window", "t", "tcp_seq", "tcp_ack", "ip_len", "sIP", "tcp_flags", "payload_len"
     )
     order = packet_order()
     bucket = time_bucket("t", bucket_us)
@@ -169,7 +175,7 @@ def upstream_retransmissions(assigned: DataFrame, bucket_us: int = 10_000_000) -
     )
     scanned = ordered_scan(unwrapped, ["k"], order, bucket, prev_last={"last_byte": setter})
     marked = ~syn & F.coalesce(F.col("seq_u") < F.col("last_byte"), F.lit(False))
-    return scanned.filter(marked).select("k", "window_no")
+    return scanned.filter(marked).select("window")
 
 
 def tcp_qos(pkts: DataFrame, metrics: list[str] | None = None, width: int = WIDTH_US, bucket_us: int = 10_000_000) -> DataFrame:
@@ -185,20 +191,19 @@ def tcp_qos(pkts: DataFrame, metrics: list[str] | None = None, width: int = WIDT
     wanted = [[m for m in kind if m in metrics] for kind in kinds]
     if sum(map(bool, wanted)) > 1:
         assigned = materialize(assigned)
-    window = ["k", "window_no"]
     found = windows_with_keys(starts)
     if wanted[0]:
-        found = found.join(_window_means(assigned, wanted[0]), window, "left")
+        found = found.join(_window_means(assigned, wanted[0]), "window", "left")
     if wanted[1]:
-        rtt = rtt_samples(assigned).groupBy(*window).agg(
+        rtt = rtt_samples(assigned).groupBy("window").agg(
             (F.avg("rtt_us") / F.lit(1000.0)).alias("rtt_ms"), F.count(F.lit(1)).alias("samples")
         )
-        found = found.join(rtt, window, "left")
+        found = found.join(rtt, "window", "left")
     if wanted[2]:
-        marked = upstream_retransmissions(assigned, bucket_us).groupBy(*window).agg(F.count(F.lit(1)).alias("retransmissions"))
-        found = found.join(marked, window, "left")
+        marked = upstream_retransmissions(assigned, bucket_us).groupBy("window").agg(F.count(F.lit(1)).alias("retransmissions"))
+        found = found.join(marked, "window", "left")
     if wanted[3]:
-        found = found.join(_duplicate_acks(assigned), window, "left")
+        found = found.join(_duplicate_acks(assigned), "window", "left")
     complete = F.col("next_start_us").isNotNull()
     span = (F.col("next_start_us") - F.col("start_us")) / F.lit(1_000_000.0)
 

@@ -38,3 +38,8 @@ def test_plan_is_native(spark, sf_dir, module, job):
 def test_single_tcp_metric_has_no_other_branch(spark, small_dir):
     plan = tcp.tcp_receive_window(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "rtt" not in plan and "retransmissions" not in plan and "payload_len" not in plan
+
+
+def test_packets_are_not_sorted_to_find_their_window(spark, small_dir):
+    plan = tcp.tcp_duplicate_acks(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
