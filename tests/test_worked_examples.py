@@ -116,6 +116,17 @@ def test_drop_timing_worked_example(spark):
     assert got == [(700, None, 1, None), (200, 25_000.0, 2, None), (300, 25_000.0, 3, 0.0), (500, 50_000.0, 4, 25_000.0)]
 
 
+def test_few_segments_of_a_long_flow_are_sorted_by_sequence(spark):
+    """Neighbours of a drop are found even in other stretches, from the ends of those without drops."""
+    flow = ["'c' AS capture_id", "'s' AS sIP", "1 AS sPort", "'d' AS dIP", "CAST(NULL AS INT) AS dPort"]
+    marked = "id BETWEEN 1000 AND 1029 AS marked"
+    segments = spark.range(5000).selectExpr(*flow, "id * 1400 AS tcp_seq", "id * 10 AS first_us", "1L AS copies", marked)
+    found = drops.drop_timing(segments).collect()
+    assert sorted((r.tcp_seq, r.drop_us) for r in found) == [(i * 1400, (9990 + 10300) / 2) for i in range(1000, 1030)]
+    near = drops._near_drops(segments.selectExpr("0L AS _flow", "tcp_seq AS seq_u", "tcp_seq", "first_us", "marked"))
+    assert near.count() < 1000 and near.filter("marked").count() == 30
+
+
 def test_sequence_wrap_is_unwrapped(spark):
     start = 2**32 - 250
     seqs = [(start + 100 * i) % 2**32 for i in range(6)]
